@@ -98,3 +98,18 @@ def single_precision(df: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(name))
     return df.select(*cols)
+
+
+def report(job):
+    """Round a job's double outputs to single precision unless asked not to.
+
+    Jobs return reports; ``full_precision=True`` returns the raw doubles.
+    """
+    import functools
+
+    @functools.wraps(job)
+    def run(spark, folder, *args, full_precision: bool = False, **kwargs):
+        df = job(spark, folder, *args, **kwargs)
+        return df if full_precision else single_precision(df)
+
+    return run

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.functions.scalar import NAN_LEVEL, indicator
+from scorewright.functions import sqltext as sq
+from scorewright.functions.scalar import NAN_LEVEL, indicator, report
 from scorewright.operators.aggregate import category_shares, drop_null_keys, spec_statistics
 from scorewright.operators.encode import fit_levels, string_columns
 from scorewright.operators.frame import FeatureFrame
@@ -96,12 +97,14 @@ def bureau_balance_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return balance_rollup(load(spark, folder, "bureau_balance"))
 
 
+@report
 def bureau_numeric_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant: statistics of all external credits and their months."""
     frame = bureau_frame(*_inputs(spark, folder), segments=False, shares=False, status=False)
     return frame.wide()
 
 
+@report
 def bureau_segment_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant: the bureau statistics over active and over closed credits."""
     bureau, balance = _inputs(spark, folder)
@@ -113,6 +116,7 @@ def bureau_segment_features(spark: SparkSession, folder: str) -> DataFrame:
     return FeatureFrame.from_aggregate(drop_null_keys(credits, KEY), KEY, named).wide()
 
 
+@report
 def bureau_category_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant and level: share of credits in each category level."""
     bureau = load(spark, folder, "bureau")
@@ -121,12 +125,88 @@ def bureau_category_shares(spark: SparkSession, folder: str) -> DataFrame:
     return frame.long().withColumnRenamed("value", "share")
 
 
+@report
 def bureau_status_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant: mean over credits of each credit's share of months per status."""
     frame = bureau_frame(*_inputs(spark, folder), numeric=False, segments=False, shares=False)
     return frame.long().withColumnRenamed("value", "share")
 
 
+@report
 def bureau_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant: every bureau feature, one row per (applicant, feature)."""
     return bureau_frame(*_inputs(spark, folder)).long("bureau")
+
+
+# Reference queries (standard SQL over the input tables).
+
+_BUREAU_FLOATING = {
+    "AMT_CREDIT_MAX_OVERDUE", "AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT", "AMT_CREDIT_SUM_OVERDUE",
+    "AMT_CREDIT_SUM_LIMIT", "AMT_ANNUITY",
+}
+_BUREAU_DOUBLES = [
+    f"{p}{c}_{s.upper()}" for p in ("",) for c, stats in BUREAU_SPEC.items() for s in stats
+    if s in ("mean", "var") or c in _BUREAU_FLOATING
+]
+
+BUREAU_BALANCE_ROLLUP_SQL = """
+SELECT SK_ID_BUREAU, min(MONTHS_BALANCE) AS MONTHS_BALANCE_MIN, max(MONTHS_BALANCE) AS MONTHS_BALANCE_MAX,
+       count(*) AS MONTHS_BALANCE_SIZE
+FROM bureau_balance WHERE SK_ID_BUREAU IS NOT NULL GROUP BY SK_ID_BUREAU
+"""
+
+_CREDITS_WITH_MONTHS = f"""
+months AS ({BUREAU_BALANCE_ROLLUP_SQL}),
+credits AS (
+  SELECT b.*, m.MONTHS_BALANCE_MIN, m.MONTHS_BALANCE_MAX, m.MONTHS_BALANCE_SIZE
+  FROM bureau b LEFT JOIN months m ON m.SK_ID_BUREAU = b.SK_ID_BUREAU
+)"""
+
+BUREAU_NUMERIC_FEATURES_SQL = sq.single_precision(f"""
+WITH {_CREDITS_WITH_MONTHS}
+SELECT SK_ID_CURR, {", ".join(sq.spec_select(BUREAU_SPEC, "BURO_", _BUREAU_FLOATING))}
+FROM credits WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
+""", ["BURO_" + c for c in _BUREAU_DOUBLES])
+
+BUREAU_SEGMENT_FEATURES_SQL = sq.single_precision(f"""
+WITH {_CREDITS_WITH_MONTHS},
+keys AS (SELECT DISTINCT SK_ID_CURR FROM bureau WHERE SK_ID_CURR IS NOT NULL),
+act AS (SELECT SK_ID_CURR, {", ".join(sq.spec_select(BUREAU_SPEC, "ACTIVE_", _BUREAU_FLOATING))}
+        FROM credits WHERE CREDIT_ACTIVE = 'Active' AND SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR),
+clo AS (SELECT SK_ID_CURR, {", ".join(sq.spec_select(BUREAU_SPEC, "CLOSED_", _BUREAU_FLOATING))}
+        FROM credits WHERE CREDIT_ACTIVE = 'Closed' AND SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR)
+SELECT keys.SK_ID_CURR, act.* EXCLUDE (SK_ID_CURR), clo.* EXCLUDE (SK_ID_CURR)
+FROM keys LEFT JOIN act ON act.SK_ID_CURR = keys.SK_ID_CURR LEFT JOIN clo ON clo.SK_ID_CURR = keys.SK_ID_CURR
+""", [p + c for p in ("ACTIVE_", "CLOSED_") for c in _BUREAU_DOUBLES])
+
+
+BUREAU_CATEGORY_SHARES_SQL = sq.shares_sql("bureau", ["CREDIT_ACTIVE", "CREDIT_CURRENCY", "CREDIT_TYPE"], "BURO_")
+
+BUREAU_STATUS_SHARES_SQL = """
+WITH lv AS (SELECT DISTINCT STATUS AS v FROM bureau_balance WHERE STATUS IS NOT NULL UNION ALL SELECT NULL),
+per_credit AS (SELECT SK_ID_BUREAU, count(*) AS n FROM bureau_balance WHERE SK_ID_BUREAU IS NOT NULL GROUP BY 1),
+hits AS (SELECT SK_ID_BUREAU, STATUS AS v, count(*) AS m FROM bureau_balance WHERE SK_ID_BUREAU IS NOT NULL GROUP BY 1, 2),
+credit_share AS (
+  SELECT p.SK_ID_BUREAU, lv.v, CAST(coalesce(h.m, 0) AS DOUBLE) / p.n AS s
+  FROM per_credit p CROSS JOIN lv LEFT JOIN hits h ON h.SK_ID_BUREAU = p.SK_ID_BUREAU AND h.v IS NOT DISTINCT FROM lv.v
+),
+per_applicant AS (
+  SELECT b.SK_ID_CURR, cs.v, avg(cs.s) AS share
+  FROM bureau b JOIN credit_share cs ON cs.SK_ID_BUREAU = b.SK_ID_BUREAU
+  WHERE b.SK_ID_CURR IS NOT NULL GROUP BY 1, 2
+),
+keys AS (SELECT DISTINCT SK_ID_CURR FROM bureau WHERE SK_ID_CURR IS NOT NULL)
+SELECT keys.SK_ID_CURR, 'BURO_STATUS_' || coalesce(lv.v, 'nan') || '_MEAN_MEAN' AS feature,
+       CAST(CAST(pa.share AS FLOAT) AS DOUBLE) AS share
+FROM keys CROSS JOIN lv LEFT JOIN per_applicant pa ON pa.SK_ID_CURR = keys.SK_ID_CURR AND pa.v IS NOT DISTINCT FROM lv.v
+"""
+
+
+BUREAU_FEATURES_SQL = " UNION ALL ".join(
+    [
+        sq.long_from_wide(BUREAU_NUMERIC_FEATURES_SQL, "bureau"),
+        sq.long_from_wide(BUREAU_SEGMENT_FEATURES_SQL, "bureau"),
+        f"SELECT 'bureau' AS \"table\", SK_ID_CURR, feature, share AS value FROM ({BUREAU_CATEGORY_SHARES_SQL}) AS s",
+        f"SELECT 'bureau' AS \"table\", SK_ID_CURR, feature, share AS value FROM ({BUREAU_STATUS_SHARES_SQL}) AS s",
+    ]
+)
