@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from scorewright.functions import sqltext as sq
 from scorewright.functions.names import clean_name_column
-from scorewright.functions.scalar import NO_DATE, not_equal_keep_null, ratio, sentinel_to_null
+from scorewright.functions.scalar import NO_DATE, not_equal_keep_null, ratio, report, sentinel_to_null
 from scorewright.operators.encode import (
     factorize,
     fit_first_appearance,
@@ -88,6 +89,7 @@ def application_frame(kept: DataFrame, with_nan: bool = False) -> FeatureFrame:
     return FeatureFrame.from_columns(KEY, [F.col(KEY)], named, kept)
 
 
+@report
 def application_core_features(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled applicants: index, codes, cleaned employment days and five ratios."""
     return core_features(kept_applicants(spark, folder, "train"))
@@ -141,7 +143,59 @@ def common_one_hot_levels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@report
 def application_features(spark: SparkSession, folder: str) -> DataFrame:
     """Both applicant tables encoded as numeric features, each on its own."""
     parts = [application_frame(kept_applicants(spark, folder, t)).long(t) for t in TABLE_NAMES]
     return parts[0].unionByName(parts[1])
+
+
+# Reference queries (standard SQL over the input tables). Queries whose
+# output depends on stored row order have none; tests read that order
+# directly from the files.
+
+_CATEGORICAL = [
+    "NAME_CONTRACT_TYPE", "NAME_TYPE_SUITE", "NAME_INCOME_TYPE", "NAME_EDUCATION_TYPE", "NAME_FAMILY_STATUS",
+    "NAME_HOUSING_TYPE", "OCCUPATION_TYPE", "WEEKDAY_APPR_PROCESS_START", "ORGANIZATION_TYPE",
+]
+_KEPT = "CODE_GENDER IS DISTINCT FROM 'XNA'"
+
+XNA_FILTER_SQL = f"""
+SELECT 'train' AS "table", SK_ID_CURR, CODE_GENDER FROM application_train WHERE {_KEPT}
+UNION ALL
+SELECT 'test' AS "table", SK_ID_CURR, CODE_GENDER FROM application_test WHERE {_KEPT}
+"""
+
+
+def _clean_sql(expr: str) -> str:
+    for old, new in [(",", "_"), (":", "_"), ("-", "_"), ("/", "_"), ("(", ""), (")", ""), ("+", ""),
+                     ('"', ""), (" ", "_"), ("__", "_")]:
+        expr = f"replace({expr}, {sq.lit(old)}, {sq.lit(new)})"
+    return expr
+
+
+def _levels_sql(table: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT {sq.lit(c)} AS source_column, {c} AS level, count(*) AS n FROM {table} "
+        f"WHERE {_KEPT} AND {c} IS NOT NULL GROUP BY {c}"
+        for c in _CATEGORICAL
+    )
+
+
+ONE_HOT_VOCABULARY_SQL = f"""
+WITH lv AS ({_levels_sql("application_train")}),
+named AS (
+  SELECT source_column, level, source_column || '_' || level AS raw_name,
+         {_clean_sql("source_column || '_' || level")} AS clean_name
+  FROM lv
+)
+SELECT source_column, level, raw_name, clean_name,
+       count(*) OVER (PARTITION BY lower(clean_name)) > 1 AS collides
+FROM named
+"""
+
+COMMON_ONE_HOT_LEVELS_SQL = f"""
+WITH tr AS ({_levels_sql("application_train")}), te AS ({_levels_sql("application_test")})
+SELECT tr.source_column, tr.level, CAST(tr.n AS BIGINT) AS train_rows, CAST(te.n AS BIGINT) AS test_rows
+FROM tr JOIN te ON tr.source_column = te.source_column AND tr.level = te.level
+"""
