@@ -101,3 +101,52 @@ def factorize(column: str, codes: Mapping[str, int]) -> Column:
         mapping = F.create_map(*[x for level, code in codes.items() for x in (F.lit(level), F.lit(code).cast("long"))])
         expr = F.coalesce(mapping[F.col(column)], F.lit(-1).cast("long"))
     return F.when(F.col(column).isNull(), F.lit(-1).cast("long")).otherwise(expr)
+
+
+def fit_many(
+    items: Sequence[tuple[str, DataFrame, Sequence[str], str | None]],
+    max_levels: int = MAX_LEVELS,
+) -> dict[str, dict[str, list[tuple[str, int | None]]]]:
+    """Vocabularies of several tables in one distributed job.
+
+    ``items`` holds (tag, table, string columns, order column or None). The
+    result maps tag -> column -> [(level, first position)] sorted by level;
+    the first position is the smallest value of the order column holding the
+    level (for first-appearance codes), or None without an order column.
+    """
+    parts = []
+    for tag, df, columns, order in items:
+        if not columns:
+            continue
+        extra = [F.col(order).alias("_o")] if order else [F.lit(None).cast("long").alias("_o")]
+        p = _pairs(df.select(*[F.col(c) for c in columns], *extra), list(columns), [F.col("_o")])
+        parts.append(p.select(F.lit(tag).alias("_tag"), "column", "level", "_o"))
+    out: dict[str, dict[str, list]] = {tag: {c: [] for c in cols} for tag, _, cols, _ in items}
+    if not parts:
+        return out
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    rows = (
+        union.where(F.col("level").isNotNull())
+        .groupBy("_tag", "column", "level")
+        .agg(F.min("_o").alias("first"))
+        .limit(max_levels + 1)
+        .collect()
+    )
+    if len(rows) > max_levels:
+        raise ValueError(f"more than {max_levels} category levels")
+    for r in rows:
+        out[r["_tag"]][r["column"]].append((r["level"], r["first"]))
+    for tag in out:
+        for c in out[tag]:
+            out[tag][c].sort()
+    return out
+
+
+def levels_of(fitted: dict[str, list[tuple[str, int | None]]]) -> dict[str, list[str]]:
+    return {c: [lv for lv, _ in v] for c, v in fitted.items()}
+
+
+def codes_of(fitted: dict[str, list[tuple[str, int | None]]]) -> dict[str, dict[str, int]]:
+    return {c: {lv: i for i, (_, lv) in enumerate(sorted((f, lv) for lv, f in v))} for c, v in fitted.items()}

@@ -87,13 +87,26 @@ class FeatureFrame:
         cols += [F.col(c).alias(n) for c, n in self.features]
         return self.df.select(*cols)
 
-    def long(self, table: str | None = None, extra: Iterable[str] = ()) -> DataFrame:
+    def long(self, table: str | None = None, extra: Iterable[str] = (), chunk: int = 90) -> DataFrame:
         """One row per (key, feature) with a double ``value``.
 
-        An ``unpivot`` (one Expand node): each input row yields one output
-        row per feature without building per-row arrays.
+        Features are unpivoted in chunks of at most ``chunk`` columns and the
+        chunks unioned: each chunk's Expand stays under Spark's whole-stage
+        codegen field limit (100 by default) instead of compiling one
+        projection per feature.
         """
         ids = ([F.lit(table).alias("table")] if table is not None else []) + [F.col(self.key)]
         ids += [F.col(c) for c in extra]
-        values = [F.col(c).cast("double").alias(n) for c, n in self.features]
-        return self.df.unpivot(ids, values, "feature", "value")
+        parts = []
+        for start in range(0, len(self.features), chunk):
+            part = self.features[start:start + chunk]
+            values = [F.col(c).cast("double").alias(n) for c, n in part]
+            narrow = self.df.select(*ids, *[F.col(c) for c, _ in part])
+            ids_now = [F.col(x) for x in narrow.columns[: len(ids)]]
+            parts.append(narrow.unpivot(ids_now, values, "feature", "value"))
+        if not parts:
+            raise ValueError("frame has no features")
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out

@@ -15,7 +15,10 @@ from scorewright.functions import sqltext as sq
 from scorewright.functions.names import clean_name_column
 from scorewright.functions.scalar import NO_DATE, not_equal_keep_null, ratio, report, sentinel_to_null
 from scorewright.operators.encode import (
+    codes_of,
     factorize,
+    fit_many,
+    levels_of,
     fit_first_appearance,
     fit_levels,
     level_counts,
@@ -69,22 +72,24 @@ def core_features(kept: DataFrame) -> DataFrame:
     return kept.select(KEY, INDEX, *[c.alias(n) for n, c in cols.items()])
 
 
-def application_frame(kept: DataFrame, with_nan: bool = False) -> FeatureFrame:
+def application_frame(kept: DataFrame, with_nan: bool = False, fitted: dict | None = None) -> FeatureFrame:
     """Every applicant column as a numeric feature, keyed by SK_ID_CURR.
 
     Features, in order: ``index``, the original numeric columns (``TARGET``
     included) with cleaned ``DAYS_EMPLOYED``, the three codes, one indicator
     per category level (uncleaned ``{column}_{level}``) and the five ratios.
     """
-    codes = fit_first_appearance(kept, BINARY_COLUMNS, INDEX)
-    core = core_columns(kept, codes)
     categorical = string_columns(kept, exclude=BINARY_COLUMNS)
+    if fitted is None:
+        fitted = fit_many([("app", kept, [*BINARY_COLUMNS, *categorical], INDEX)])["app"]
+    codes = codes_of({c: fitted[c] for c in BINARY_COLUMNS})
+    core = core_columns(kept, codes)
     named: list[tuple[str, object]] = [(INDEX, F.col(INDEX))]
     for f in kept.schema.fields:
         if isinstance(f.dataType, NumericType) and f.name not in (KEY, INDEX):
             named.append((f.name, core.get(f.name, F.col(f.name))))
     named += [(c, core[c]) for c in BINARY_COLUMNS]
-    named += one_hot(fit_levels(kept, categorical), with_nan=with_nan)
+    named += one_hot(levels_of({c: fitted[c] for c in categorical}), with_nan=with_nan)
     named += [(n, core[n]) for n in RATIOS]
     return FeatureFrame.from_columns(KEY, [F.col(KEY)], named, kept)
 

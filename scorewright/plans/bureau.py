@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scorewright.functions import sqltext as sq
 from scorewright.functions.scalar import NAN_LEVEL, indicator, report
 from scorewright.operators.aggregate import category_shares, drop_null_keys, spec_statistics
-from scorewright.operators.encode import fit_levels, string_columns
+from scorewright.operators.encode import fit_levels, levels_of, string_columns
 from scorewright.operators.frame import FeatureFrame
 from scorewright.plans.common import KEY, load
 
@@ -68,15 +68,23 @@ def bureau_frame(
     segments: bool = True,
     shares: bool = True,
     status: bool = True,
+    fitted: dict | None = None,
 ) -> FeatureFrame:
-    """Per-applicant bureau features, in one aggregation over the credits."""
-    levels = status_levels(balance) if status else None
+    """Per-applicant bureau features, in one aggregation over the credits.
+
+    ``fitted`` holds vocabularies fitted beforehand (``bureau`` and
+    ``bureau_balance`` entries of ``encode.fit_many``).
+    """
+    if status:
+        levels = levels_of(fitted["bureau_balance"])[STATUS] if fitted else status_levels(balance)
+    else:
+        levels = None
     credits = bureau.join(balance_rollup(balance, levels), CREDIT, "left")
     named = []
     if numeric:
         named += spec_statistics(credits, BUREAU_SPEC, "BURO_")
     if shares:
-        cats = fit_levels(bureau, string_columns(bureau))
+        cats = levels_of(fitted["bureau"]) if fitted else fit_levels(bureau, string_columns(bureau))
         named += category_shares(cats, "BURO_")
     if status:
         for level in [*levels, NAN_LEVEL]:

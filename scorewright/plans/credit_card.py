@@ -10,7 +10,7 @@ from scorewright.functions.scalar import NAN_LEVEL, indicator, nan_to_null
 from scorewright.functions import sqltext as sq
 from scorewright.functions.scalar import report
 from scorewright.operators.aggregate import drop_null_keys, spec_statistics
-from scorewright.operators.encode import fit_levels, string_columns
+from scorewright.operators.encode import fit_levels, levels_of, string_columns
 from scorewright.operators.frame import FeatureFrame
 from scorewright.plans.common import KEY, load
 
@@ -39,12 +39,12 @@ def status_statistics(levels: dict[str, list[str]]) -> list[tuple[str, str, obje
     return out
 
 
-def card_frame(cc: DataFrame, numeric: bool = True, status: bool = True) -> FeatureFrame:
+def card_frame(cc: DataFrame, numeric: bool = True, status: bool = True, fitted: dict | None = None) -> FeatureFrame:
     named = []
     if numeric:
         named += spec_statistics(cc, {c: CARD_STATS for c in numeric_columns(cc)}, "CC_")
     if status:
-        for feature, stat, expr in status_statistics(fit_levels(cc, string_columns(cc))):
+        for feature, stat, expr in status_statistics(levels_of(fitted) if fitted else fit_levels(cc, string_columns(cc))):
             named.append((f"{feature}_{stat}", expr))
     if numeric:
         named.append(("CC_COUNT", F.count(F.lit(1))))

@@ -15,7 +15,7 @@ from scorewright.functions.scalar import positive_part, ratio
 from scorewright.functions import sqltext as sq
 from scorewright.functions.scalar import report
 from scorewright.operators.aggregate import category_shares, drop_null_keys, spec_statistics
-from scorewright.operators.encode import fit_levels, string_columns
+from scorewright.operators.encode import fit_levels, levels_of, string_columns
 from scorewright.operators.frame import FeatureFrame
 from scorewright.plans.common import KEY, load
 
@@ -44,12 +44,12 @@ def payment_gaps(ins: DataFrame) -> DataFrame:
     )
 
 
-def installment_frame(ins: DataFrame) -> FeatureFrame:
+def installment_frame(ins: DataFrame, fitted: dict | None = None) -> FeatureFrame:
     rows = payment_gaps(ins)
     named = spec_statistics(rows, INSTALMENT_SPEC, "INSTAL_")
     extra = string_columns(ins)
     if extra:
-        named += category_shares(fit_levels(ins, extra), "INSTAL_")
+        named += category_shares(levels_of(fitted) if fitted else fit_levels(ins, extra), "INSTAL_")
     named.append(("INSTAL_COUNT", F.count(F.lit(1))))
     return FeatureFrame.from_aggregate(drop_null_keys(rows, KEY), KEY, named)
 

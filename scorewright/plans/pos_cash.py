@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorewright.functions import sqltext as sq
 from scorewright.functions.scalar import report
 from scorewright.operators.aggregate import category_shares, drop_null_keys, spec_statistics
-from scorewright.operators.encode import fit_levels, string_columns
+from scorewright.operators.encode import fit_levels, levels_of, string_columns
 from scorewright.operators.frame import FeatureFrame
 from scorewright.plans.common import KEY, load
 
@@ -19,13 +19,13 @@ POS_SPEC = {
 }
 
 
-def pos_frame(pos: DataFrame, numeric: bool = True, shares: bool = True) -> FeatureFrame:
+def pos_frame(pos: DataFrame, numeric: bool = True, shares: bool = True, fitted: dict | None = None) -> FeatureFrame:
     named = []
     if numeric:
         named += spec_statistics(pos, POS_SPEC, "POS_")
         named.append(("POS_COUNT", F.count(F.lit(1))))
     if shares:
-        named += category_shares(fit_levels(pos, string_columns(pos)), "POS_")
+        named += category_shares(levels_of(fitted) if fitted else fit_levels(pos, string_columns(pos)), "POS_")
     return FeatureFrame.from_aggregate(drop_null_keys(pos, KEY), KEY, named)
 
 

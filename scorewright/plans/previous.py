@@ -9,7 +9,7 @@ from scorewright.functions.scalar import ratio, sentinel_to_null
 from scorewright.functions import sqltext as sq
 from scorewright.functions.scalar import report
 from scorewright.operators.aggregate import category_shares, drop_null_keys, spec_statistics
-from scorewright.operators.encode import fit_levels, string_columns
+from scorewright.operators.encode import fit_levels, levels_of, string_columns
 from scorewright.operators.frame import FeatureFrame
 from scorewright.plans.common import KEY, load
 
@@ -42,7 +42,7 @@ def previous_rows(prev: DataFrame) -> DataFrame:
     return prev.withColumns(dates).withColumn("APP_CREDIT_PERC", ratio("AMT_APPLICATION", "AMT_CREDIT"))
 
 
-def previous_frame(prev: DataFrame, numeric: bool = True, segments: bool = True, shares: bool = True) -> FeatureFrame:
+def previous_frame(prev: DataFrame, numeric: bool = True, segments: bool = True, shares: bool = True, fitted: dict | None = None) -> FeatureFrame:
     rows = previous_rows(prev)
     named = []
     if numeric:
@@ -51,7 +51,7 @@ def previous_frame(prev: DataFrame, numeric: bool = True, segments: bool = True,
         for prefix, value in SEGMENTS.items():
             named += spec_statistics(rows, PREVIOUS_SPEC, prefix, where=F.col(STATUS).eqNullSafe(F.lit(value)))
     if shares:
-        named += category_shares(fit_levels(prev, string_columns(prev)), "PREV_")
+        named += category_shares(levels_of(fitted) if fitted else fit_levels(prev, string_columns(prev)), "PREV_")
     return FeatureFrame.from_aggregate(drop_null_keys(rows, KEY), KEY, named)
 
 
