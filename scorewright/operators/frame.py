@@ -23,6 +23,31 @@ def fresh_column() -> str:
     return f"_f{next(_counter)}"
 
 
+def chunked_unpivot(
+    df: DataFrame, ids: list[Column], values: list[Column], variable: str, value: str, chunk: int = 90
+) -> DataFrame:
+    """``unpivot`` in chunks of at most ``chunk`` value columns, unioned.
+
+    Each chunk's Expand stays under Spark's whole-stage codegen field limit
+    (100 by default); one Expand over hundreds of columns would compile a
+    separate projection per column instead.
+    """
+    parts = []
+    for start in range(0, len(values), chunk):
+        part = values[start:start + chunk]
+        narrow = df.select(*ids, *part)
+        names = narrow.columns
+        parts.append(
+            narrow.unpivot([F.col(f"`{n}`") for n in names[: len(ids)]], [F.col(f"`{n}`") for n in names[len(ids):]], variable, value)
+        )
+    if not parts:
+        raise ValueError("nothing to unpivot")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 @dataclass
 class FeatureFrame:
     df: DataFrame
@@ -88,25 +113,8 @@ class FeatureFrame:
         return self.df.select(*cols)
 
     def long(self, table: str | None = None, extra: Iterable[str] = (), chunk: int = 90) -> DataFrame:
-        """One row per (key, feature) with a double ``value``.
-
-        Features are unpivoted in chunks of at most ``chunk`` columns and the
-        chunks unioned: each chunk's Expand stays under Spark's whole-stage
-        codegen field limit (100 by default) instead of compiling one
-        projection per feature.
-        """
+        """One row per (key, feature) with a double ``value``."""
         ids = ([F.lit(table).alias("table")] if table is not None else []) + [F.col(self.key)]
         ids += [F.col(c) for c in extra]
-        parts = []
-        for start in range(0, len(self.features), chunk):
-            part = self.features[start:start + chunk]
-            values = [F.col(c).cast("double").alias(n) for c, n in part]
-            narrow = self.df.select(*ids, *[F.col(c) for c, _ in part])
-            ids_now = [F.col(x) for x in narrow.columns[: len(ids)]]
-            parts.append(narrow.unpivot(ids_now, values, "feature", "value"))
-        if not parts:
-            raise ValueError("frame has no features")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        values = [F.col(c).cast("double").alias(n) for c, n in self.features]
+        return chunked_unpivot(self.df, ids, values, "feature", "value", chunk)

@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.functions.scalar import finite_or_null, is_infinite
-from scorewright.operators.frame import FeatureFrame
+from scorewright.operators.frame import FeatureFrame, chunked_unpivot
 
 
 def long_values(df: DataFrame, columns: Sequence[str], by: str = "column_name", value: str = "value") -> DataFrame:
     """Unpivot the listed columns into (by, value double) rows."""
-    return df.unpivot([], [F.col(f"`{c}`").cast("double").alias(c) for c in columns], by, value)
+    return chunked_unpivot(df, [], [F.col(f"`{c}`").cast("double").alias(c) for c in columns], by, value)
 
 
 def exact_medians(
@@ -127,9 +127,7 @@ def fit_median_fills(frame: FeatureFrame, features: Sequence[str]) -> dict[str,
     Only one value per feature reaches the driver.
     """
     cols = {n: c for c, n in frame.features}
-    vals = frame.df.unpivot(
-        [], [finite_or_null(F.col(cols[n])).alias(cols[n]) for n in features], "_feature", "value"
-    )
+    vals = chunked_unpivot(frame.df, [], [finite_or_null(F.col(cols[n])).alias(cols[n]) for n in features], "_feature", "value")
     rows = exact_medians(vals, "_feature", "value").collect()
     by_col = {r["_feature"]: r["median"] for r in rows}
     return {n: by_col[cols[n]] for n in features if cols[n] in by_col}

@@ -204,3 +204,14 @@ WITH tr AS ({_levels_sql("application_train")}), te AS ({_levels_sql("applicatio
 SELECT tr.source_column, tr.level, CAST(tr.n AS BIGINT) AS train_rows, CAST(te.n AS BIGINT) AS test_rows
 FROM tr JOIN te ON tr.source_column = te.source_column AND tr.level = te.level
 """
+
+
+def applicant_table_export(spark: SparkSession, folder: str, name: str = "applicants") -> DataFrame:
+    """Store the labelled applicants as a named table (replacing it) and read it back."""
+    from scorewright.sources.sinks import read_saved, save_table
+
+    save_table(load(spark, folder, "application_train"), name, key=KEY)
+    return read_saved(spark, name).select(KEY, "TARGET", "CODE_GENDER")
+
+
+APPLICANT_TABLE_EXPORT_SQL = "SELECT SK_ID_CURR, TARGET, CODE_GENDER FROM application_train"

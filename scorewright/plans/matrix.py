@@ -177,12 +177,7 @@ def run_feature_export(
         return filled.long("train")
 
     if mode == "split":
-        label = train.df.select(KEY, train.column(LABEL).alias(LABEL))
-        parts = materialize(stratified_split(label, LABEL, KEY))
-        tr, te = _split_frame(train, parts, "train"), _split_frame(train, parts, "test")
-        fills = fit_median_fills(tr, _features(tr))
-        tr = apply_fills(tr, fills, untouched=INDEX_AND_LABEL)
-        te = apply_fills(te, fills, untouched=INDEX_AND_LABEL)
+        tr, te = split_parts(train)
         if write:
             export(_stored(tr, True), "train_df" + suffix, out_dir)
             export(_stored(te, True), "test_df" + suffix, out_dir)
@@ -200,6 +195,26 @@ def run_feature_export(
     return tr.long("train").unionByName(te.long("test"))
 
 
+def split_parts(train: FeatureFrame) -> tuple[FeatureFrame, FeatureFrame]:
+    """Stratified 70/30 split, filled with medians of the training part only.
+
+    Features without a finite training value are dropped from both parts.
+    """
+    label = train.df.select(KEY, train.column(LABEL).alias(LABEL))
+    parts = materialize(stratified_split(label, LABEL, KEY))
+    tr, te = _split_frame(train, parts, "train"), _split_frame(train, parts, "test")
+    fills = fit_median_fills(tr, _features(tr))
+    tr = apply_fills(tr, fills, untouched=INDEX_AND_LABEL)
+    te = apply_fills(te, fills, untouched=INDEX_AND_LABEL)
+    return tr.with_df(materialize(tr.df)), te.with_df(materialize(te.df))
+
+
+def prepared_split(spark: SparkSession, folder: str, debug: bool = False) -> tuple[FeatureFrame, FeatureFrame]:
+    """The filled training and held-out parts that train_test_export writes."""
+    frames = feature_frames(read_inputs(spark, folder, head=DEBUG_ROWS if debug else None))
+    return split_parts(frames["train"])
+
+
 @report
 def full_feature_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Labelled feature matrix filled with its own medians; written as features_df."""
