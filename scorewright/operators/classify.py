@@ -108,7 +108,10 @@ def predict(model, df: DataFrame, key: str = "SK_ID_CURR", label: str = "TARGET"
 def save_with_schema(model, columns: Sequence[str], schema: StructType, path: str) -> None:
     """Store a fitted model as a pipeline, with the input schema it expects."""
     spark = SparkSession.getActiveSession()
-    pipeline = PipelineModel(stages=[VectorAssembler(inputCols=list(columns), outputCol=FEATURES), model])
+    # Feature names are data and may hold dots; the stored assembler reads
+    # positional columns that the loader maps the checked names onto.
+    positional = [f"_x{i}" for i in range(len(columns))]
+    pipeline = PipelineModel(stages=[VectorAssembler(inputCols=positional, outputCol=FEATURES), model])
     pipeline.write().overwrite().save(f"{path}/model")
     fields = StructType([schema[c] for c in columns])
     spark.createDataFrame([(fields.json(),)], "schema string").coalesce(1).write.mode("overwrite").text(f"{path}/input_schema")
@@ -122,9 +125,13 @@ def load_and_predict(spark: SparkSession, path: str, df: DataFrame, key: str = "
     """Load a stored model, check the input schema, then score ``df``."""
     expected = StructType.fromJson(json.loads(spark.read.text(f"{path}/input_schema").first()[0]))
     for field in expected.fields:
-        if field.name not in df.columns:
+        if field.name not in set(df.columns):
             raise SchemaMismatch(f"input lacks feature {field.name!r}")
         if df.schema[field.name].dataType != field.dataType:
             raise SchemaMismatch(f"feature {field.name!r} is {df.schema[field.name].dataType}, expected {field.dataType}")
     model = PipelineModel.load(f"{path}/model")
-    return predict(model, df.withColumn("label", F.col(label).cast("double")), key, label)
+    rows = df.select(
+        F.col(f"`{key}`"), F.col(f"`{label}`"),
+        *[F.col(f"`{f.name}`").alias(f"_x{i}") for i, f in enumerate(expected.fields)],
+    )
+    return predict(model, rows, key, label)

@@ -34,12 +34,7 @@ def chunked_unpivot(
     """
     parts = []
     for start in range(0, len(values), chunk):
-        part = values[start:start + chunk]
-        narrow = df.select(*ids, *part)
-        names = narrow.columns
-        parts.append(
-            narrow.unpivot([F.col(f"`{n}`") for n in names[: len(ids)]], [F.col(f"`{n}`") for n in names[len(ids):]], variable, value)
-        )
+        parts.append(df.unpivot(ids, values[start:start + chunk], variable, value))
     if not parts:
         raise ValueError("nothing to unpivot")
     out = parts[0]

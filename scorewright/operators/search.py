@@ -27,14 +27,22 @@ from scorewright.operators.sample import undersample
 KEY = "SK_ID_CURR"
 
 
-def fold_auc(family: str, params: Mapping, data: DataFrame, fold: int, balance: str | None = "undersample", seed: int = 42) -> tuple[float, int, int]:
-    """(AUC on the fold, scored rows, rows fitted) for one candidate and fold."""
-    train = data.where(F.col("fold") != fold)
-    if balance == "undersample":
-        train = undersample(train, "label", KEY, seed)
-    elif balance is not None:
+def training_folds(data: DataFrame, folds: int, balance: str | None = "undersample", seed: int = 42) -> list[tuple[DataFrame, int]]:
+    """The (rebalanced) training rows of each split, persisted once for all candidates."""
+    if balance not in (None, "undersample"):
         raise ValueError(f"unknown balance method {balance!r}")
-    rows = train.count()
+    out = []
+    for k in range(folds):
+        train = data.where(F.col("fold") != k)
+        if balance == "undersample":
+            train = undersample(train, "label", KEY, seed)
+        train = train.persist()
+        out.append((train, train.count()))
+    return out
+
+
+def fold_auc(family: str, params: Mapping, data: DataFrame, fold: int, train: DataFrame, rows: int) -> tuple[float, int, int]:
+    """(AUC on the fold, scored rows, rows fitted) for one candidate and fold."""
     model = classify.fit(family, params, train, rows)
     scored = classify.predict(model, data.where(F.col("fold") == fold)).withColumnRenamed("probability", "score")
     r = roc_auc(scored, "TARGET", "score").collect()[0]
@@ -48,11 +56,25 @@ def cross_validate(
     folds: int = 5,
     balance: str | None = "undersample",
     parallelism: int = 8,
+    prepared: list[tuple[DataFrame, int]] | None = None,
 ) -> list[dict]:
-    """Per candidate: the fold results and the mean fold AUC."""
+    """Per candidate: the fold results and the mean fold AUC.
+
+    Training folds are rebalanced inside each split only, so no resampled row
+    is ever scored; pass ``prepared`` to reuse them across calls.
+    """
+    own = prepared is None
+    splits = training_folds(data, folds, balance) if own else prepared
     jobs = [(i, k) for i in range(len(candidates)) for k in range(folds)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(lambda job: fold_auc(family, candidates[job[0]], data, job[1], balance), jobs))
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            results = list(
+                pool.map(lambda job: fold_auc(family, candidates[job[0]], data, job[1], *splits[job[1]]), jobs)
+            )
+    finally:
+        if own:
+            for train, _ in splits:
+                train.unpersist()
     out = []
     for i, params in enumerate(candidates):
         mine = [results[j] for j, (ci, _) in enumerate(jobs) if ci == i]
@@ -168,6 +190,7 @@ def bayes_search(
     """Sequential model-based search: random starts, then expected improvement."""
     rng = random.Random(seed)
     trials: list[dict] = []
+    splits = training_folds(data, folds, balance)
     for i in range(n):
         if i < initial:
             cand = draw(space, rng)
@@ -179,8 +202,10 @@ def bayes_search(
                 cand = pool[int(np.argmax(ei))]
             else:
                 cand = pool[0]
-        trial = cross_validate(family, [cand], data, folds, balance)[0]
+        trial = cross_validate(family, [cand], data, folds, balance, prepared=splits)[0]
         trials.append(trial)
         if on_trial:
             on_trial(i, trial)
+    for train, _ in splits:
+        train.unpersist()
     return trials

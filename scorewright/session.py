@@ -63,7 +63,13 @@ def materialize(df: DataFrame) -> DataFrame:
     from lineage.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        # Writing checkpoint files recomputes the plan unless it is cached;
+        # cache it for the duration of the write only.
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return df.checkpoint(eager=True)
+        finally:
+            df.unpersist()
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
