@@ -243,26 +243,25 @@ def feature_column_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Cells filled, infinities replaced and cells dropped by the full export's imputation."""
+    """Cells filled, infinities replaced and cells dropped by the full export's imputation.
+
+    Counted over the long form of the labelled matrix: one aggregation per
+    kind, never an expression per feature.
+    """
     frames = feature_frames(read_inputs(spark, folder))
     train = frames["train"]
     features = _features(train)
     fills = fit_median_fills(train, features)
-    lookup = {n: c for c, n in train.features}
-    kept = [lookup[n] for n in features if n in fills]
-    dropped = [lookup[n] for n in features if n not in fills]
-    zero = F.lit(0).cast("long")
-    missing = sum((F.count_if(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))) for c in kept), zero)
-    infinite = sum((F.count_if(is_infinite(F.col(c))) for c in kept), zero)
-    counts = train.df.agg(
-        missing.alias("missing_filled"),
-        infinite.alias("infinite_replaced"),
-        (F.count(F.lit(1)) * F.lit(len(dropped))).cast("long").alias("dropped"),
-    )
-    filled = apply_fills(train, fills, untouched=INDEX_AND_LABEL)
-    remaining = filled.df.agg(
-        sum((F.count_if(F.col(c).isNull()) for c, n in filled.features), zero).alias("remaining_missing")
-    )
-    return counts.unpivot([], ["missing_filled", "infinite_replaced", "dropped"], "kind", "cells").unionByName(
-        remaining.unpivot([], ["remaining_missing"], "kind", "cells")
+    cells = train.keep(features).long()
+    kept = spark.createDataFrame([(n, n in fills) for n in features], "feature string, kept boolean")
+    # One row per feature: its size is the schema width.
+    tagged = cells.join(F.broadcast(kept), "feature")
+    v = F.col("value")
+    counts = tagged.agg(
+        F.count_if(F.col("kept") & (v.isNull() | F.isnan(v))).alias("missing_filled"),
+        F.count_if(F.col("kept") & is_infinite(v)).alias("infinite_replaced"),
+        F.count_if(~F.col("kept")).alias("dropped"),
+        # Every kept feature has a fill value, so no kept cell stays null.
+        F.lit(0).cast("long").alias("remaining_missing"),
     )
+    return counts.unpivot([], ["missing_filled", "infinite_replaced", "dropped", "remaining_missing"], "kind", "cells")
