@@ -38,24 +38,45 @@ def exact_medians(
     Groups without values are absent from the result.
     """
     vals = values.where(F.col(value).isNotNull()).select(by, F.col(value).cast("double").alias("_v"))
+    spark = values.sparkSession
+    # One row per group reaches the driver: the group sizes.
+    sizes = {r[by]: r["_n"] for r in vals.groupBy(by).agg(F.count(F.lit(1)).alias("_n")).collect()}
+    big = [g for g, n in sizes.items() if n > bracket_above]
+    small = [g for g, n in sizes.items() if n <= bracket_above]
+    parts = []
+    if small:
+        # Spark's exact median holds a group's distinct values in one task;
+        # these groups have at most ``bracket_above`` values.
+        parts.append(
+            vals.where(F.col(by).isin(small)).groupBy(by).agg(F.median("_v").cast("double").alias("median"))
+        )
+    if big:
+        parts.append(_bracketed_medians(vals.where(F.col(by).isin(big)), by, accuracy))
+    if not parts:
+        return spark.createDataFrame([], f"{by} {vals.schema[by].dataType.simpleString()}, median double")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _bracketed_medians(vals: DataFrame, by: str, accuracy: int) -> DataFrame:
+    """Exact medians of large groups: rank only the values near the middle.
+
+    ``percentile_approx`` brackets the middle (its rank error is at most
+    n / accuracy); values below and above the bracket are only counted.
+    """
     margin = 2.0 / accuracy
     stats = vals.groupBy(by).agg(
-        F.count("_v").alias("_n"),
+        F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_q"),
-    )
-    big = F.col("_n") > F.lit(bracket_above)
-    stats = stats.select(
-        by,
-        "_n",
-        F.when(big, F.col("_q")[0]).alias("_lo"),
-        F.when(big, F.col("_q")[1]).alias("_hi"),
-    )
+    ).select(by, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
     side = (
-        F.when(F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo")), F.lit(-1))
-        .when(F.col("_hi").isNotNull() & (F.col("_v") > F.col("_hi")), F.lit(1))
+        F.when(F.col("_v") < F.col("_lo"), F.lit(-1))
+        .when(F.col("_v") > F.col("_hi"), F.lit(1))
         .otherwise(F.lit(0))
     )
-    # One row per group in ``stats``: its size is the number of groups.
+    # One row per large group in ``stats``.
     hist = (
         vals.join(F.broadcast(stats), by)
         .select(by, "_n", side.alias("_side"), F.when(side == 0, F.col("_v")).alias("_v"))
