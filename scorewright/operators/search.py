@@ -78,12 +78,9 @@ def cross_validate(
     out = []
     for i, params in enumerate(candidates):
         mine = [results[j] for j, (ci, _) in enumerate(jobs) if ci == i]
-        aucs = [a for a, _, _ in mine]
-        out.append({
-            "params": dict(params),
-            "folds": mine,
-            "mean_auc": float(np.mean(aucs)) if all(a is not None for a in aucs) else None,
-        })
+        # A fold without both classes has no AUC; the mean is over the others.
+        aucs = [a for a, _, _ in mine if a is not None]
+        out.append({"params": dict(params), "folds": mine, "mean_auc": float(np.mean(aucs)) if aucs else None})
     return out
 
 

@@ -265,6 +265,23 @@ def tree_random_search(spark: SparkSession, folder: str, family: str = "forest",
     return _tree_trials(spark, family, trials)
 
 
+@report
+def tree_bayes_search(
+    spark: SparkSession, folder: str, family: str = "forest", debug: bool = True, seed: int = 42, out_dir: str | None = None
+) -> DataFrame:
+    """Sequential model-based tree-ensemble search (200, or 10 in debug) for one family.
+
+    Each family keeps the parameters it accepts from the shared space; every
+    trial is recorded under ``out_dir`` as it finishes.
+    """
+    if family not in ACCEPTED:
+        raise ValueError(f"unknown tree family {family!r}")
+    train, _, _, _, _ = model_data(spark, folder)
+    trials = _search(family, "bayes", train, debug, seed, out_dir)
+    _refit(family, trials[search.best_index(trials)]["params"], train)
+    return _tree_trials(spark, family, trials)
+
+
 @report
 def tree_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """All 72 forest settings by cross-validated AUC (the split-size grid has no counterpart)."""
