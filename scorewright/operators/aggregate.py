@@ -6,7 +6,7 @@ single ``groupBy(key).agg``: one scan and one shuffle per table, with
 map-side partial aggregation, so a key holding a large share of the rows
 costs one partial row per map task rather than a hot reducer.
 
-Semantics, chosen to match the source recipes:
+Semantics:
 
 * statistics use the group's non-null values; a NaN result becomes null;
 * ``sum`` of an all-null group is 0, while ``min``, ``max`` and ``mean`` are

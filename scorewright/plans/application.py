@@ -1,6 +1,6 @@
 """Applicant tables: row position, codes, indicators, cleaned days and ratios.
 
-Each applicant table is encoded on its own (as the source recipe does), with
+Each applicant table is encoded on its own (its own codes and levels), with
 two small fit jobs per table: first-appearance codes of the two-valued
 columns and the one-hot vocabulary of the other string columns.
 """

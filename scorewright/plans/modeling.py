@@ -95,8 +95,8 @@ UNMAPPED = {"min_samples_split", "reg_alpha", "reg_lambda"}
 SEARCHES = ("grid", "random", "bayes")
 BALANCES = ("undersample", "smote")
 
-# The shipped tuning runs, in order.
-SHIPPED_RUNS = [
+# The default tuning runs, in order: each family with Bayesian search and undersampling, in debug size.
+DEFAULT_RUNS = [
     ("logistic", "bayes", "undersample", True),
     ("forest", "bayes", "undersample", True),
     ("boosted", "bayes", "undersample", True),
@@ -364,7 +364,7 @@ TUNING_RESULT = (
 
 
 @report
-def tune_and_evaluate(spark: SparkSession, folder: str, runs: Sequence[tuple] = tuple(SHIPPED_RUNS), out_dir: str | None = None) -> DataFrame:
+def tune_and_evaluate(spark: SparkSession, folder: str, runs: Sequence[tuple] = tuple(DEFAULT_RUNS), out_dir: str | None = None) -> DataFrame:
     """The tuning job: one result row per (family, search, balance, debug) run.
 
     Each run's best model (with its input schema), its metrics and the
@@ -394,7 +394,7 @@ def store_model(model, frame: FeatureFrame, cols: list[str], path: str) -> None:
 
 def _first_run(spark: SparkSession, folder: str, out_dir: str | None = None):
     train, test, cols, tr, te = model_data(spark, folder)
-    family, method, balance, debug = SHIPPED_RUNS[0]
+    family, method, balance, debug = DEFAULT_RUNS[0]
     _, model, balanced = tuning_run(spark, train, test, cols, tr, family, method, balance, debug, out_dir)
     return model, train, test, balanced, cols, tr, te
 
