@@ -8,6 +8,7 @@ tables train_test_export writes); features are every column except the key,
 from __future__ import annotations
 
 import json
+import logging
 import os
 from collections.abc import Sequence
 
@@ -285,6 +286,9 @@ def tree_bayes_search(
 @report
 def tree_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """All 72 forest settings by cross-validated AUC (the split-size grid has no counterpart)."""
+    logging.getLogger(__name__).warning(
+        "grid parameters without an MLlib counterpart, not searched: %s", ", ".join(FOREST_GRID_UNMAPPED)
+    )
     train, _, _, _, _ = model_data(spark, folder)
     cands = search.grid(FOREST_GRID)
     trials = search.cross_validate("forest", cands, train)
