@@ -13,8 +13,8 @@ from __future__ import annotations
 import os
 import unicodedata
 import zlib
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,8 @@ GROUP_TOKENS = 4_000_000
 SEED = 29
 CACHED_WORDS = 1_000_000
 PART_CHARS = 1 << 20
-# Stands between words that are encoded in one call; no run of letters holds it.
-GAP = "\x01"
+# Ends the last piece of every word in the vocabulary.
+WORD_END = "</w>"
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -52,7 +52,9 @@ class WordTokenizer:
         self.merges = Tokenizer.from_file(path)
         self.merges.normalizer = normalizers.Sequence([])
         self.merges.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        (self.gap,) = self.merges.encode(GAP, add_special_tokens=False).ids
+        vocabulary = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.closing[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {"": b""}
         self.letters: dict[str, bytes] = {}
 
@@ -74,30 +76,32 @@ class WordTokenizer:
 
     def _learn(self, words: set[str]) -> None:
         """Keep the ids of new words."""
-        split = {}
+        split = []
         for word in words:
             stem = word.rstrip(".,")
             lower = stem.lower()
             # Final sigma depends on its place, and some letters have another normal form.
             if lower.isalpha() and (stem.isascii() or "Σ" not in stem and unicodedata.is_normalized("NFC", stem)):
-                split[word] = lower, word[len(stem) :]
+                split.append((word, lower, word[len(stem) :]))
             else:
                 self._whole(word)
-        new = [s for s in {s for s, _ in split.values()} if s not in self.letters]
-        lines = [new[i : i + 64] for i in range(0, len(new), 64)]
-        for line, found in zip(lines, self.merges.encode_batch_fast([f" {GAP} ".join(x) for x in lines], add_special_tokens=False)):
-            ids = found.ids
-            ids.append(self.gap)
-            at = 0
-            for stem in line:
-                to = ids.index(self.gap, at)
-                self.letters[stem] = array("I", ids[at:to]).tobytes()
-                at = to + 1
-        for word, (stem, marks) in split.items():
-            self.known[word] = self.letters[stem] + (self._whole(marks) if marks else b"")
+        new = list({lower for _, lower, _ in split}.difference(self.letters))
+        if new:
+            ids = np.array(self.merges.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, dtype="<u4")
+            raw, at = ids.tobytes(), 0
+            for stem, to in zip(new, (4 * np.flatnonzero(self.closing[ids]) + 4).tolist()):
+                self.letters[stem] = raw[at:to]
+                at = to
+        for word, lower, marks in split:
+            self.known[word] = self.letters[lower] + self._whole(marks) if marks else self.letters[lower]
 
     def ids(self, text: str) -> np.ndarray:
         found = []
+        try:
+            # These characters have no other form, so their case can go at once.
+            text = text.lower() if text.encode("latin-1") else text
+        except UnicodeEncodeError:
+            pass
         for part in self._parts(text):
             for space in "\t\n\x0b\x0c\r":
                 part = part.replace(space, " ")
@@ -111,6 +115,12 @@ class WordTokenizer:
         return np.frombuffer(b"".join(found), dtype="<u4")
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, with the words it knows."""
+    return WordTokenizer(path)
+
+
 def first_fit_decreasing(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     """For each item its bin and its offset there, placing the longest first.
 
@@ -168,7 +178,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
         group, tokens, first = [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             for doc, text in zip(batch.column(0), batch.column(1)):
