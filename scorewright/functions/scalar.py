@@ -81,35 +81,3 @@ def indicator(x: Column | str, level: str | None) -> Column:
 def not_equal_keep_null(x: Column | str, value: str) -> Column:
     """Rows whose value is not ``value``; missing values are kept."""
     return ~_col(x).eqNullSafe(F.lit(value))
-
-
-def single_precision(df: DataFrame) -> DataFrame:
-    """Round every double column to single precision (about 7 digits).
-
-    Floating sums depend on the order rows are added, which changes with
-    partitioning; reports rounded this way come out identical across
-    partitionings, reruns and engines.
-    """
-    cols = []
-    for field in df.schema.fields:
-        name = f"`{field.name}`"
-        if isinstance(field.dataType, DoubleType):
-            cols.append(F.col(name).cast(FloatType()).cast(DoubleType()).alias(field.name))
-        else:
-            cols.append(F.col(name))
-    return df.select(*cols)
-
-
-def report(job):
-    """Round a job's double outputs to single precision unless asked not to.
-
-    Jobs return reports; ``full_precision=True`` returns the raw doubles.
-    """
-    import functools
-
-    @functools.wraps(job)
-    def run(spark, folder, *args, full_precision: bool = False, **kwargs):
-        df = job(spark, folder, *args, **kwargs)
-        return df if full_precision else single_precision(df)
-
-    return run

@@ -60,18 +60,10 @@ def spec_select(spec: Mapping[str, Sequence[str]], prefix: str, floating: set[st
     ]
 
 
-def single_precision(sql: str, doubles: Sequence[str]) -> str:
-    """Round the listed double columns to single precision, as the jobs do."""
-    if not doubles:
-        return sql
-    repl = ", ".join(f"CAST(CAST({q(c)} AS FLOAT) AS DOUBLE) AS {q(c)}" for c in doubles)
-    return f"SELECT * REPLACE ({repl}) FROM ({sql}) AS _r"
-
-
 def long_from_wide(wide_sql: str, table: str, key: str = "SK_ID_CURR") -> str:
-    """One row per (key, feature) of a wide query, values as rounded doubles."""
+    """One row per (key, feature) of a wide query, values as doubles."""
     return (
-        f"SELECT {lit(table)} AS \"table\", {key}, feature, CAST(CAST(value AS FLOAT) AS DOUBLE) AS value "
+        f"SELECT {lit(table)} AS \"table\", {key}, feature, CAST(value AS DOUBLE) AS value "
         f"FROM (SELECT {key}, CAST(COLUMNS(* EXCLUDE ({key})) AS DOUBLE) FROM ({wide_sql}) AS w0) AS w "
         f"UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE ({key}))))"
     )
@@ -94,6 +86,6 @@ WITH lv AS ({levels}),
 k AS (SELECT {key}, count(*) AS n FROM {table} WHERE {key} IS NOT NULL GROUP BY 1),
 h AS ({hits})
 SELECT k.{key}, {lit(prefix)} || lv.c || '_' || coalesce(lv.v, 'nan') || '_MEAN' AS feature,
-       CAST(CAST(CAST(coalesce(h.m, 0) AS DOUBLE) / k.n AS FLOAT) AS DOUBLE) AS share
+       CAST(CAST(coalesce(h.m, 0) AS DOUBLE) / k.n AS DOUBLE) AS share
 FROM k CROSS JOIN lv LEFT JOIN h ON h.{key} = k.{key} AND h.c = lv.c AND h.v IS NOT DISTINCT FROM lv.v
 """

@@ -10,11 +10,11 @@ those triples with a small Gaussian process.
 
 from __future__ import annotations
 
-import json
 import math
 import random
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,6 +27,10 @@ from scorewright.operators.sample import undersample
 KEY = "SK_ID_CURR"
 
 
+# Models whose held-out scores are ranked in one job.
+SCORED_TOGETHER = 50
+
+
 def training_folds(data: DataFrame, folds: int, balance: str | None = "undersample", seed: int = 42) -> list[tuple[DataFrame, int]]:
     """The (rebalanced) training rows of each split, persisted once for all candidates."""
     if balance not in (None, "undersample"):
@@ -41,12 +45,14 @@ def training_folds(data: DataFrame, folds: int, balance: str | None = "undersamp
     return out
 
 
-def fold_auc(family: str, params: Mapping, data: DataFrame, fold: int, train: DataFrame, rows: int) -> tuple[float, int, int]:
-    """(AUC on the fold, scored rows, rows fitted) for one candidate and fold."""
-    model = classify.fit(family, params, train, rows)
-    scored = classify.predict(model, data.where(F.col("fold") == fold)).withColumnRenamed("probability", "score")
-    r = roc_auc(scored, "TARGET", "score").collect()[0]
-    return r["auc"], r["n_pos"] + r["n_neg"], rows
+def fold_aucs(models: Sequence[tuple[int, object]], data: DataFrame) -> list[tuple[float | None, int]]:
+    """(AUC, scored rows) of each (fold, model) on its fold's rows, all in one ranking."""
+    scored = [
+        classify.predict(model, data.where(F.col("fold") == fold)).select(F.lit(j).alias("_model"), "TARGET", F.col("probability").alias("score"))
+        for j, (fold, model) in enumerate(models)
+    ]
+    found = {r["_model"]: r for r in roc_auc(reduce(DataFrame.unionAll, scored), "TARGET", "score", by="_model").collect()}
+    return [(found[j]["auc"], found[j]["n_pos"] + found[j]["n_neg"]) if j in found else (None, 0) for j in range(len(models))]
 
 
 def cross_validate(
@@ -68,9 +74,9 @@ def cross_validate(
     jobs = [(i, k) for i in range(len(candidates)) for k in range(folds)]
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = list(
-                pool.map(lambda job: fold_auc(family, candidates[job[0]], data, job[1], *splits[job[1]]), jobs)
-            )
+            models = list(pool.map(lambda job: (job[1], classify.fit(family, candidates[job[0]], *splits[job[1]])), jobs))
+        aucs = [a for at in range(0, len(models), SCORED_TOGETHER) for a in fold_aucs(models[at : at + SCORED_TOGETHER], data)]
+        results = [(*a, splits[k][1]) for a, (_, k) in zip(aucs, jobs)]
     finally:
         if own:
             for train, _ in splits:
@@ -93,16 +99,6 @@ def best_index(trials: Sequence[Mapping]) -> int:
     return best
 
 
-def dedupe(candidates: Sequence[Mapping]) -> list[dict]:
-    seen, out = set(), []
-    for c in candidates:
-        key = json.dumps(c, sort_keys=True)
-        if key not in seen:
-            seen.add(key)
-            out.append(dict(c))
-    return out
-
-
 def grid(space: Mapping[str, Sequence]) -> list[dict]:
     out: list[dict] = [{}]
     for name, values in space.items():

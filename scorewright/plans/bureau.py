@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions import sqltext as sq
-from scorewright.functions.scalar import NAN_LEVEL, indicator, report
+from scorewright.functions.scalar import NAN_LEVEL, indicator
 from scorewright.operators.aggregate import category_shares, drop_null_keys, spec_statistics
 from scorewright.operators.encode import fit_levels, levels_of, string_columns
 from scorewright.operators.frame import FeatureFrame
@@ -50,10 +50,10 @@ STATUS = "STATUS"
 def balance_rollup(balance: DataFrame, status_levels: list[str] | None = None) -> DataFrame:
     """Per credit: first and last month, month count and optional status shares."""
     aggs = [c.alias(n) for n, c in spec_statistics(balance, BALANCE_SPEC, "")]
-    for level in status_levels or []:
-        aggs.append(F.avg(indicator(STATUS, level)).cast("double").alias(f"{STATUS}_{level}_MEAN"))
     if status_levels is not None:
-        aggs.append(F.avg(indicator(STATUS, None)).cast("double").alias(f"{STATUS}_{NAN_LEVEL}_MEAN"))
+        # Levels are data and may differ in case only, so columns are numbered; the last one is for nulls.
+        for i, level in enumerate([*status_levels, None]):
+            aggs.append(F.avg(indicator(STATUS, level)).cast("double").alias(f"_status{i}"))
     return drop_null_keys(balance, CREDIT).groupBy(CREDIT).agg(*aggs)
 
 
@@ -87,8 +87,8 @@ def bureau_frame(
         cats = levels_of(fitted["bureau"]) if fitted else fit_levels(bureau, string_columns(bureau))
         named += category_shares(cats, "BURO_")
     if status:
-        for level in [*levels, NAN_LEVEL]:
-            named.append((f"BURO_{STATUS}_{level}_MEAN_MEAN", F.avg(f"{STATUS}_{level}_MEAN")))
+        for i, level in enumerate([*levels, NAN_LEVEL]):
+            named.append((f"BURO_{STATUS}_{level}_MEAN_MEAN", F.avg(f"_status{i}")))
     if segments:
         for prefix, value in SEGMENTS.items():
             seg = F.col(SEGMENT_COLUMN).eqNullSafe(F.lit(value))
@@ -105,14 +105,12 @@ def bureau_balance_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return balance_rollup(load(spark, folder, "bureau_balance"))
 
 
-@report
 def bureau_numeric_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant: statistics of all external credits and their months."""
     frame = bureau_frame(*_inputs(spark, folder), segments=False, shares=False, status=False)
     return frame.wide()
 
 
-@report
 def bureau_segment_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant: the bureau statistics over active and over closed credits."""
     bureau, balance = _inputs(spark, folder)
@@ -124,7 +122,6 @@ def bureau_segment_features(spark: SparkSession, folder: str) -> DataFrame:
     return FeatureFrame.from_aggregate(drop_null_keys(credits, KEY), KEY, named).wide()
 
 
-@report
 def bureau_category_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant and level: share of credits in each category level."""
     bureau = load(spark, folder, "bureau")
@@ -133,14 +130,12 @@ def bureau_category_shares(spark: SparkSession, folder: str) -> DataFrame:
     return frame.long().withColumnRenamed("value", "share")
 
 
-@report
 def bureau_status_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant: mean over credits of each credit's share of months per status."""
     frame = bureau_frame(*_inputs(spark, folder), numeric=False, segments=False, shares=False)
     return frame.long().withColumnRenamed("value", "share")
 
 
-@report
 def bureau_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant: every bureau feature, one row per (applicant, feature)."""
     return bureau_frame(*_inputs(spark, folder)).long("bureau")
@@ -170,13 +165,13 @@ credits AS (
   FROM bureau b LEFT JOIN months m ON m.SK_ID_BUREAU = b.SK_ID_BUREAU
 )"""
 
-BUREAU_NUMERIC_FEATURES_SQL = sq.single_precision(f"""
+BUREAU_NUMERIC_FEATURES_SQL = f"""
 WITH {_CREDITS_WITH_MONTHS}
 SELECT SK_ID_CURR, {", ".join(sq.spec_select(BUREAU_SPEC, "BURO_", _BUREAU_FLOATING))}
 FROM credits WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
-""", ["BURO_" + c for c in _BUREAU_DOUBLES])
+"""
 
-BUREAU_SEGMENT_FEATURES_SQL = sq.single_precision(f"""
+BUREAU_SEGMENT_FEATURES_SQL = f"""
 WITH {_CREDITS_WITH_MONTHS},
 keys AS (SELECT DISTINCT SK_ID_CURR FROM bureau WHERE SK_ID_CURR IS NOT NULL),
 act AS (SELECT SK_ID_CURR, {", ".join(sq.spec_select(BUREAU_SPEC, "ACTIVE_", _BUREAU_FLOATING))}
@@ -185,7 +180,7 @@ clo AS (SELECT SK_ID_CURR, {", ".join(sq.spec_select(BUREAU_SPEC, "CLOSED_", _BU
         FROM credits WHERE CREDIT_ACTIVE = 'Closed' AND SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR)
 SELECT keys.SK_ID_CURR, act.* EXCLUDE (SK_ID_CURR), clo.* EXCLUDE (SK_ID_CURR)
 FROM keys LEFT JOIN act ON act.SK_ID_CURR = keys.SK_ID_CURR LEFT JOIN clo ON clo.SK_ID_CURR = keys.SK_ID_CURR
-""", [p + c for p in ("ACTIVE_", "CLOSED_") for c in _BUREAU_DOUBLES])
+"""
 
 
 BUREAU_CATEGORY_SHARES_SQL = sq.shares_sql("bureau", ["CREDIT_ACTIVE", "CREDIT_CURRENCY", "CREDIT_TYPE"], "BURO_")
@@ -205,7 +200,7 @@ per_applicant AS (
 ),
 keys AS (SELECT DISTINCT SK_ID_CURR FROM bureau WHERE SK_ID_CURR IS NOT NULL)
 SELECT keys.SK_ID_CURR, 'BURO_STATUS_' || coalesce(lv.v, 'nan') || '_MEAN_MEAN' AS feature,
-       CAST(CAST(pa.share AS FLOAT) AS DOUBLE) AS share
+       CAST(pa.share AS DOUBLE) AS share
 FROM keys CROSS JOIN lv LEFT JOIN per_applicant pa ON pa.SK_ID_CURR = keys.SK_ID_CURR AND pa.v IS NOT DISTINCT FROM lv.v
 """
 

@@ -8,7 +8,6 @@ from pyspark.sql.types import NumericType
 
 from scorewright.functions.scalar import NAN_LEVEL, indicator, nan_to_null
 from scorewright.functions import sqltext as sq
-from scorewright.functions.scalar import report
 from scorewright.operators.aggregate import drop_null_keys, spec_statistics
 from scorewright.operators.encode import fit_levels, levels_of, string_columns
 from scorewright.operators.frame import FeatureFrame
@@ -51,13 +50,11 @@ def card_frame(cc: DataFrame, numeric: bool = True, status: bool = True, fitted:
     return FeatureFrame.from_aggregate(drop_null_keys(cc, KEY), KEY, named)
 
 
-@report
 def credit_card_numeric_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant: five statistics of every numeric statement column and the count."""
     return card_frame(load(spark, folder, "credit_card_balance"), status=False).wide()
 
 
-@report
 def credit_card_status_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant and contract status: statistics of the status indicator."""
     cc = load(spark, folder, "credit_card_balance")
@@ -79,7 +76,6 @@ def credit_card_status_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-@report
 def credit_card_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant: every card feature, one row per feature."""
     return card_frame(load(spark, folder, "credit_card_balance")).long("card")
@@ -95,10 +91,10 @@ _CC_NUMERIC = [
 _CC_LONG = {"MONTHS_BALANCE", "CNT_DRAWINGS_CURRENT", "SK_DPD", "SK_DPD_DEF"}
 _CC_SPEC = {c: CARD_STATS for c in _CC_NUMERIC}
 
-CREDIT_CARD_NUMERIC_FEATURES_SQL = sq.single_precision(f"""
+CREDIT_CARD_NUMERIC_FEATURES_SQL = f"""
 SELECT SK_ID_CURR, {", ".join(sq.spec_select(_CC_SPEC, "CC_", set(_CC_NUMERIC) - _CC_LONG))}, count(*) AS CC_COUNT
 FROM credit_card_balance WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
-""", [f"CC_{c}_{s.upper()}" for c in _CC_NUMERIC for s in CARD_STATS if s in ("mean", "var") or c not in _CC_LONG])
+"""
 
 CREDIT_CARD_STATUS_STATS_SQL = """
 WITH lv AS (SELECT DISTINCT NAME_CONTRACT_STATUS AS v FROM credit_card_balance WHERE NAME_CONTRACT_STATUS IS NOT NULL
@@ -110,8 +106,8 @@ ind AS (
   FROM credit_card_balance c CROSS JOIN lv WHERE c.SK_ID_CURR IS NOT NULL
 )
 SELECT SK_ID_CURR, 'CC_NAME_CONTRACT_STATUS_' || coalesce(v, 'nan') AS feature, min(x) AS "min", max(x) AS "max",
-       CAST(CAST(avg(x) AS FLOAT) AS DOUBLE) AS "mean", CAST(sum(x) AS BIGINT) AS "sum",
-       CAST(CAST(var_samp(x) AS FLOAT) AS DOUBLE) AS "var"
+       CAST(avg(x) AS DOUBLE) AS "mean", CAST(sum(x) AS BIGINT) AS "sum",
+       CAST(var_samp(x) AS DOUBLE) AS "var"
 FROM ind GROUP BY SK_ID_CURR, v
 """
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from scorewright.functions.scalar import report
 from scorewright.operators.frame import FeatureFrame
 from scorewright.operators.impute import apply_fills, approx_medians, fill_statistics, fit_median_fills
 from scorewright.plans.application import RATIOS, TABLE_NAMES, core_features, kept_applicants
@@ -19,21 +18,18 @@ def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = (KEY, LABEL)) -> l
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]
 
 
-@report
 def application_fill_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, exact median and smallest mode of every numeric applicant column."""
     app = load(spark, folder, "application_train")
     return fill_statistics(app, numeric_columns(app))
 
 
-@report
 def approx_fill_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate medians of every numeric applicant column."""
     app = load(spark, folder, "application_train")
     return approx_medians(app, numeric_columns(app))
 
 
-@report
 def impute_application_features(spark: SparkSession, folder: str) -> DataFrame:
     """Employment days and ratios with gaps and infinities filled by train medians.
 
@@ -64,10 +60,10 @@ _APP_NUMERIC = [
 
 APPLICATION_FILL_STATISTICS_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, count("{c}") AS non_null,
-        CAST(CAST(avg(CAST("{c}" AS DOUBLE)) AS FLOAT) AS DOUBLE) AS mean,
-        CAST(CAST(median(CAST("{c}" AS DOUBLE)) AS FLOAT) AS DOUBLE) AS median,
-        CAST(CAST((SELECT CAST("{c}" AS DOUBLE) FROM application_train WHERE "{c}" IS NOT NULL
-                   GROUP BY 1 ORDER BY count(*) DESC, 1 ASC LIMIT 1) AS FLOAT) AS DOUBLE) AS mode
+        CAST(avg(CAST("{c}" AS DOUBLE)) AS DOUBLE) AS mean,
+        CAST(median(CAST("{c}" AS DOUBLE)) AS DOUBLE) AS median,
+        CAST((SELECT CAST("{c}" AS DOUBLE) FROM application_train WHERE "{c}" IS NOT NULL
+                   GROUP BY 1 ORDER BY count(*) DESC, 1 ASC LIMIT 1) AS DOUBLE) AS mode
         FROM application_train"""
     for c in _APP_NUMERIC
 )

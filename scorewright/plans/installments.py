@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.scalar import positive_part, ratio
 from scorewright.functions import sqltext as sq
-from scorewright.functions.scalar import report
 from scorewright.operators.aggregate import category_shares, drop_null_keys, spec_statistics
 from scorewright.operators.encode import fit_levels, levels_of, string_columns
 from scorewright.operators.frame import FeatureFrame
@@ -54,14 +53,12 @@ def installment_frame(ins: DataFrame, fitted: dict | None = None) -> FeatureFram
     return FeatureFrame.from_aggregate(drop_null_keys(rows, KEY), KEY, named)
 
 
-@report
 def instalment_payment_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per payment row: PAYMENT_PERC, PAYMENT_DIFF, DPD and DBD."""
     rows = payment_gaps(load(spark, folder, "installments_payments"))
     return rows.select("SK_ID_PREV", KEY, "NUM_INSTALMENT_NUMBER", "PAYMENT_PERC", "PAYMENT_DIFF", "DPD", "DBD")
 
 
-@report
 def installment_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant: repayment statistics over all payment rows."""
     return installment_frame(load(spark, folder, "installments_payments")).wide()
@@ -80,16 +77,15 @@ gaps AS (
   FROM installments_payments
 )"""
 
-INSTALMENT_PAYMENT_GAPS_SQL = sq.single_precision(f"""
+INSTALMENT_PAYMENT_GAPS_SQL = f"""
 WITH {_GAPS}
 SELECT SK_ID_PREV, SK_ID_CURR, NUM_INSTALMENT_NUMBER, PAYMENT_PERC, PAYMENT_DIFF, CAST(DPD AS BIGINT) AS DPD,
        CAST(DBD AS BIGINT) AS DBD
 FROM gaps
-""", ["PAYMENT_PERC", "PAYMENT_DIFF"])
+"""
 
-INSTALLMENT_FEATURES_SQL = sq.single_precision(f"""
+INSTALLMENT_FEATURES_SQL = f"""
 WITH {_GAPS}
 SELECT SK_ID_CURR, {", ".join(sq.spec_select(INSTALMENT_SPEC, "INSTAL_", _INS_FLOATING))}, count(*) AS INSTAL_COUNT
 FROM gaps WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
-""", ["INSTAL_" + f"{c}_{s.upper()}" for c, stats in INSTALMENT_SPEC.items() for s in stats
-      if s in ("mean", "var") or c in _INS_FLOATING])
+"""

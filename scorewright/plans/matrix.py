@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.names import clean_name, stored_order
-from scorewright.functions.scalar import is_infinite, report
+from scorewright.functions.scalar import is_infinite
 from scorewright.operators.frame import FeatureFrame
 from scorewright.operators.impute import apply_fills, fit_median_fills
 from scorewright.operators.encode import fit_many, string_columns
@@ -80,24 +80,32 @@ def _check_names(frame: FeatureFrame, table: str) -> None:
         seen.add(n)
 
 
-def feature_frames(inputs: dict[str, DataFrame], materialized: bool = True) -> dict[str, FeatureFrame]:
+def feature_frames(
+    inputs: dict[str, DataFrame], tables: Sequence[str] = tuple(TABLE_NAMES), materialized: bool = True
+) -> dict[str, FeatureFrame]:
     """Wide feature tables of the labelled ('train') and unlabelled ('test') applicants.
 
+    Only the applicant tables asked for are built; if there are several, the
+    child tables' features are computed once for all.
+
     Fails if an applicant table repeats SK_ID_CURR; the child sides are
     grouped by SK_ID_CURR and unique by construction.
     """
     kept = {}
-    for t, name in TABLE_NAMES.items():
+    for t in tables:
+        name = TABLE_NAMES[t]
         # The applicant tables are read by several fit jobs; compute their
         # stored positions once.
         kept[t] = materialize(drop_placeholder_gender(inputs[name]))
         assert_unique(kept[t], KEY, name)
-    items = [(t, kept[t], string_columns(kept[t]), INDEX) for t in TABLE_NAMES]
+    items = [(t, kept[t], string_columns(kept[t]), INDEX) for t in tables]
     items += [(c, inputs[c], string_columns(inputs[c]), None) for c in CHILD_TABLES]
     fitted = fit_many(items)
     children = child_frames(inputs, fitted)
+    if len(tables) > 1:
+        children = [c.with_df(materialize(c.df)) for c in children]
     frames = {}
-    for t in TABLE_NAMES:
+    for t in tables:
         frame = application_frame(kept[t], fitted=fitted[t])
         for child in children:
             frame = frame.left_join(child)
@@ -113,13 +121,11 @@ def _long_both(frames: dict[str, FeatureFrame]) -> DataFrame:
     return frames["train"].long("train").unionByName(frames["test"].long("test"))
 
 
-@report
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (table, applicant, feature) of the joined feature matrix."""
     return _long_both(feature_frames(read_inputs(spark, folder)))
 
 
-@report
 def debug_feature_matrix(spark: SparkSession, folder: str, rows: int = DEBUG_ROWS) -> DataFrame:
     """The feature matrix built from the first ``rows`` rows of each input table."""
     return _long_both(feature_frames(read_inputs(spark, folder, head=rows)))
@@ -136,11 +142,6 @@ def _stored(frame: FeatureFrame, label: bool) -> DataFrame:
     return frame.df.select(F.col(KEY), *[F.col(lookup[n]).alias(n) for n in order[1:]])
 
 
-def _split_frame(frame: FeatureFrame, parts: DataFrame, part: str) -> FeatureFrame:
-    keys = parts.where(F.col("part") == part).select(KEY)
-    return frame.with_df(frame.df.join(keys, KEY, "left_semi"))
-
-
 def impute_full(frame: FeatureFrame) -> tuple[FeatureFrame, dict[str, float], list[str]]:
     """Fill infinities and gaps with medians of the table itself."""
     features = _features(frame)
@@ -166,7 +167,8 @@ def run_feature_export(
     if mode not in ("full", "split", "drift"):
         raise ValueError(f"unknown export mode {mode!r}")
     suffix = "_debug" if debug else ""
-    frames = feature_frames(read_inputs(spark, folder, head=DEBUG_ROWS if debug else None))
+    tables = ("train", "test") if mode == "drift" else ("train",)
+    frames = feature_frames(read_inputs(spark, folder, head=DEBUG_ROWS if debug else None), tables)
     train = frames["train"]
 
     if mode == "full":
@@ -201,8 +203,10 @@ def split_parts(train: FeatureFrame) -> tuple[FeatureFrame, FeatureFrame]:
     Features without a finite training value are dropped from both parts.
     """
     label = train.df.select(KEY, train.column(LABEL).alias(LABEL))
-    parts = materialize(stratified_split(label, LABEL, KEY))
-    tr, te = _split_frame(train, parts, "train"), _split_frame(train, parts, "test")
+    parts = stratified_split(label, LABEL, KEY).select(KEY, F.col("part").alias("_part"))
+    # Joined and written once; after that the parts differ by a filter only.
+    rows = materialize(train.df.join(parts, KEY))
+    tr, te = (train.with_df(rows.where(F.col("_part") == part).drop("_part")) for part in ("train", "test"))
     fills = fit_median_fills(tr, _features(tr))
     tr = apply_fills(tr, fills, untouched=INDEX_AND_LABEL)
     te = apply_fills(te, fills, untouched=INDEX_AND_LABEL)
@@ -211,23 +215,20 @@ def split_parts(train: FeatureFrame) -> tuple[FeatureFrame, FeatureFrame]:
 
 def prepared_split(spark: SparkSession, folder: str, debug: bool = False) -> tuple[FeatureFrame, FeatureFrame]:
     """The filled training and held-out parts that train_test_export writes."""
-    frames = feature_frames(read_inputs(spark, folder, head=DEBUG_ROWS if debug else None))
+    frames = feature_frames(read_inputs(spark, folder, head=DEBUG_ROWS if debug else None), ("train",))
     return split_parts(frames["train"])
 
 
-@report
 def full_feature_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Labelled feature matrix filled with its own medians; written as features_df."""
     return run_feature_export(spark, folder, "full", out_dir=out_dir)
 
 
-@report
 def train_test_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """70/30 split filled from the training part; written as train_df and test_df."""
     return run_feature_export(spark, folder, "split", out_dir=out_dir)
 
 
-@report
 def drift_pair_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Labelled (without label) and unlabelled applicants on shared filled features."""
     return run_feature_export(spark, folder, "drift", out_dir=out_dir)
@@ -235,20 +236,27 @@ def drift_pair_export(spark: SparkSession, folder: str, out_dir: str | None = No
 
 def feature_column_order(spark: SparkSession, folder: str) -> DataFrame:
     """Stored column order of the full export: key, index, TARGET, then by code point."""
-    frames = feature_frames(read_inputs(spark, folder))
+    frames = feature_frames(read_inputs(spark, folder), ("train",))
     train = frames["train"]
     filled, _, _ = impute_full(train)
     order = stored_order([KEY, *filled.names], KEY, INDEX_AND_LABEL)
     return spark.createDataFrame([(n, i) for i, n in enumerate(order)], "column_name string, position long")
 
 
+def remaining_missing(filled: FeatureFrame) -> DataFrame:
+    """(kind, cells): how many cells of a filled matrix are still null, NaN or infinite."""
+    v = F.col("value")
+    cells = F.count_if(v.isNull() | F.isnan(v) | is_infinite(v))
+    return filled.long().agg(cells.alias("cells")).select(F.lit("remaining_missing").alias("kind"), "cells")
+
+
 def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Cells filled, infinities replaced and cells dropped by the full export's imputation.
 
     Counted over the long form of the labelled matrix: one aggregation per
     kind, never an expression per feature.
     """
-    frames = feature_frames(read_inputs(spark, folder))
+    frames = feature_frames(read_inputs(spark, folder), ("train",))
     train = frames["train"]
     features = _features(train)
     fills = fit_median_fills(train, features)
@@ -261,7 +269,6 @@ def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("kept") & (v.isNull() | F.isnan(v))).alias("missing_filled"),
         F.count_if(F.col("kept") & is_infinite(v)).alias("infinite_replaced"),
         F.count_if(~F.col("kept")).alias("dropped"),
-        # Every kept feature has a fill value, so no kept cell stays null.
-        F.lit(0).cast("long").alias("remaining_missing"),
     )
-    return counts.unpivot([], ["missing_filled", "infinite_replaced", "dropped", "remaining_missing"], "kind", "cells")
+    remaining = remaining_missing(apply_fills(train.keep(features), fills))
+    return counts.unpivot([], ["missing_filled", "infinite_replaced", "dropped"], "kind", "cells").union(remaining)

@@ -10,13 +10,13 @@ from __future__ import annotations
 import json
 import logging
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from scorewright.functions.scalar import report
 from scorewright.operators import classify, search
 from scorewright.operators.evaluate import best_threshold, roc_auc, threshold_sweep
 from scorewright.operators.frame import FeatureFrame
@@ -132,25 +132,21 @@ def _fit_default(spark: SparkSession, folder: str, family: str) -> DataFrame:
     return classify.predict(model, test)
 
 
-@report
 def logistic_default_model(spark: SparkSession, folder: str) -> DataFrame:
     """L2 logistic regression (C = 1) fitted on the training part, scored on held-out rows."""
     return _fit_default(spark, folder, "logistic")
 
 
-@report
 def random_forest_default_model(spark: SparkSession, folder: str) -> DataFrame:
     """A 100-tree bootstrap forest fitted on the training part, scored on held-out rows."""
     return _fit_default(spark, folder, "forest")
 
 
-@report
 def boosted_default_model(spark: SparkSession, folder: str) -> DataFrame:
     """100 rounds of depth-6 boosting (step 0.3), scored on held-out rows."""
     return _fit_default(spark, folder, "boosted")
 
 
-@report
 def leaf_budget_boosted_model(spark: SparkSession, folder: str) -> DataFrame:
     """100 rounds of leaf-budget boosting (31 leaves as depth 4, 20 rows per leaf)."""
     return _fit_default(spark, folder, "leaf_budget")
@@ -162,7 +158,6 @@ def _fold_rows(spark: SparkSession, trial: dict, with_train: bool) -> DataFrame:
     return df if with_train else df.drop("train_rows")
 
 
-@report
 def cross_validated_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold ROC AUC of the default logistic classifier on the training part."""
     train, _, _, _, _ = model_data(spark, folder)
@@ -170,7 +165,6 @@ def cross_validated_auc(spark: SparkSession, folder: str) -> DataFrame:
     return _fold_rows(spark, trial, False)
 
 
-@report
 def balanced_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold AUC with undersampling inside each training fold only."""
     train, _, _, _, _ = model_data(spark, folder)
@@ -195,34 +189,42 @@ def _logistic_trials(spark: SparkSession, trials: Sequence[dict], with_candidate
     return df if with_candidate else df.drop("candidate")
 
 
-def _refit(family: str, params: dict, train: DataFrame, balance: str | None = "undersample"):
-    rows = undersample(train, "label", KEY, BALANCE_SEED) if balance == "undersample" else train
-    return classify.fit(family, params, rows)
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder of its own for what one run writes, beside the exports."""
+    return os.path.join(default_output_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def refit_best(spark: SparkSession, family: str, trials: Sequence[dict], data: tuple, out_dir: str | None = None):
+    """Fit the best candidate on all training rows and store it; returns the model.
+
+    ``data`` is what ``model_data`` returns.
+    """
+    train, _, cols, frame, _ = data
+    model = classify.fit(family, trials[search.best_index(trials)]["params"], train)
+    store_model(model, frame, cols, os.path.join(out_dir or new_folder(spark, "best_model"), "model"))
+    return model
 
 
-@report
 def logistic_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """All 12 logistic settings by cross-validated AUC; the best is refitted."""
-    train, _, _, _, _ = model_data(spark, folder)
-    trials = search.cross_validate("logistic", search.grid(LOGISTIC_GRID), train)
-    _refit("logistic", trials[search.best_index(trials)]["params"], train)
+    data = model_data(spark, folder)
+    trials = search.cross_validate("logistic", search.grid(LOGISTIC_GRID), data[0])
+    refit_best(spark, "logistic", trials, data)
     return _logistic_trials(spark, trials, False)
 
 
-@report
-def random_search(spark: SparkSession, folder: str, debug: bool = True, seed: int = 42) -> DataFrame:
+def random_search(spark: SparkSession, folder: str, debug: bool = False, seed: int = 42) -> DataFrame:
     """Seeded random logistic settings (100, or 10 in debug mode) by cross-validated AUC."""
-    train, _, _, _, _ = model_data(spark, folder)
+    data = model_data(spark, folder)
+    train = data[0]
     trials = search.cross_validate("logistic", search.random_candidates(LOGISTIC_SPACE, 10 if debug else 100, seed), train)
-    _refit("logistic", trials[search.best_index(trials)]["params"], train)
+    refit_best(spark, "logistic", trials, data)
     return _logistic_trials(spark, trials, True)
 
 
-def _trial_log(out_dir: str | None, name: str):
-    """Record each finished trial as its own JSON line file."""
-    if out_dir is None:
-        return None
-    spark = SparkSession.getActiveSession()
+def _trial_log(spark: SparkSession, out_dir: str | None, name: str):
+    """Record each finished trial as its own JSON line file, in a new folder unless one is given."""
+    out_dir = out_dir or new_folder(spark, "trials")
 
     def record(i: int, trial: dict) -> None:
         line = json.dumps({"candidate": i, "params": trial["params"], "mean_auc": trial["mean_auc"]}, sort_keys=True)
@@ -233,14 +235,14 @@ def _trial_log(out_dir: str | None, name: str):
     return record
 
 
-@report
-def bayes_search(spark: SparkSession, folder: str, debug: bool = True, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+def bayes_search(spark: SparkSession, folder: str, debug: bool = False, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Sequential model-based logistic search (200, or 10 in debug mode)."""
-    train, _, _, _, _ = model_data(spark, folder)
+    data = model_data(spark, folder)
+    train = data[0]
     trials = search.bayes_search(
-        "logistic", LOGISTIC_SPACE, train, 10 if debug else 200, seed=seed, on_trial=_trial_log(out_dir, "bayes_search_trials")
+        "logistic", LOGISTIC_SPACE, train, 10 if debug else 200, seed=seed, on_trial=_trial_log(train.sparkSession, out_dir, "bayes_search_trials")
     )
-    _refit("logistic", trials[search.best_index(trials)]["params"], train)
+    refit_best(spark, "logistic", trials, data)
     return _logistic_trials(spark, trials, True)
 
 
@@ -254,21 +256,20 @@ def _tree_trials(spark: SparkSession, family: str, trials: Sequence[dict]) -> Da
     return spark.createDataFrame(rows, "family string, candidate long, params string, mean_auc double, is_best boolean")
 
 
-@report
-def tree_random_search(spark: SparkSession, folder: str, family: str = "forest", debug: bool = True, seed: int = 42) -> DataFrame:
+def tree_random_search(spark: SparkSession, folder: str, family: str = "forest", debug: bool = False, seed: int = 42) -> DataFrame:
     """Seeded random tree-ensemble settings (100, or 10 in debug) for one family."""
     if family not in ACCEPTED:
         raise ValueError(f"unknown tree family {family!r}")
-    train, _, _, _, _ = model_data(spark, folder)
+    data = model_data(spark, folder)
+    train = data[0]
     cands = [_tree_params(family, c) for c in search.random_candidates(TREE_RANDOM_SPACE, 10 if debug else 100, seed)]
     trials = search.cross_validate(family, cands, train)
-    _refit(family, trials[search.best_index(trials)]["params"], train)
+    refit_best(spark, family, trials, data)
     return _tree_trials(spark, family, trials)
 
 
-@report
 def tree_bayes_search(
-    spark: SparkSession, folder: str, family: str = "forest", debug: bool = True, seed: int = 42, out_dir: str | None = None
+    spark: SparkSession, folder: str, family: str = "forest", debug: bool = False, seed: int = 42, out_dir: str | None = None
 ) -> DataFrame:
     """Sequential model-based tree-ensemble search (200, or 10 in debug) for one family.
 
@@ -277,22 +278,23 @@ def tree_bayes_search(
     """
     if family not in ACCEPTED:
         raise ValueError(f"unknown tree family {family!r}")
-    train, _, _, _, _ = model_data(spark, folder)
+    data = model_data(spark, folder)
+    train = data[0]
     trials = _search(family, "bayes", train, debug, seed, out_dir)
-    _refit(family, trials[search.best_index(trials)]["params"], train)
+    refit_best(spark, family, trials, data)
     return _tree_trials(spark, family, trials)
 
 
-@report
 def tree_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """All 72 forest settings by cross-validated AUC (the split-size grid has no counterpart)."""
     logging.getLogger(__name__).warning(
         "grid parameters without an MLlib counterpart, not searched: %s", ", ".join(FOREST_GRID_UNMAPPED)
     )
-    train, _, _, _, _ = model_data(spark, folder)
+    data = model_data(spark, folder)
+    train = data[0]
     cands = search.grid(FOREST_GRID)
     trials = search.cross_validate("forest", cands, train)
-    _refit("forest", trials[search.best_index(trials)]["params"], train)
+    refit_best(spark, "forest", trials, data)
     best = search.best_index(trials)
     rows = [
         (int(t["params"]["n_estimators"]), t["params"]["max_depth"], bool(t["params"]["bootstrap"]),
@@ -315,14 +317,14 @@ def _search(family: str, method: str, train: DataFrame, debug: bool, seed: int =
             return search.cross_validate(family, search.grid(LOGISTIC_GRID), train)
         if method == "random":
             return search.cross_validate(family, search.random_candidates(LOGISTIC_SPACE, n, seed), train)
-        return search.bayes_search(family, LOGISTIC_SPACE, train, n, seed=seed, on_trial=_trial_log(out_dir, "trials"))
+        return search.bayes_search(family, LOGISTIC_SPACE, train, n, seed=seed, on_trial=_trial_log(train.sparkSession, out_dir, "trials"))
     if method == "grid":
         return search.cross_validate(family, search.grid(FOREST_GRID), train)
     if method == "random":
         cands = [_tree_params(family, c) for c in search.random_candidates(TREE_RANDOM_SPACE, n, seed)]
         return search.cross_validate(family, cands, train)
     space = {k: v for k, v in TREE_BAYES_SPACE.items() if k in ACCEPTED[family]}
-    return search.bayes_search(family, space, train, n, seed=seed, on_trial=_trial_log(out_dir, "trials"))
+    return search.bayes_search(family, space, train, n, seed=seed, on_trial=_trial_log(train.sparkSession, out_dir, "trials"))
 
 
 def tuning_run(
@@ -367,7 +369,6 @@ TUNING_RESULT = (
 )
 
 
-@report
 def tune_and_evaluate(spark: SparkSession, folder: str, runs: Sequence[tuple] = tuple(DEFAULT_RUNS), out_dir: str | None = None) -> DataFrame:
     """The tuning job: one result row per (family, search, balance, debug) run.
 
@@ -403,14 +404,12 @@ def _first_run(spark: SparkSession, folder: str, out_dir: str | None = None):
     return model, train, test, balanced, cols, tr, te
 
 
-@report
 def batch_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out probabilities and labels from the first tuning run's refitted model."""
     model, _, test, _, _, _, _ = _first_run(spark, folder)
     return classify.predict(model, test)
 
 
-@report
 def persisted_predict(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Store the tuned model with its input schema, reload it in a new session and score.
 
@@ -426,7 +425,6 @@ def persisted_predict(spark: SparkSession, folder: str, model_dir: str | None =
         return classify.load_and_predict(fresh, path, rows)
 
 
-@report
 def model_threshold_selection(spark: SparkSession, folder: str, scored_rows: str = "balanced_train") -> DataFrame:
     """Best F-beta threshold of the first tuning run's scores on balanced training or held-out rows."""
     if scored_rows not in ("balanced_train", "held_out"):

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions import sqltext as sq
-from scorewright.functions.scalar import report
 from scorewright.operators.aggregate import category_shares, drop_null_keys, spec_statistics
 from scorewright.operators.encode import fit_levels, levels_of, string_columns
 from scorewright.operators.frame import FeatureFrame
@@ -29,20 +28,17 @@ def pos_frame(pos: DataFrame, numeric: bool = True, shares: bool = True, fitted:
     return FeatureFrame.from_aggregate(drop_null_keys(pos, KEY), KEY, named)
 
 
-@report
 def pos_cash_numeric_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant: arrears and month statistics over all snapshots."""
     return pos_frame(load(spark, folder, "pos_cash_balance"), shares=False).wide()
 
 
-@report
 def pos_status_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant: share of snapshots in each contract status."""
     frame = pos_frame(load(spark, folder, "pos_cash_balance"), numeric=False)
     return frame.long().withColumnRenamed("value", "share")
 
 
-@report
 def pos_cash_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant: every point-of-sale feature, one row per feature."""
     return pos_frame(load(spark, folder, "pos_cash_balance")).long("pos")
@@ -50,12 +46,12 @@ def pos_cash_features(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference queries (standard SQL over the input tables).
 
-POS_CASH_NUMERIC_FEATURES_SQL = sq.single_precision("""
+POS_CASH_NUMERIC_FEATURES_SQL = """
 SELECT SK_ID_CURR, max(MONTHS_BALANCE) AS POS_MONTHS_BALANCE_MAX, avg(MONTHS_BALANCE) AS POS_MONTHS_BALANCE_MEAN,
        count(*) AS POS_MONTHS_BALANCE_SIZE, max(SK_DPD) AS POS_SK_DPD_MAX, avg(SK_DPD) AS POS_SK_DPD_MEAN,
        max(SK_DPD_DEF) AS POS_SK_DPD_DEF_MAX, avg(SK_DPD_DEF) AS POS_SK_DPD_DEF_MEAN, count(*) AS POS_COUNT
 FROM pos_cash_balance WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
-""", ["POS_MONTHS_BALANCE_MEAN", "POS_SK_DPD_MEAN", "POS_SK_DPD_DEF_MEAN"])
+"""
 
 POS_STATUS_SHARES_SQL = sq.shares_sql("pos_cash_balance", ["NAME_CONTRACT_STATUS"], "POS_")
 

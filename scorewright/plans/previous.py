@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.scalar import ratio, sentinel_to_null
 from scorewright.functions import sqltext as sq
-from scorewright.functions.scalar import report
 from scorewright.operators.aggregate import category_shares, drop_null_keys, spec_statistics
 from scorewright.operators.encode import fit_levels, levels_of, string_columns
 from scorewright.operators.frame import FeatureFrame
@@ -55,7 +54,6 @@ def previous_frame(prev: DataFrame, numeric: bool = True, segments: bool = True,
     return FeatureFrame.from_aggregate(drop_null_keys(rows, KEY), KEY, named)
 
 
-@report
 def previous_row_features(spark: SparkSession, folder: str) -> DataFrame:
     """Earlier applications with cleaned date offsets and the credit ratio."""
     rows = previous_rows(load(spark, folder, "previous_application"))
@@ -73,26 +71,22 @@ def approved_previous(spark: SparkSession, folder: str, status: str = "Approved"
     return segment_rows(prev, status).select("SK_ID_PREV", KEY, STATUS)
 
 
-@report
 def previous_numeric_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant: amount, timing and ratio statistics over earlier applications."""
     return previous_frame(load(spark, folder, "previous_application"), segments=False, shares=False).wide()
 
 
-@report
 def previous_segment_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant: the same statistics over approved and over refused applications."""
     return previous_frame(load(spark, folder, "previous_application"), numeric=False, shares=False).wide()
 
 
-@report
 def previous_category_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant and level: share of earlier applications in each level."""
     frame = previous_frame(load(spark, folder, "previous_application"), numeric=False, segments=False)
     return frame.long().withColumnRenamed("value", "share")
 
 
-@report
 def previous_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant: every earlier-application feature, one row per feature."""
     return previous_frame(load(spark, folder, "previous_application")).long("previous")
@@ -121,7 +115,7 @@ prev AS (
 
 PREVIOUS_ROW_FEATURES_SQL = f"""
 WITH {_PREV_ROWS}
-SELECT SK_ID_PREV, SK_ID_CURR, {", ".join(DATE_COLUMNS)}, CAST(CAST(APP_CREDIT_PERC AS FLOAT) AS DOUBLE) AS APP_CREDIT_PERC
+SELECT SK_ID_PREV, SK_ID_CURR, {", ".join(DATE_COLUMNS)}, CAST(APP_CREDIT_PERC AS DOUBLE) AS APP_CREDIT_PERC
 FROM prev
 """
 
@@ -129,13 +123,13 @@ APPROVED_PREVIOUS_SQL = """
 SELECT SK_ID_PREV, SK_ID_CURR, NAME_CONTRACT_STATUS FROM previous_application WHERE NAME_CONTRACT_STATUS = 'Approved'
 """
 
-PREVIOUS_NUMERIC_FEATURES_SQL = sq.single_precision(f"""
+PREVIOUS_NUMERIC_FEATURES_SQL = f"""
 WITH {_PREV_ROWS}
 SELECT SK_ID_CURR, {", ".join(sq.spec_select(PREVIOUS_SPEC, "PREV_", _PREV_FLOATING))}
 FROM prev WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
-""", ["PREV_" + c for c in _PREV_DOUBLES])
+"""
 
-PREVIOUS_SEGMENT_FEATURES_SQL = sq.single_precision(f"""
+PREVIOUS_SEGMENT_FEATURES_SQL = f"""
 WITH {_PREV_ROWS},
 keys AS (SELECT DISTINCT SK_ID_CURR FROM prev WHERE SK_ID_CURR IS NOT NULL),
 app AS (SELECT SK_ID_CURR, {", ".join(sq.spec_select(PREVIOUS_SPEC, "APPROVED_", _PREV_FLOATING))}
@@ -144,7 +138,7 @@ ref AS (SELECT SK_ID_CURR, {", ".join(sq.spec_select(PREVIOUS_SPEC, "REFUSED_",
         FROM prev WHERE NAME_CONTRACT_STATUS = 'Refused' AND SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR)
 SELECT keys.SK_ID_CURR, app.* EXCLUDE (SK_ID_CURR), ref.* EXCLUDE (SK_ID_CURR)
 FROM keys LEFT JOIN app ON app.SK_ID_CURR = keys.SK_ID_CURR LEFT JOIN ref ON ref.SK_ID_CURR = keys.SK_ID_CURR
-""", [p + c for p in ("APPROVED_", "REFUSED_") for c in _PREV_DOUBLES])
+"""
 
 PREVIOUS_CATEGORY_SHARES_SQL = sq.shares_sql("previous_application", _PREV_STRINGS, "PREV_")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from scorewright.operators.audit import null_counts, orphan_counts, orphans, union_all
 from scorewright.operators.join import key_complement, key_lookup
 from scorewright.plans.common import KEY, LABEL, load
+from scorewright.sources.sinks import default_output_dir
 from scorewright.sources.schemas import TABLES
 
 CHILDREN = ["bureau", "previous_application", "pos_cash_balance", "installments_payments", "credit_card_balance"]
@@ -49,13 +51,13 @@ def _orphan_sets(spark: SparkSession, folder: str) -> list[tuple[str, str, DataF
 def orphan_child_rows(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
     """Per table, key column and missing parent key: the number of orphan rows.
 
-    With ``quarantine_dir`` the orphan rows themselves are also written there,
-    one Parquet folder per (table, key column), replacing earlier ones.
+    The orphan rows themselves are written to ``quarantine_dir``, by default a
+    new folder beside the exports, as one Parquet table per (table, key column).
     """
     sets = _orphan_sets(spark, folder)
-    if quarantine_dir:
-        for table, key, rows in sets:
-            rows.write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"{table}__{key}"))
+    base = quarantine_dir or os.path.join(default_output_dir(spark), f"quarantine-{uuid.uuid4().hex}")
+    for table, key, rows in sets:
+        rows.write.parquet(os.path.join(base, f"{table}__{key}"))
     return union_all([orphan_counts(rows, table, key) for table, key, rows in sets])
 
 

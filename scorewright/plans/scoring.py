@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.functions.scalar import report
 from scorewright.operators import evaluate as ev
 from scorewright.operators.sample import stratified_folds, stratified_split
 from scorewright.plans.application import drop_placeholder_gender
@@ -21,7 +20,6 @@ def _cut(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
     return ev.threshold_cut(stand_in_scores(spark, folder), "score", threshold)
 
 
-@report
 def threshold_cut(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
     """Hard predictions of the stand-in score at ``threshold`` (score >= t)."""
     return _cut(spark, folder, threshold).select(KEY, LABEL, "score", "predicted")
@@ -38,14 +36,12 @@ def business_cost(spark: SparkSession, folder: str, threshold: float = 0.5, fp_c
     return c.select("fp", "fn", ev.cost(F.col("fp"), F.col("fn"), fp_cost, fn_cost).cast("long").alias("cost"))
 
 
-@report
 def fbeta_score(spark: SparkSession, folder: str, threshold: float = 0.5, beta_squared: float = 10.0) -> DataFrame:
     """Recall-weighted F-score at ``threshold``."""
     c = ev.confusion_counts(_cut(spark, folder, threshold))
     return c.select(ev.fbeta(F.col("tp"), F.col("fp"), F.col("fn"), beta_squared).alias("fbeta"))
 
 
-@report
 def precision_recall(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
     """Precision and recall at ``threshold``, 1 where undefined."""
     c = ev.confusion_counts(_cut(spark, folder, threshold))
@@ -53,7 +49,6 @@ def precision_recall(spark: SparkSession, folder: str, threshold: float = 0.5) -
     return c.select(ev.precision(tp, fp).alias("precision"), ev.recall(tp, fn).alias("recall"))
 
 
-@report
 def accuracy(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
     """Share of correct hard predictions and the row count."""
     c = ev.confusion_counts(_cut(spark, folder, threshold))
@@ -61,31 +56,26 @@ def accuracy(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFr
     return c.select(ev.accuracy(F.col("tp"), F.col("tn"), n).cast("double").alias("accuracy"), n.alias("n"))
 
 
-@report
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Exact ROC AUC of the stand-in score."""
     return ev.roc_auc(stand_in_scores(spark, folder))
 
 
-@report
 def binned_roc_auc(spark: SparkSession, folder: str, bins: int = 1000) -> DataFrame:
     """ROC AUC of the stand-in score on a curve of about ``bins`` points."""
     return ev.binned_roc_auc(stand_in_scores(spark, folder), bins=bins)
 
 
-@report
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Metrics of the stand-in score at 100 thresholds i / 99."""
     return ev.threshold_sweep(stand_in_scores(spark, folder))
 
 
-@report
 def best_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """The sweep threshold with the highest F-beta score."""
     return ev.best_threshold(ev.threshold_sweep(stand_in_scores(spark, folder)))
 
 
-@report
 def evaluation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Train, held-out and fold AUC and accuracy of the stand-in score.
 
@@ -135,7 +125,7 @@ cm AS (SELECT CAST(count(*) FILTER (WHERE TARGET <> 1 AND predicted = 0) AS BIGI
 
 
 def _f(expr: str, name: str) -> str:
-    return f"CAST(CAST({expr} AS FLOAT) AS DOUBLE) AS {name}"
+    return f"CAST({expr} AS DOUBLE) AS {name}"
 
 
 THRESHOLD_CUT_SQL = f"WITH {_SCORES} SELECT SK_ID_CURR, TARGET, {_f('score', 'score')}, predicted FROM cut"

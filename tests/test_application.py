@@ -18,7 +18,7 @@ def test_core_features_codes_follow_first_appearance(spark, odd):
     pdf = pq.read_table(os.path.join(odd, "application_train.parquet")).to_pandas()
     pdf["index"] = range(len(pdf))
     kept = pdf[pdf["CODE_GENDER"] != "XNA"]
-    got = {r["SK_ID_CURR"]: r for r in application_core_features(spark, odd, full_precision=True).collect()}
+    got = {r["SK_ID_CURR"]: r for r in application_core_features(spark, odd).collect()}
     assert len(got) == len(kept)
     for col in ["CODE_GENDER", "FLAG_OWN_CAR", "FLAG_OWN_REALTY"]:
         order = list(dict.fromkeys(v for v in kept[col] if v is not None))

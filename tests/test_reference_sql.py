@@ -22,4 +22,4 @@ def _cases():
 def test_job_matches_reference_sql(spark, request, mod, name, which):
     folder = request.getfixturevalue(which)
     job = getattr(mod, name[:-4].lower())
-    compare(job(spark, folder), folder, getattr(mod, name), rel=0)
+    compare(job(spark, folder), folder, getattr(mod, name))
