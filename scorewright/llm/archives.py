@@ -26,6 +26,7 @@ from scorewright.llm.storage import saved, shared_folder, table
 MIN_SHARED_BYTES = 100
 RANGE_BYTES = 4 << 20
 LEVEL = 3
+MOST_TASKS = 10_000
 DATE = "2000-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "<urn:page:{}>"
@@ -105,6 +106,11 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return saved(pages.mapInArrow(run, "path string"), "archives")
 
 
+def _a_task_each(files: DataFrame) -> DataFrame:
+    """Spread rows that name large pieces of work, which Spark would take for little data."""
+    return files.repartition(min(max(1, files.count()), MOST_TASKS))
+
+
 def normalise_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Rewrite each archive (path) with one gzip member per record, and an index beside it.
 
@@ -139,7 +145,7 @@ def normalise_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> D
                 new = path.removesuffix(".warc.gz") + ending
                 yield pa.RecordBatch.from_pydict({"path": [new] * (len(ranges) - 1), "start": pa.array(ranges[:-1], pa.int64()), "stop": pa.array(ranges[1:], pa.int64())})
 
-    return saved(archives.repartition("path").mapInArrow(run, "path string, start long, stop long"), "archive-ranges")
+    return saved(_a_task_each(archives).mapInArrow(run, "path string, start long, stop long"), "archive-ranges")
 
 
 def read_archives(ranges: DataFrame) -> DataFrame:
@@ -176,8 +182,7 @@ def read_archives(ranges: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])
-    spread = ranges.repartition("path", "start")
-    return spread.mapInArrow(run, "page_id long, url string, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string")
+    return _a_task_each(ranges).mapInArrow(run, "page_id long, url string, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
