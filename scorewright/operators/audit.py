@@ -29,12 +29,16 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def orphans(child: DataFrame, child_table: str, key: str, parents: list[DataFrame]) -> DataFrame:
-    """Rows of ``child`` whose ``key`` is in none of ``parents`` (null keys included)."""
-    out = child
+def orphans(child: DataFrame, key: str, parents: list[DataFrame]) -> DataFrame:
+    """Rows of ``child`` whose ``key`` is in none of ``parents`` (null keys included).
+
+    The missing keys are found first, so a key with very many rows counts once.
+    """
+    missing = child.select(key).distinct()
     for p in parents:
-        out = out.join(p.select(key).distinct(), key, "left_anti")
-    return out
+        missing = missing.join(p.select(key), key, "left_anti")
+    missing = missing.select(F.col(key).alias("_missing"))
+    return child.join(missing, F.col(key).eqNullSafe(F.col("_missing"))).drop("_missing")
 
 
 def orphan_counts(orphan_rows: DataFrame, table: str, key: str) -> DataFrame:

@@ -3,10 +3,8 @@
 Statistics are computed over a long (group, value) table, so hundreds of
 features are handled by one distributed job instead of one pass each.
 
-Exact medians never hold a large group in one task: groups above
-``bracket_above`` values are first bracketed with ``percentile_approx``
-(whose rank error is at most n / accuracy), and only the values inside the
-bracket are ranked exactly; values outside are only counted.
+Exact medians never hold a large group in one task: only values near the
+middle are ranked, the others are counted.
 """
 
 from __future__ import annotations
@@ -25,47 +23,15 @@ def long_values(df: DataFrame, columns: Sequence[str], by: str = "column_name",
     return chunked_unpivot(df, [], [F.col(f"`{c}`").cast("double").alias(c) for c in columns], by, value)
 
 
-def exact_medians(
-    values: DataFrame,
-    by: str,
-    value: str,
-    bracket_above: int = 200_000,
-    accuracy: int = 20_000,
-) -> DataFrame:
+def exact_medians(values: DataFrame, by: str, value: str, accuracy: int = 20_000) -> DataFrame:
     """Exact median of ``value`` per ``by`` group over non-null values.
 
     For an even count the median is the mean of the two middle values.
-    Groups without values are absent from the result.
+    Groups without values are absent from the result. Only values near the
+    middle are ranked: ``percentile_approx`` brackets them (its rank error is
+    at most n / accuracy), and those below and above are only counted.
     """
     vals = values.where(F.col(value).isNotNull()).select(by, F.col(value).cast("double").alias("_v"))
-    spark = values.sparkSession
-    # One row per group reaches the driver: the group sizes.
-    sizes = {r[by]: r["_n"] for r in vals.groupBy(by).agg(F.count(F.lit(1)).alias("_n")).collect()}
-    big = [g for g, n in sizes.items() if n > bracket_above]
-    small = [g for g, n in sizes.items() if n <= bracket_above]
-    parts = []
-    if small:
-        # Spark's exact median holds a group's distinct values in one task;
-        # these groups have at most ``bracket_above`` values.
-        parts.append(
-            vals.where(F.col(by).isin(small)).groupBy(by).agg(F.median("_v").cast("double").alias("median"))
-        )
-    if big:
-        parts.append(_bracketed_medians(vals.where(F.col(by).isin(big)), by, accuracy))
-    if not parts:
-        return spark.createDataFrame([], f"{by} {vals.schema[by].dataType.simpleString()}, median double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _bracketed_medians(vals: DataFrame, by: str, accuracy: int) -> DataFrame:
-    """Exact medians of large groups: rank only the values near the middle.
-
-    ``percentile_approx`` brackets the middle (its rank error is at most
-    n / accuracy); values below and above the bracket are only counted.
-    """
     margin = 2.0 / accuracy
     stats = vals.groupBy(by).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -76,7 +42,7 @@ def _bracketed_medians(vals: DataFrame, by: str, accuracy: int) -> DataFrame:
         .when(F.col("_v") > F.col("_hi"), F.lit(1))
         .otherwise(F.lit(0))
     )
-    # One row per large group in ``stats``.
+    # One row per group in ``stats``.
     hist = (
         vals.join(F.broadcast(stats), by)
         .select(by, "_n", side.alias("_side"), F.when(side == 0, F.col("_v")).alias("_v"))
@@ -142,6 +108,30 @@ def approx_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000
     )
 
 
+METHODS = ("mean", "median", "mode")
+
+
+def fit_fills(values: DataFrame, by: str, value: str) -> DataFrame:
+    """Mean, exact median and smallest mode of each group's finite values."""
+    finite = values.select(by, finite_or_null(F.col(value)).alias(value)).where(F.col(value).isNotNull())
+    means = finite.groupBy(by).agg(F.avg(value).alias("mean"))
+    return means.join(exact_medians(finite, by, value), by).join(smallest_modes(finite, by, value), by)
+
+
+def filled(value: str, infinite: str = "missing", missing: str = "median") -> Column:
+    """``value`` with infinities and gaps (null or NaN) replaced by the row's fitted statistics.
+
+    ``infinite`` is one of METHODS, "missing" (treat them as gaps) or "none"
+    (keep them); ``missing`` is one of METHODS or "none".
+    """
+    if infinite not in (*METHODS, "missing", "none") or missing not in (*METHODS, "none"):
+        raise ValueError(f"unknown imputation methods {infinite!r}, {missing!r}")
+    gap = F.lit(None).cast("double") if missing == "none" else F.col(missing)
+    x = F.col(value)
+    replaced = x if infinite == "none" else gap if infinite == "missing" else F.col(infinite)
+    return F.when(x.isNull() | F.isnan(x), gap).when(is_infinite(x), replaced).otherwise(x)
+
+
 def fit_median_fills(frame: FeatureFrame, features: Sequence[str]) -> dict[str, float]:
     """Exact median of each feature's finite values; features without any are absent.
 

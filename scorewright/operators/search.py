@@ -74,8 +74,10 @@ def cross_validate(
     jobs = [(i, k) for i in range(len(candidates)) for k in range(folds)]
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            models = list(pool.map(lambda job: (job[1], classify.fit(family, candidates[job[0]], *splits[job[1]])), jobs))
-        aucs = [a for at in range(0, len(models), SCORED_TOGETHER) for a in fold_aucs(models[at : at + SCORED_TOGETHER], data)]
+            fit = lambda job: (job[1], classify.fit(family, candidates[job[0]], *splits[job[1]]))
+            aucs = []
+            for at in range(0, len(jobs), SCORED_TOGETHER):
+                aucs += fold_aucs(list(pool.map(fit, jobs[at : at + SCORED_TOGETHER])), data)
         results = [(*a, splits[k][1]) for a, (_, k) in zip(aucs, jobs)]
     finally:
         if own:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from scorewright.operators.frame import FeatureFrame
-from scorewright.operators.impute import apply_fills, approx_medians, fill_statistics, fit_median_fills
-from scorewright.plans.application import RATIOS, TABLE_NAMES, core_features, kept_applicants
+from scorewright.operators.impute import METHODS, apply_fills, approx_medians, fill_statistics, filled, fit_fills, fit_median_fills
+from scorewright.plans.application import RATIOS, TABLE_NAMES, application_frame, core_features, kept_applicants
 from scorewright.plans.common import KEY, LABEL, load
+from scorewright.session import materialize
 
 IMPUTED = ["DAYS_EMPLOYED", *RATIOS]
 
@@ -43,12 +44,26 @@ def impute_application_features(spark: SparkSession, folder: str) -> DataFrame:
     fills = fit_median_fills(frames["train"], IMPUTED)
     parts = []
     for t, frame in frames.items():
-        filled = apply_fills(frame, fills)
-        parts.append(filled.wide().select(F.lit(t).alias("table"), "*"))
+        parts.append(apply_fills(frame, fills).wide().select(F.lit(t).alias("table"), "*"))
     out = parts[0].unionByName(parts[1])
     return out.select("table", KEY, *[F.col(c).cast("double") for c in IMPUTED if c in fills])
 
 
+def impute_by_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Encoded applicant features filled by mean, by median and by mode, side by side.
+
+    The statistics come from finite values of labelled applicants only. A
+    feature without any, or in one table only, is left out.
+    """
+    frames = {t: application_frame(kept_applicants(spark, folder, t)) for t in TABLE_NAMES}
+    common = [n for n in frames["train"].names if n in set(frames["test"].names)]
+    cells = materialize(frames["train"].keep(common).long("train").unionByName(frames["test"].keep(common).long("test")))
+    fills = fit_fills(cells.where(F.col("table") == "train"), "feature", "value")
+    # One row per feature.
+    known = cells.join(F.broadcast(fills), "feature")
+    return known.select("table", KEY, "feature", *[filled("value", missing=m).alias(f"{m}_value") for m in METHODS])
+
+
 # Reference queries (standard SQL over the input tables).
 
 _APP_NUMERIC = [

@@ -160,7 +160,9 @@ def run_feature_export(
 ) -> DataFrame:
     """The feature export job: ``full``, ``split`` (70/30) or ``drift`` pair.
 
-    Returns one row per (table, applicant, feature) of what was written.
+    Returns one row per (table, applicant, feature) of what was written. The
+    full export also writes features_df_report: rows, columns, and how many
+    cells were filled, infinite or dropped.
     Debug runs cut every input to its first rows and add ``_debug`` to every
     written name.
     """
@@ -172,10 +174,13 @@ def run_feature_export(
     train = frames["train"]
 
     if mode == "full":
-        filled, _, _ = impute_full(train)
+        filled, fills, _ = impute_full(train)
         filled = filled.with_df(materialize(filled.df))
         if write:
             export(_stored(filled, True), "features_df" + suffix, out_dir)
+            size = [("rows", filled.df.count()), ("columns", len(filled.names) + 1)]
+            report = spark.createDataFrame(size, "kind string, cells long").union(imputation_counts(train, fills))
+            export(report.withColumnRenamed("cells", "n"), "features_df_report" + suffix, out_dir)
         return filled.long("train")
 
     if mode == "split":
@@ -250,25 +255,28 @@ def remaining_missing(filled: FeatureFrame) -> DataFrame:
     return filled.long().agg(cells.alias("cells")).select(F.lit("remaining_missing").alias("kind"), "cells")
 
 
-def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Cells filled, infinities replaced and cells dropped by the full export's imputation.
+def imputation_counts(train: FeatureFrame, fills: dict[str, float]) -> DataFrame:
+    """(kind, cells): cells filled, infinities replaced and cells of dropped features.
 
-    Counted over the long form of the labelled matrix: one aggregation per
-    kind, never an expression per feature.
+    Counted over the long form of the matrix: one aggregation per kind, never
+    an expression per feature.
     """
-    frames = feature_frames(read_inputs(spark, folder), ("train",))
-    train = frames["train"]
     features = _features(train)
-    fills = fit_median_fills(train, features)
-    cells = train.keep(features).long()
-    kept = spark.createDataFrame([(n, n in fills) for n in features], "feature string, kept boolean")
+    kept = train.df.sparkSession.createDataFrame([(n, n in fills) for n in features], "feature string, kept boolean")
     # One row per feature: its size is the schema width.
-    tagged = cells.join(F.broadcast(kept), "feature")
+    tagged = train.keep(features).long().join(F.broadcast(kept), "feature")
     v = F.col("value")
     counts = tagged.agg(
         F.count_if(F.col("kept") & (v.isNull() | F.isnan(v))).alias("missing_filled"),
         F.count_if(F.col("kept") & is_infinite(v)).alias("infinite_replaced"),
         F.count_if(~F.col("kept")).alias("dropped"),
     )
-    remaining = remaining_missing(apply_fills(train.keep(features), fills))
-    return counts.unpivot([], ["missing_filled", "infinite_replaced", "dropped"], "kind", "cells").union(remaining)
+    return counts.unpivot([], ["missing_filled", "infinite_replaced", "dropped"], "kind", "cells")
+
+
+def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells filled, replaced, dropped and still missing after the full export's imputation."""
+    train = feature_frames(read_inputs(spark, folder), ("train",))["train"]
+    features = _features(train)
+    fills = fit_median_fills(train, features)
+    return imputation_counts(train, fills).union(remaining_missing(apply_fills(train.keep(features), fills)))

@@ -13,6 +13,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
@@ -20,9 +21,11 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 from scorewright.operators import classify, search
 from scorewright.operators.evaluate import best_threshold, roc_auc, threshold_sweep
 from scorewright.operators.frame import FeatureFrame
-from scorewright.operators.sample import stratified_folds, undersample
+from scorewright.operators.oversample import missing_rows, synthetic_rows
+from scorewright.operators.sample import class_counts, stratified_folds, undersample
 from scorewright.plans.common import KEY, LABEL
 from scorewright.plans.matrix import prepared_split
+from scorewright.plans.sampling import NEAR_BY
 from scorewright.session import case_sensitive, materialize
 from scorewright.sources.sinks import default_output_dir
 from scorewright.sources.tables import INDEX
@@ -53,6 +56,13 @@ FOREST_GRID = {
 }
 FOREST_GRID_UNMAPPED = ["min_samples_split"]
 
+# Boosting grid; the two regularisation terms have no MLlib counterpart.
+BOOSTED_GRID = {
+    "colsample_bytree": [0.8, 1.0], "gamma": [0.0, 0.1, 0.2], "learning_rate": [0.1, 0.2, 0.3],
+    "max_depth": [None, 5, 10, 20], "n_estimators": [100, 200, 300], "subsample": [0.7, 1.0],
+}
+BOOSTED_GRID_UNMAPPED = ["reg_alpha", "reg_lambda"]
+
 # Shared tree-ensemble spaces; each family keeps the parameters it accepts.
 TREE_RANDOM_SPACE = {
     "bootstrap": ("choice", [True, False]),
@@ -90,9 +100,6 @@ ACCEPTED = {
     "leaf_budget": {"colsample_bytree", "learning_rate", "max_depth", "min_child_samples", "n_estimators", "num_leaves",
                     "reg_alpha", "reg_lambda", "subsample"},
 }
-# Accepted parameters that MLlib has no counterpart for; they are reported, not used.
-UNMAPPED = {"min_samples_split", "reg_alpha", "reg_lambda"}
-
 SEARCHES = ("grid", "random", "bayes")
 BALANCES = ("undersample", "smote")
 
@@ -306,6 +313,30 @@ def tree_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def boosted_candidates(family: str) -> list[dict]:
+    """Every boosting setting that ``family`` accepts, in the order of its JSON text."""
+    accepted = {k: v for k, v in BOOSTED_GRID.items() if k in ACCEPTED[family]}
+    return sorted(search.grid(accepted), key=lambda c: json.dumps(c, sort_keys=True))
+
+
+def boosted_grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """All 432 depth-bounded and 144 leaf-budget boosting settings by cross-validated AUC.
+
+    The best of each family is refitted on all training rows and stored. These
+    are 2,880 fits of up to 300 rounds: a job for a cluster.
+    """
+    logging.getLogger(__name__).warning(
+        "grid parameters without an MLlib counterpart, not searched: %s", ", ".join(BOOSTED_GRID_UNMAPPED)
+    )
+    data = model_data(spark, folder)
+    found = []
+    for family in ("boosted", "leaf_budget"):
+        trials = search.cross_validate(family, boosted_candidates(family), data[0])
+        refit_best(spark, family, trials, data)
+        found.append(_tree_trials(spark, family, trials).drop("candidate"))
+    return found[0].unionByName(found[1])
+
+
 def _search(family: str, method: str, train: DataFrame, debug: bool, seed: int = 42, out_dir: str | None = None) -> list[dict]:
     if family not in classify.FAMILIES:
         raise ValueError(f"unknown classifier family {family!r}")
@@ -319,7 +350,7 @@ def _search(family: str, method: str, train: DataFrame, debug: bool, seed: int =
             return search.cross_validate(family, search.random_candidates(LOGISTIC_SPACE, n, seed), train)
         return search.bayes_search(family, LOGISTIC_SPACE, train, n, seed=seed, on_trial=_trial_log(train.sparkSession, out_dir, "trials"))
     if method == "grid":
-        return search.cross_validate(family, search.grid(FOREST_GRID), train)
+        return search.cross_validate(family, search.grid(FOREST_GRID) if family == "forest" else boosted_candidates(family), train)
     if method == "random":
         cands = [_tree_params(family, c) for c in search.random_candidates(TREE_RANDOM_SPACE, n, seed)]
         return search.cross_validate(family, cands, train)
@@ -327,20 +358,39 @@ def _search(family: str, method: str, train: DataFrame, debug: bool, seed: int =
     return search.bayes_search(family, space, train, n, seed=seed, on_trial=_trial_log(train.sparkSession, out_dir, "trials"))
 
 
+def oversample(train: DataFrame, near_by: Sequence[int]) -> DataFrame:
+    """Assembled rows plus synthetic ones (null key) until both classes are equally large.
+
+    Neighbours are near by the features at the positions ``near_by``; all
+    features are interpolated.
+    """
+    small, lacking = missing_rows(class_counts(train, "label"))
+    values = vector_to_array(F.col(classify.FEATURES))
+    minority = train.where(F.col("label") == small).select(KEY, F.array(*[values[i] for i in near_by]).alias("point"), values.alias("values"))
+    made = synthetic_rows(minority, KEY, lacking, BALANCE_SEED).select(
+        F.lit(None).cast("long").alias(KEY), F.lit(int(small)).cast("long").alias(LABEL), F.lit(small).alias("label"),
+        array_to_vector(F.col("values")).alias(classify.FEATURES),
+    )
+    return train.select(KEY, LABEL, "label", classify.FEATURES).unionByName(made)
+
+
 def tuning_run(
     spark: SparkSession, train: DataFrame, test: DataFrame, cols: list[str], frame: FeatureFrame,
     family: str, method: str, balance: str, debug: bool, out_dir: str | None = None,
 ):
-    """Rebalance, search, refit the best on all balanced rows and evaluate.
+    """Search, refit the best on all training rows after rebalancing them, and evaluate.
 
+    The search rebalances inside each training fold and scores untouched rows.
     Returns (metrics, model, balanced rows).
     """
     if balance not in BALANCES:
         raise ValueError(f"unknown balance method {balance!r}")
-    if balance != "undersample":
-        raise NotImplementedError("synthetic oversampling is not available for tuning runs yet")
-    balanced = materialize(undersample(train, "label", KEY, BALANCE_SEED))
-    trials = _search(family, method, balanced, debug, out_dir=out_dir)
+    if balance == "smote":
+        columns = {n: c for c, n in frame.features}
+        balanced = materialize(oversample(train, [cols.index(columns[n]) for n in NEAR_BY]))
+    else:
+        balanced = materialize(undersample(train, "label", KEY, BALANCE_SEED))
+    trials = _search(family, method, train, debug, out_dir=out_dir)
     best = trials[search.best_index(trials)]
     model = classify.fit(family, best["params"], balanced)
     scored_train = classify.predict(model, balanced).withColumnRenamed("probability", "score")

@@ -42,9 +42,9 @@ def applicants_without_bureau(spark: SparkSession, folder: str) -> DataFrame:
 def _orphan_sets(spark: SparkSession, folder: str) -> list[tuple[str, str, DataFrame]]:
     apps = [load(spark, folder, "application_train"), load(spark, folder, "application_test")]
     prev = load(spark, folder, "previous_application")
-    out = [(t, KEY, orphans(load(spark, folder, t), t, KEY, apps)) for t in CHILDREN]
-    out.append(("bureau_balance", "SK_ID_BUREAU", orphans(load(spark, folder, "bureau_balance"), "bureau_balance", "SK_ID_BUREAU", [load(spark, folder, "bureau")])))
-    out += [(t, "SK_ID_PREV", orphans(load(spark, folder, t), t, "SK_ID_PREV", [prev])) for t in MONTHLY]
+    out = [(t, KEY, orphans(load(spark, folder, t), KEY, apps)) for t in CHILDREN]
+    out.append(("bureau_balance", "SK_ID_BUREAU", orphans(load(spark, folder, "bureau_balance"), "SK_ID_BUREAU", [load(spark, folder, "bureau")])))
+    out += [(t, "SK_ID_PREV", orphans(load(spark, folder, t), "SK_ID_PREV", [prev])) for t in MONTHLY]
     return out
 
 
@@ -56,9 +56,12 @@ def orphan_child_rows(spark: SparkSession, folder: str, quarantine_dir: str | No
     """
     sets = _orphan_sets(spark, folder)
     base = quarantine_dir or os.path.join(default_output_dir(spark), f"quarantine-{uuid.uuid4().hex}")
+    counts = []
     for table, key, rows in sets:
-        rows.write.parquet(os.path.join(base, f"{table}__{key}"))
-    return union_all([orphan_counts(rows, table, key) for table, key, rows in sets])
+        path = os.path.join(base, f"{table}__{key}")
+        rows.write.parquet(path)
+        counts.append(orphan_counts(spark.read.schema(rows.schema).parquet(path), table, key))
+    return union_all(counts)
 
 
 def applicant_child_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,3 +58,40 @@ def test_cross_validation_ranks_a_planted_signal(spark):
     (good,), (bad,) = search.cross_validate("logistic", [params], data), search.cross_validate("logistic", [params], noise)
     assert good["mean_auc"] > 0.85 and abs(bad["mean_auc"] - 0.5) < 0.1
     assert [n for _, n, _ in good["folds"]] == [120] * 5
+
+
+def test_oversampled_training_rows_interpolate_all_features(spark):
+    from scorewright.operators.classify import assemble
+    from scorewright.plans.modeling import oversample
+
+    rows = [(i, int(i < 10), float(i), 2.0 * i) for i in range(40)]
+    data = assemble(spark.createDataFrame(rows, "SK_ID_CURR long, TARGET long, _f0 double, _f1 double"), ["_f0", "_f1"])
+    made = [r for r in oversample(data, [0]).collect() if r.SK_ID_CURR is None]
+    assert len(made) == 20 and all(r.TARGET == 1 and 0 <= r.features[0] <= 9 for r in made)
+    assert all(r.features[1] == pytest.approx(2 * r.features[0]) for r in made)
+
+
+def test_boosting_grids_hold_every_distinct_setting():
+    from scorewright.plans.modeling import boosted_candidates
+
+    assert [len(boosted_candidates(f)) for f in ("boosted", "leaf_budget")] == [432, 144]
+
+
+def test_gaps_and_infinities_are_filled_by_the_chosen_method(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from scorewright.operators.impute import filled, fit_fills
+    from scorewright.plans.fills import impute_by_method
+
+    inf = float("inf")
+    cells = spark.createDataFrame([("a", v) for v in (1.0, 1.0, 2.0, 8.0, None, inf, float("nan"))] + [("empty", None)], "feature string, value double")
+    fills = fit_fills(cells, "feature", "value")
+    assert [tuple(r) for r in fills.collect()] == [("a", 3.0, 1.5, 1.0)]
+    known = cells.join(fills, "feature")
+    results = lambda **how: sorted(r[0] for r in known.select(filled("value", **how)).collect())
+    assert results() == [1.0, 1.0, 1.5, 1.5, 1.5, 2.0, 8.0]
+    assert results(infinite="none", missing="mean") == [1.0, 1.0, 2.0, 3.0, 3.0, 8.0, inf]
+    assert results(infinite="mode", missing="mean") == [1.0, 1.0, 1.0, 2.0, 3.0, 3.0, 8.0]
+    values = impute_by_method(spark, sf0001)
+    bad = [F.col(c).isNull() | F.isnan(c) | (F.abs(F.col(c)) == inf) for c in ("mean_value", "median_value", "mode_value")]
+    assert values.count() > 0 and values.where(bad[0] | bad[1] | bad[2]).isEmpty()

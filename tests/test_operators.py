@@ -72,11 +72,11 @@ def test_median_fill_uses_finite_train_values_only(spark):
 def test_exact_median_with_bracketing_matches_sort(spark):
     values = [((i * 7919) % 1000) / 7.0 for i in range(2001)]
     df = spark.createDataFrame([("g", v) for v in values], "g string, v double")
-    got = exact_medians(df, "g", "v", bracket_above=100, accuracy=500).collect()[0]["median"]
+    got = exact_medians(df, "g", "v", accuracy=500).collect()[0]["median"]
     assert got == sorted(values)[1000]
     even = spark.createDataFrame([("g", v) for v in values[:2000]], "g string, v double")
     s = sorted(values[:2000])
-    assert exact_medians(even, "g", "v", bracket_above=100, accuracy=500).collect()[0]["median"] == (s[999] + s[1000]) / 2
+    assert exact_medians(even, "g", "v", accuracy=500).collect()[0]["median"] == (s[999] + s[1000]) / 2
 
 
 def test_smallest_mode(spark):
