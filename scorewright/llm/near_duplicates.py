@@ -9,9 +9,11 @@
    with probability equal to the sets' similarity, and the share of equal bins
    is concentrated around it.
 3. Classes that agree in all bins of a band are gathered under the band's
-   smallest class. Within such a gathering all sets are intersected exactly. A
-   large gathering is dealt out as pairs of blocks of bounded size, and a task
-   returns only enough links to span what it found connected.
+   smallest class, its head. A gathering is dealt out in blocks of bounded size,
+   each with the head, and within a block all sets are intersected exactly. What
+   a block connects to the head is connected to all that other blocks do, so
+   only the rest still has to be compared with other blocks. A task returns only
+   enough links to span what it found connected.
 4. The links' connected components are the groups of near-duplicates.
 """
 
@@ -96,8 +98,8 @@ def sketch_documents(docs: DataFrame, width: int, bands: int = BANDS, rows: int
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, SKETCHED)
 
 
-def _linked_within(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that span the components of sets with intersection >= percent of union.
+def _linked_within(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> tuple[list[tuple[int, int]], list[int]]:
+    """Links that span the components of sets with intersection >= percent of union, and each set's component.
 
     With two blocks present, only pairs across them count: pairs inside a
     block are another task's.
@@ -118,9 +120,11 @@ def _linked_within(sets: list[np.ndarray], blocks: np.ndarray, percent: int) ->
     first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
     last = np.append(first[1:], len(values))
     across = blocks.min() != blocks.max()
+    # Across blocks, the smaller one asks.
+    asking = min((np.flatnonzero(blocks == b) for b in (blocks.min(), blocks.max())), key=len)
     links = []
-    for i, shingles in enumerate(sets):
-        at = np.searchsorted(values[first], shingles)
+    for i in asking.tolist():
+        at = np.searchsorted(values[first], sets[i])
         a, b = first[at], last[at]
         a, b = a[b - a > 1], b[b - a > 1]
         if not len(a):
@@ -130,38 +134,29 @@ def _linked_within(sets: list[np.ndarray], blocks: np.ndarray, percent: int) ->
         steps = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         common = np.bincount(owner[np.repeat(a, lengths) + steps], minlength=len(sets))
         near = 100 * common >= percent * (sizes[i] + sizes - common)
-        near[: i + 1] = False
         if across:
             near &= blocks != blocks[i]
+        else:
+            near[: i + 1] = False
         for j in np.flatnonzero(near).tolist():
             x, y = find(i), find(j)
             if x != y:
                 root[max(x, y)] = min(x, y)
                 links.append((i, j))
-    return links
+    return links, [find(i) for i in range(len(sets))]
 
 
-def link_classes(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between set_ids that span all exactly confirmed similarities.
+def _compared(dealt: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Compare the sets dealt to each (head, low, high), which are one or two blocks of a gathering.
 
-    ``classes`` has set_id, doc_id of one document that holds the set, and bands.
+    Returns links (head, a, b), and with a null b each set that its block
+    doesn't connect to the head.
     """
-    spread = classes.select("set_id", "doc_id", F.explode("bands").alias("band"))
-    shared = spread.groupBy("band").agg(F.min("set_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "head")
-    members = saved(spread.join(shared, "band").select("head", "set_id", "doc_id").distinct(), "members")
-    # A gathering of more than BLOCK members becomes one task for each pair of blocks.
-    counts = members.groupBy("head").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    dealt = (
-        members.join(counts, "head")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "set_id", "head", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    )
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
+        head = rows["head"][0].as_py()
         sets, ids, blocks, seen = [], [], [], set()
         for at in range(0, rows.num_rows, SLICE_ROWS):
             part = rows.slice(at, SLICE_ROWS)
@@ -172,11 +167,51 @@ def link_classes(docs: DataFrame, classes: DataFrame, width: int, percent: int)
                     sets.append(s)
                     ids.append(wanted)
                     blocks.append(b)
-        links = _linked_within(sets, np.array(blocks), percent) if len(sets) > 1 else []
-        return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.binary()), "b": pa.array([ids[j] for _, j in links], pa.binary())})
+        found = []
+        if len(sets) > 1:
+            links, component = _linked_within(sets, np.array(blocks), percent)
+            found = [(ids[i], ids[j]) for i, j in links]
+            if head in seen:
+                joined = component[ids.index(head)]
+                found += [(i, None) for i, c in zip(ids, component) if c != joined]
+        return pa.table({"head": pa.array([head] * len(found), pa.binary()), "a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+
+    return dealt.join(texts, "doc_id").groupBy("head", "low", "high").applyInArrow(run, "head binary, a binary, b binary")
+
 
-    # The task for one block with itself also covers pairs inside the block.
-    return dealt.join(texts, "doc_id").groupBy("head", "low", "high").applyInArrow(run, "a binary, b binary")
+def link_classes(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between set_ids that span all exactly confirmed similarities.
+
+    ``classes`` has set_id, doc_id of one document that holds the set, and bands.
+    """
+    spread = classes.select("set_id", "doc_id", F.explode("bands").alias("band"))
+    shared = spread.groupBy("band").agg(F.min("set_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "head")
+    members = saved(spread.join(shared, "band").select("head", "set_id", "doc_id").distinct(), "members")
+    in_blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    place = lambda blocks: F.pmod(F.xxhash64("set_id"), F.col(blocks)).cast("int")
+
+    # First each block by itself, with the head.
+    counts = members.groupBy("head").agg(in_blocks(F.count(F.lit(1))).alias("blocks"))
+    own = F.when(F.col("set_id") == F.col("head"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(place("blocks")))
+    dealt = members.join(counts, "head").select("head", "set_id", "doc_id", "blocks", F.explode(own).alias("block"))
+    first = saved(_compared(dealt.withColumns({"low": F.col("block"), "high": F.col("block")}), docs, width, percent), "block-links")
+    links = first.where("b IS NOT NULL").select("a", "b")
+
+    # Then what isn't connected to the head, with all other blocks of its gathering.
+    parted = counts.where("blocks > 1").select("head")
+    apart = saved(first.where("b IS NULL").join(parted, "head", "left_semi").select("head", F.col("a").alias("set_id"), F.lit(True).alias("apart")), "apart")
+    if apart.isEmpty():
+        return links
+    told = members.join(apart, ["head", "set_id"], "left").withColumn("apart", F.col("apart").isNotNull())
+    sizes = told.groupBy("head").agg(in_blocks(F.count_if("apart")).alias("open"), in_blocks(F.count_if(~F.col("apart"))).alias("done")).where("open > 0")
+    others = F.sequence(F.lit(0), F.when(F.col("apart"), F.col("open") + F.col("done")).otherwise(F.col("open")) - 1)
+    dealt = (
+        told.join(sizes, "head")
+        .withColumn("block", F.when(F.col("apart"), place("open")).otherwise(F.col("open") + place("done")))
+        .withColumn("other", F.explode(others))
+        .select("doc_id", "set_id", "head", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+    return links.union(_compared(dealt, docs, width, percent).where("b IS NOT NULL").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

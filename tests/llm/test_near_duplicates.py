@@ -50,7 +50,9 @@ def test_groups_match_brute_force(spark, request, which):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
-def test_large_group_is_split_without_losing_links(spark):
+@pytest.mark.parametrize("block", [16, 512])
+def test_large_group_is_split_without_losing_links(spark, monkeypatch, block):
+    monkeypatch.setattr("scorewright.llm.near_duplicates.BLOCK", block)
     rnd = random.Random(5)
     base = [f"w{i}" for i in range(120)]
     rows = []
