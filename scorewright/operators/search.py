@@ -29,19 +29,25 @@ KEY = "SK_ID_CURR"
 
 # Models whose held-out scores are ranked in one job.
 SCORED_TOGETHER = 50
+# Feature values in a partition of a training fold. Every step of a fit is a
+# job over all partitions, so small folds go into few.
+PARTITION_VALUES = 4_000_000
 
 
 def training_folds(data: DataFrame, folds: int, balance: str | None = "undersample", seed: int = 42) -> list[tuple[DataFrame, int]]:
     """The (rebalanced) training rows of each split, persisted once for all candidates."""
     if balance not in (None, "undersample"):
         raise ValueError(f"unknown balance method {balance!r}")
+    first = data.select(classify.FEATURES).first()
+    width = len(first[0]) if first else 1
     out = []
     for k in range(folds):
         train = data.where(F.col("fold") != k)
         if balance == "undersample":
             train = undersample(train, "label", KEY, seed)
-        train = train.persist()
-        out.append((train, train.count()))
+        rows = train.count()
+        parts = max(1, math.ceil(rows * width / PARTITION_VALUES))
+        out.append((train.coalesce(parts).persist(), rows))
     return out
 
 
