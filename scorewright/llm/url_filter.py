@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from scorewright.llm.storage import saved, table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-DICTIONARY_WORDS = 50_000
 LONGEST_WORD = 24
 LONGEST_NAME = 256
-KEPT_NAMES = 200_000
+# Numbers, and runs of letters. Longer runs are split in parts, which bounds the search.
+NAME = rf"(\p{{Nd}}+|[\p{{L}}\p{{Nl}}\p{{No}}]{{1,{LONGEST_NAME}}})"
 # Words are counted in this many hashed places, so the model's size is fixed.
 PLACES = 1 << 16
 CLASSES = ("allow", "block")
@@ -74,18 +74,16 @@ class Segmenter:
     """Splits names into words by the most probable segmentation.
 
     An unknown word's probability falls tenfold with each letter, so it is
-    taken whole unless known words explain it better.
+    taken whole unless known words explain it better. ``counts`` needs no more
+    than the words inside the names to split if ``total`` counts all words.
     """
 
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) or 1
+    def __init__(self, counts: dict[str, int], total: int | None = None):
+        total = total or sum(counts.values()) or 1
         self.costs = {w: math.log(total / n) for w, n in counts.items()}
         self.unknown = math.log(total) - math.log(10)
-        self.known: dict[str, tuple[str, ...]] = {}
 
     def split(self, name: str) -> tuple[str, ...]:
-        if name in self.known:
-            return self.known[name]
         best, cut = [0.0], [0]
         for j in range(1, len(name) + 1):
             cost, i = min((best[i] + self.costs.get(name[i:j], self.unknown + math.log(10) * (j - i)), i) for i in range(max(0, j - LONGEST_WORD), j))
@@ -95,10 +93,7 @@ class Segmenter:
         while j:
             words.append(name[cut[j] : j])
             j = cut[j]
-        if len(self.known) > KEPT_NAMES:
-            self.known.clear()
-        self.known[name] = tuple(reversed(words))
-        return self.known[name]
+        return tuple(reversed(words))
 
     def tokens(self, host: str, path: str) -> list[str]:
         """The words of host and path, told apart; numbers count as one word."""
@@ -111,41 +106,66 @@ class Segmenter:
         return out
 
 
-def dictionary(texts: DataFrame, most: int = DICTIONARY_WORDS) -> dict[str, int]:
-    """The ``most`` frequent words of a text column, counted over all rows."""
+def word_counts(texts: DataFrame) -> DataFrame:
+    """(word, count) of every word of a text column."""
     words = texts.select(F.explode(F.regexp_extract_all(F.lower(F.col("text")), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
-    counts = words.where(F.length("word") <= LONGEST_WORD).groupBy("word").count()
-    return {r["word"]: r["count"] for r in counts.orderBy(F.desc("count"), "word").limit(most).collect()}
+    return words.groupBy("word").count()
+
+
+def address_names(host: Column, path: Column) -> Column:
+    """The names in an address, each as a host and a path of which one is empty; numbers count as 0."""
+
+    def names(text: Column) -> Column:
+        return F.transform(F.regexp_extract_all(F.lower(text), F.lit(NAME), F.lit(1)), lambda n: F.when(n.rlike(r"^\p{Nd}"), "0").otherwise(n))
+
+    hosts = F.transform(names(host), lambda n: F.struct(n.alias("host"), F.lit("").alias("path")))
+    return F.concat(hosts, F.transform(names(path), lambda n: F.struct(F.lit("").alias("host"), n.alias("path"))))
+
+
+def _substrings(text: Column) -> Column:
+    """The distinct substrings of a text that isn't empty, up to the longest word's length."""
+    from_start = lambda i: F.transform(F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length(text) - i + 1)), lambda n: F.substring(text, i, n))
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(text)), from_start)))
 
 
 def _places(tokens: list[str]) -> list[int]:
     return [zlib.crc32(t.encode("utf-8", "surrogatepass")) % PLACES for t in tokens]
 
 
-def learn_verdicts(judged: DataFrame, segmenter: Segmenter) -> np.ndarray:
-    """Log probability of each hashed word by class, from rows with host, path and verdict.
+def split_names(names: DataFrame, words: DataFrame) -> DataFrame:
+    """``names`` (distinct host and path) with the hashed places of the words in each.
 
-    The last row has the classes' own log probabilities.
+    Every name meets just the counted words that it contains, so the count of
+    different words has no limit.
     """
+    total = words.agg(F.sum("count")).first()[0]
+    inside = names.select("host", "path", F.explode(_substrings(F.concat("host", "path"))).alias("word"))
+    found = inside.join(words, "word").groupBy("host", "path").agg(F.collect_list(F.struct("word", "count")).alias("found"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((PLACES + 1, 2), dtype=np.int64)
-        for batch in batches:
-            for row in batch.to_pylist():
-                side = CLASSES.index(row["verdict"])
-                np.add.at(sums[:, side], _places(segmenter.tokens(row["host"], row["path"])) + [PLACES], 1)
-        at = np.flatnonzero(sums.any(axis=1))
-        yield pa.RecordBatch.from_pydict({"place": at, "allow": sums[at, 0], "block": sums[at, 1]})
+    @F.arrow_udf("array<int>")
+    def places(hosts: pa.Array, paths: pa.Array, found: pa.Array) -> pa.Array:
+        rows = zip(hosts.to_pylist(), paths.to_pylist(), found.to_pylist())
+        return pa.array([_places(Segmenter({w["word"]: w["count"] for w in ws or ()}, total).tokens(h, p)) for h, p, ws in rows], pa.list_(pa.int32()))
 
-    counted = judged.select("host", "path", "verdict").mapInArrow(count, "place long, allow long, block long")
+    return names.join(found, ["host", "path"], "left").withColumn("places", places("host", "path", "found")).drop("found")
+
+
+def learn_verdicts(names: DataFrame, rows: dict[str, int]) -> np.ndarray:
+    """How much each hashed word speaks for blocking: the difference of its log probabilities.
+
+    ``names`` has the places of each name's words and how many allowed and
+    blocked addresses it is in, ``rows`` the addresses of each verdict. The
+    last number is the difference of the verdicts themselves.
+    """
+    counted = names.where("allow + block > 0").select(F.explode("places").alias("place"), *CLASSES)
     # At most one row per place reaches the driver.
-    found = counted.groupBy("place").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")).toPandas()
+    found = counted.groupBy("place").agg(*[F.sum(c).alias(c) for c in CLASSES]).toPandas()
     sums = np.ones((PLACES + 1, 2))
-    sums[found["place"].astype(int)] += found[["allow", "block"]].to_numpy(dtype=float)
+    sums[found["place"].astype(int)] += found[list(CLASSES)].to_numpy(dtype=float)
+    sums[-1] += [rows.get(c, 0) for c in CLASSES]
     weights = np.log(sums)
     weights[:-1] -= np.log(sums[:-1].sum(axis=0))
-    weights[-1] -= np.log(sums[-1].sum())
-    return weights
+    return weights[:, 1] - weights[:, 0]
 
 
 def judge_addresses(pages: DataFrame, names: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -157,20 +177,22 @@ def judge_addresses(pages: DataFrame, names: DataFrame, rules: Sequence[Rule] =
     or has no host has no words and follows the more frequent verdict.
     """
     host, path = address_parts(F.col("url"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    parts = saved(parts.withColumn("found", longest_rule(rules, F.col("host"), F.col("path"))).select("page_id", "host", "path", F.col("found.name").alias("rule"), F.col("found.verdict").alias("ruled")), "addresses")
-    segmenter = Segmenter(dictionary(names))
-    weights = learn_verdicts(parts.where("ruled IS NOT NULL").withColumnRenamed("ruled", "verdict"), segmenter)
+    parts = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("found", longest_rule(rules, F.col("host"), F.col("path")))
+    parts = saved(parts.select(F.monotonically_increasing_id().alias("row"), "page_id", "host", "path", F.col("found.name").alias("rule"), F.col("found.verdict").alias("ruled")), "addresses")
+    named = parts.select("row", "ruled", F.explode(address_names(F.col("host"), F.col("path"))).alias("name")).select("row", "ruled", "name.*")
+    distinct = named.groupBy("host", "path").agg(*[F.count_if(F.col("ruled") == c).alias(c) for c in CLASSES])
+    split = saved(split_names(saved(distinct, "names"), saved(word_counts(names), "words")), "split-names")
+    weights = learn_verdicts(split, {r["ruled"]: r["count"] for r in parts.groupBy("ruled").count().collect()})
 
     @F.arrow_udf("double")
-    def blocked(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        out = []
-        for h, p in zip(hosts.to_pylist(), paths.to_pylist()):
-            allow, block = weights[_places(segmenter.tokens(h, p)) + [PLACES]].sum(axis=0)
-            out.append(1 / (1 + math.exp(min(700.0, allow - block))))
-        return pa.array(out, pa.float64())
-
-    scored = parts.withColumn("block_probability", blocked("host", "path"))
+    def weight(places: pa.Array) -> pa.Array:
+        return pa.array([float(weights[p].sum()) for p in places.to_pylist()], pa.float64())
+
+    weighed = named.join(split.select("host", "path", weight("places").alias("weight")), ["host", "path"])
+    # Sorted, so that the sum doesn't depend on the order in which rows arrive.
+    sums = weighed.groupBy("row").agg(F.array_sort(F.collect_list("weight")).alias("weights"))
+    total = F.aggregate(F.coalesce("weights", F.array().cast("array<double>")), F.lit(float(weights[-1])), lambda a, b: a + b)
+    scored = parts.join(sums, "row", "left").withColumn("block_probability", 1 / (1 + F.exp(-total)))
     verdict = F.coalesce("ruled", F.when(F.col("block_probability") > 0.5, "block").otherwise("allow"))
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "block_probability")
 

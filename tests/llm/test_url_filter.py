@@ -51,3 +51,15 @@ def test_unlisted_names_follow_their_words(spark):
     assert (got[202].host, got[203].path, got[205].host, got[205].path) == ("", "", "h\n", "/p")
     assert len(got) == len(rows)
     assert judge_addresses(pages.limit(0), names.limit(0)).count() == 0
+
+
+def test_rare_words_count_among_many(spark):
+    # Made-up words and addresses: 60,000 words are more frequent than those in the names.
+    letters = "bcdfghjklm"
+    many = " ".join("q" + "".join(letters[int(d)] for d in f"{i:05d}") for i in range(60_000))
+    names = spark.createDataFrame([(many,), (many,), ("casino paper wins daily",)], "text string")
+    rules = [Rule("bad", "/", "block"), Rule("good", "/", "allow")]
+    rows = [(i, f"http://casino.bad/{i}") for i in range(9)] + [(10 + i, f"http://paper.good/{i}") for i in range(9)]
+    rows += [(100, "http://casinowins.org/"), (101, "http://paperdaily.org/")]
+    got = {r.page_id: r for r in judge_addresses(spark.createDataFrame(rows, "page_id long, url string"), names, rules).collect()}
+    assert got[100].block_probability > 0.8 and got[101].block_probability < 0.2
