@@ -29,6 +29,8 @@ NAME = rf"(\p{{Nd}}+|[\p{{L}}\p{{Nl}}\p{{No}}]{{1,{LONGEST_NAME}}})"
 # Words are counted in this many hashed places, so the model's size is fixed.
 PLACES = 1 << 16
 CLASSES = ("allow", "block")
+# What isn't text in a page: comments, scripts, styles, tags and character references. As in browsers, what is left open lasts to the end.
+MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)|<[a-z/!?][^>]*(?:>|\z)|&#?\w{1,32};"
 
 
 @dataclass(frozen=True)
@@ -197,8 +199,12 @@ def judge_addresses(pages: DataFrame, names: DataFrame, rules: Sequence[Rule] =
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "block_probability")
 
 
+def page_texts(pages: DataFrame) -> DataFrame:
+    """The whole text of every page, title included, without markup."""
+    return pages.select(F.regexp_replace(F.col("html").cast("string"), MARKUP, " ").alias("text"))
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """A verdict on the address of every page; the pages' titles supply the words."""
+    """A verdict on the address of every page; the pages' texts supply the words."""
     pages = table(spark, folder, "pages")
-    titles = pages.select(F.regexp_extract("html", r"(?i)<title[^>]*>([^<]*)", 1).alias("text"))
-    return judge_addresses(pages, titles)
+    return judge_addresses(pages, page_texts(pages))

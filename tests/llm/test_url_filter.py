@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from scorewright.llm.storage import table
-from scorewright.llm.url_filter import RULES, Rule, Segmenter, judge_addresses, page_verdicts
+from scorewright.llm.url_filter import RULES, Rule, Segmenter, judge_addresses, page_texts, page_verdicts
 
 
 def parts(url):
@@ -63,3 +63,15 @@ def test_rare_words_count_among_many(spark):
     rows += [(100, "http://casinowins.org/"), (101, "http://paperdaily.org/")]
     got = {r.page_id: r for r in judge_addresses(spark.createDataFrame(rows, "page_id long, url string"), names, rules).collect()}
     assert got[100].block_probability > 0.8 and got[101].block_probability < 0.2
+
+
+def test_words_come_from_whole_pages(spark, tmp_path):
+    # Made-up pages: the words in their hosts are in no title.
+    html = "<title>Start</title><style>p{}</style><script>var t='</p>'</script><!-- <p>ad --><P class=x>casino wins<br>paper&amp;daily</p> 1 < 2"
+    rows = [(i, f"http://casino.example.net/es/{i}", html) for i in range(9)] + [(10 + i, f"http://paper.example.com/{i}", html) for i in range(9)]
+    rows += [(100, "http://casinowins.org/", html), (101, "http://paperdaily.org/", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert page_texts(pages).first().text.split() == ["Start", "casino", "wins", "paper", "daily", "1", "<", "2"]
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: r.block_probability for r in page_verdicts(spark, str(tmp_path)).collect()}
+    assert got[100] > 0.6 and got[101] < 0.4
