@@ -39,6 +39,10 @@ FOUND = re.compile(
     """,
     re.VERBOSE | re.ASCII,
 )
+# Inside a longer run of digit groups: a card may follow a hyphen there, but must be
+# grouped as on cards, or tables of small numbers would be full of chance cards.
+INNER_CARD = re.compile(r"(?P<card>\d(?:[\x20-]?\d){12,18}(?![\w-]))", re.ASCII)
+CARD_GROUPS = re.compile(r"(?:\d{4,}[\x20-])*\d+", re.ASCII)
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
@@ -178,10 +182,39 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     return KINDS[kind](text, key)
 
 
+def _leading_card(run: str, inner: bool, key: bytes) -> str | None:
+    """The pseudonym of the longest valid card made of the first digit groups of ``run``."""
+    for stop in [len(run), *sorted((m.start() for m in re.finditer("[ -]", run)), reverse=True)]:
+        part = run[:stop]
+        if sum(map(str.isdigit, part)) < 13:
+            return None
+        if (stop == len(run) and not inner) or CARD_GROUPS.fullmatch(part):
+            if new := pseudonym("card", part, key):
+                return new
+    return None
+
+
 def pseudonymise_text(text: str | None, key: bytes) -> str | None:
+    """``text`` with its valid values replaced.
+
+    Other numbers may stand next to a card. If a run of digit groups is no card,
+    its first groups are tried, and then what starts at its later groups.
+    """
     if text is None or not re.search("[0-9@]", text):
         return text
-    return FOUND.sub(lambda m: pseudonym(m.lastgroup, m[0], key) or m[0], text)
+    out, done, at, tried = [], 0, 0, 0
+    while m := (at < tried and (FOUND.match(text, at) or INNER_CARD.match(text, at))) or FOUND.search(text, at):
+        start, at = m.span()
+        if m.lastgroup == "card":
+            new = _leading_card(m[0], start < tried, key)
+            tried = max(tried, at)
+            at = start + len(new) if new else min(at, start + re.match("[0-9]+", m[0]).end() + 1)
+        else:
+            new = pseudonym(m.lastgroup, m[0], key)
+        if new:
+            out += [text[done:start], new]
+            done = at
+    return "".join(out) + text[done:]
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:

@@ -31,6 +31,24 @@ def test_invalid_values_stay(value):
     assert pseudonymise_text(f"see {value}, ok", KEY) == f"see {value}, ok"
 
 
+# Made-up card numbers next to security codes, expiry dates and other values.
+@pytest.mark.parametrize("text, values", [
+    ("4111 1111 1111 1111 123", ["4111 1111 1111 1111"]),
+    ("4111111111111111 12/27", ["4111111111111111"]),
+    ("12 4111111111111111", ["4111111111111111"]),
+    ("12-4111-1111-1111-1111", ["4111-1111-1111-1111"]),
+    ("99 98 97 4111 1111 1111 1111 123", ["4111 1111 1111 1111"]),
+    ("4111111111111111 12/27/2024", ["4111111111111111", "12/27/2024"]),
+    ("12 34 722-555-8977 4111111111111111", ["722-555-8977", "4111111111111111"]),
+])
+def test_values_next_to_other_numbers_change(text, values):
+    new = pseudonymise_text(f"see {text}, ok", KEY)
+    want = f"see {text}, ok"
+    for v in values:
+        want = want.replace(v, pseudonymise_text(v, KEY))
+    assert new == want and not [v for v in values if v in new]
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 1000, 4097])
 def test_network_is_a_permutation(size):
     assert sorted(permute(i, size, KEY, "t") for i in range(size)) == list(range(size))
