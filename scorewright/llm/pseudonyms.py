@@ -35,7 +35,7 @@ FOUND = re.compile(
     | (?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
     | (?P<phone>(?<![\w+])(?:\+?1[\x20.-]?)?(?:\(\d{3}\)\x20?|\d{3}[\x20.-])\d{3}[\x20.-]\d{4}(?![\w-]))
     | (?P<card>(?<![\w-])\d(?:[\x20-]?\d){12,18}(?![\w-]))
-    | (?P<abroad>(?<![\w+])\+[2-9]\d{0,2}(?:[\x20.-]?\d{2,4}){2,5}(?!\w))
+    | (?P<abroad>(?<![\w+])\+[2-9](?:[\x20.-]?\d){7,14}(?!\w))
     """,
     re.VERBOSE | re.ASCII,
 )

@@ -10,8 +10,9 @@ KEY = b"k" * 32
 VALID = [
     "jo.Doe+x@mail7.example.com", "16.155.205.171", "+1 (722) 555-8977", "722-555-8977", "4111 1111 1111 1111", "5500005555555559",
     "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "078-05-1120", "1984-02-29", "02/28/1984", "28.02.1984", "+44 20 7946 0958",
+    "+33 1 23 45 67 89", "+33 6 12 34 56 78", "+33.1.23.45.67.89", "+4930123456",
 ]
-INVALID = ["4111 1111 1111 1112", "300.1.2.3", "127.0.0.1", "1983-02-29", "000-12-3456", "version 1.2.3", "a@b", "12345", "x4111111111111111"]
+INVALID = ["4111 1111 1111 1112", "300.1.2.3", "127.0.0.1", "1983-02-29", "000-12-3456", "version 1.2.3", "a@b", "12345", "x4111111111111111", "+33 1 23 45", "+3312345678901234"]
 
 
 @pytest.mark.parametrize("value", VALID)
