@@ -35,7 +35,6 @@ BEFORE, AFTER = 24, 8
 SAMPLE_FINDINGS = 2000
 MIN_FINDINGS = 20
 RECALL = 0.98
-MIN_PROBABILITY = 0.5
 WIDTH, FILTERS, STEPS, BATCH, RATE = 5, 24, 400, 64, 0.01
 # Printable ASCII, one code for the rest, and the same again for the surroundings; 0 is empty.
 CODES = 2 * 96 + 1
@@ -178,7 +177,7 @@ def train_network(findings: list[bytes], secret: np.ndarray, recall: float = REC
         a, b = a - 0.05 * float((error * score).mean() + 0.01 * (a - 1)), b - 0.05 * float(error.mean())
     net.scale = (a, b)
     known = np.sort(net.probabilities([f for f, h, s in zip(findings, held, secret) if h and s]))
-    net.threshold = max(MIN_PROBABILITY, float(known[int((1 - recall) * len(known))]))
+    net.threshold = float(known[int((1 - recall) * len(known))])
     return net
 
 

@@ -53,3 +53,14 @@ def test_threshold_keeps_the_wanted_recall():
     truth = np.arange(300) % 2 == 1
     net = train_network(findings, truth)
     assert (net.probabilities([f for f, t in zip(findings, truth) if t]) >= net.threshold).mean() > 0.95
+
+
+def test_recall_holds_where_harmless_strings_resemble_secrets():
+    # Made-up strings: most secrets are drawn like the harmless ids.
+    rng = np.random.default_rng(3)
+    drawn = lambda letters: "".join(rng.choice(list(letters), 24))
+    truth = np.arange(1200) % 4 == 1
+    values = [drawn("0123456789abcdef") if not t or rng.random() < 0.7 else drawn("GHJKLMNPQRSTUVWXYZ23456789") for t in truth]
+    findings = [encoded(f"id {v} x", 3, 27) for v in values]
+    net = train_network(findings, truth)
+    assert (net.probabilities([f for f, t in zip(findings, truth) if t]) >= net.threshold).mean() > 0.95
