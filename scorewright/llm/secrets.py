@@ -5,7 +5,8 @@ of letters and digits is a candidate, which a small convolutional network reads
 together with the characters around it. The patterns' own findings teach it
 what a secret looks like, both in place and put into the surroundings of other
 candidates, so that telling names aren't all it learns. Other candidates teach
-what isn't a secret, but for those that look like one by themselves. Its scores
+what isn't a secret, but for those that look like one by themselves. A fixed set
+of examples joins them, so that small tables have a network too. Its scores
 are calibrated on labelled findings that it has not learned from, and the
 threshold is the highest that still finds the wanted share of them.
 """
@@ -33,7 +34,8 @@ BEFORE, AFTER = 24, 8
 
 # Findings to learn from, of each label at most.
 SAMPLE_FINDINGS = 2000
-MIN_FINDINGS = 20
+# Examples of each form that join them.
+EXAMPLES = 30
 RECALL = 0.98
 WIDTH, FILTERS, STEPS, BATCH, RATE = 5, 24, 400, 64, 0.01
 # Printable ASCII, one code for the rest, and the same again for the surroundings; 0 is empty.
@@ -181,25 +183,49 @@ def train_network(findings: list[bytes], secret: np.ndarray, recall: float = REC
     return net
 
 
+def example_findings() -> dict[bytes, bool]:
+    """Labelled findings that are the same for every table.
+
+    Secrets are random keys behind a telling name: letters and digits, capitals
+    and digits, base64, and short hexadecimal ones. Harmless are dated titles,
+    file paths, numbered sections, versioned packages and long numbers.
+    """
+    rng = np.random.default_rng(11)
+    digits, small = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+    drawn = lambda letters, least, most: "".join(rng.choice(list(letters), rng.integers(least, most + 1)))
+    word = lambda: str(rng.choice(["report", "summer", "archive", "customer", "release", "overview", "index", "market", "weather", "library", "garden", "history"]))
+    number = lambda most: str(rng.integers(1, most))
+    keys = [small + small.upper() + digits, small.upper() + digits, small + small.upper() + digits + "+/", "abcdef" + digits]
+    names = ["password", "secret", "token", "api_key"]
+    texts = [f"the {rng.choice(names)} = {drawn(k, 20, 31)}0 is set" for k in keys for _ in range(EXAMPLES)]
+    for _ in range(EXAMPLES):
+        texts += [
+            f"read {word()}-{word()}-20{number(90)}-{number(13)}-{number(29)} first",
+            f"open /{word()}/{word()}/{word()}_{number(1000)} there",
+            f"see {word()}-{number(50)}-{word()}-{number(50)}-{word()} for more",
+            f"with {word()}-{word()}-v{number(20)}-{number(20)}-{word()} installed",
+            f"order {drawn(digits, 16, 20)} was sent",
+        ]
+    return {codes: secret for t in texts for _, _, codes, secret in scan_text(t)[1]}
+
+
 def _labelled_sample(scanned: DataFrame, most: int) -> tuple[list[bytes], np.ndarray]:
-    """At most about ``most`` distinct findings of each label, picked by hash."""
+    """The examples and at most about ``most`` distinct findings of each label, picked by hash."""
     found = scanned.select(F.explode("candidates").alias("c")).select("c.codes", "c.secret").distinct()
     sizes = {r["secret"]: r["count"] for r in found.groupBy("secret").count().collect()}
-    if min(sizes.get(True, 0), sizes.get(False, 0)) < MIN_FINDINGS:
-        return [], np.zeros(0, dtype=bool)
-    share = F.when(F.col("secret"), most / sizes[True]).otherwise(most / sizes[False])
+    share = F.when(F.col("secret"), most / sizes.get(True, 1)).otherwise(most / sizes.get(False, 1))
     rows = found.where(F.shiftrightunsigned(F.xxhash64("codes"), 1) / float(1 << 63) < share).where(F.length("codes") <= 1000).collect()
-    rows.sort(key=lambda r: hashlib.sha256(bytes(r["codes"])).digest())
-    return [bytes(r["codes"]) for r in rows], np.array([r["secret"] for r in rows], dtype=bool)
+    labelled = [*example_findings().items(), *((bytes(r["codes"]), r["secret"]) for r in rows)]
+    labelled.sort(key=lambda f: hashlib.sha256(f[0]).digest())
+    return [f for f, _ in labelled], np.array([s for _, s in labelled], dtype=bool)
 
 
 def find_secrets(docs: DataFrame, sample: int = SAMPLE_FINDINGS, recall: float = RECALL) -> DataFrame:
     """(doc_id, findings) for every row: findings of kind, start and stop, by start, then kind.
 
     Positions count code points. The network adds findings of kind ``model``
-    that no pattern's finding overlaps; with too few labelled findings to learn
-    from, the patterns stand alone. Null and empty texts have no findings, and
-    repeated rows have theirs each.
+    that no pattern's finding overlaps. Null and empty texts have no findings,
+    and repeated rows have theirs each.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +243,7 @@ def find_secrets(docs: DataFrame, sample: int = SAMPLE_FINDINGS, recall: float =
     )
     scanned = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(scan, SCANNED), "secrets")
     findings, secret = _labelled_sample(scanned, sample)
-    net = train_network(findings, secret, recall) if len(findings) and 0 < secret.sum() < len(secret) else None
+    net = train_network(findings, secret, recall)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -64,3 +64,11 @@ def test_recall_holds_where_harmless_strings_resemble_secrets():
     findings = [encoded(f"id {v} x", 3, 27) for v in values]
     net = train_network(findings, truth)
     assert (net.probabilities([f for f, t in zip(findings, truth) if t]) >= net.threshold).mean() > 0.95
+
+
+def test_small_tables_have_a_network(spark):
+    # Made-up credentials without a telling name, in a table without named ones.
+    keys = ["q7RkV2mXz9LpT4wNc8YbJ3hG", "Zt5Wd8sKfP1xQv6MnB0rHj4C", "u3EoA9yGi7NlS2kDb5XwRz8T"]
+    rows = [(i, f"use {k} here") for i, k in enumerate(keys)] + [(10, "read chapter-12-section-3-overview first"), (11, "open /home/reports/summer_2024/index now")]
+    got = {r.doc_id: [(f.kind, f.start, f.stop) for f in r.findings] for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: [("model", 4, 28)], 1: [("model", 4, 28)], 2: [("model", 4, 28)], 10: [], 11: []}
