@@ -36,7 +36,7 @@ ROWS_PER_BAND = 5
 BLOCK = 512
 SLICE_ROWS = 1000
 
-SKETCHED = "doc_id long, n_shingles long, set_id binary, bands array<long>"
+SKETCHED = "doc_id long, text_hash long, n_shingles long, set_id binary, bands array<long>"
 
 
 def sketches(sets: list[np.ndarray], bins: int) -> np.ndarray:
@@ -77,25 +77,27 @@ def _set_id(shingles: np.ndarray) -> bytes:
 
 
 def sketch_documents(docs: DataFrame, width: int, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
-    """(doc_id, n_shingles, set_id, bands) per row; set_id is null without shingles."""
+    """(doc_id, text_hash, n_shingles, set_id, bands) per row; set_id is null without shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)
-                sets = shingle_sets(part.column(1), width)
+                sets = shingle_sets(part.column(2), width)
                 keys = iter(_band_keys(sketches([s for s in sets if len(s)], bands * rows), bands, rows).tolist())
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
+                        part.column(1),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([_set_id(s) if len(s) else None for s in sets], pa.binary()),
                         pa.array([next(keys) if len(s) else None for s in sets], pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "n_shingles", "set_id", "bands"],
+                    names=["doc_id", "text_hash", "n_shingles", "set_id", "bands"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, SKETCHED)
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text")).mapInArrow(run, SKETCHED)
 
 
 def _linked_within(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> tuple[list[tuple[int, int]], list[int]]:
@@ -214,6 +216,21 @@ def link_classes(docs: DataFrame, classes: DataFrame, width: int, percent: int)
     return links.union(_compared(dealt, docs, width, percent).where("b IS NOT NULL").select("a", "b"))
 
 
+def _judged(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """What near_duplicates returns, with the hash of each row's text."""
+    sketched = saved(sketch_documents(docs, width), "sketches")
+    classes = sketched.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+    classes = saved(classes, "classes")
+    roots = components(link_classes(docs, classes, width, percent))
+    joined = classes.select("set_id", "doc_id").join(roots, classes["set_id"] == roots["node"], "left").select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
+    joined = saved(joined, "class-roots")
+    smallest = joined.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
+    found = joined.join(smallest, "root").select("set_id", "component_id")
+    by_set = sketched.select("doc_id", "text_hash", "n_shingles", "set_id").join(found, "set_id", "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    return by_set.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -224,26 +241,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     with equal doc_id and other text are linked by their own text. A null
     doc_id takes no part: its component_id is null and it is kept.
     """
-    sketched = saved(sketch_documents(docs, width), "sketches")
-    classes = sketched.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    classes = saved(classes, "classes")
-    roots = components(link_classes(docs, classes, width, percent))
-    joined = classes.select("set_id", "doc_id").join(roots, classes["set_id"] == roots["node"], "left").select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
-    joined = saved(joined, "class-roots")
-    smallest = joined.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
-    found = joined.join(smallest, "root").select("set_id", "component_id")
-    by_set = sketched.select("doc_id", "n_shingles", "set_id").join(found, "set_id", "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return by_set.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+    return _judged(docs, width, percent).drop("text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without all but one document of each group; all columns stay.
 
-    Of rows that repeat the kept doc_id with the same text, one stays.
+    Of rows that repeat the kept doc_id with the same text, one stays. Rows with
+    equal doc_id and other text go or stay by their own text.
     """
-    gone = near_duplicates(docs, width, percent).where("NOT kept").select(F.col("doc_id").alias("_gone")).distinct()
-    rest = docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    gone = _judged(docs, width, percent).where("NOT kept").select(F.col("doc_id").alias("_gone"), F.col("text_hash").alias("_text")).distinct()
+    rest = docs.join(gone, (docs["doc_id"] == gone["_gone"]) & (F.xxhash64(docs["text"].cast("string")) == gone["_text"]), "left_anti")
     known = rest.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id", "text"])
     return known.unionByName(rest.where(F.col("doc_id").isNull()))
 

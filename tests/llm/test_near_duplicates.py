@@ -75,6 +75,12 @@ def test_one_document_of_each_group_stays(spark):
     assert drop_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_unique_text_stays_beside_a_near_copy_of_the_same_id(spark):
+    text, other = " ".join(f"w{i}" for i in range(50)), " ".join(f"v{i}" for i in range(50))
+    docs = spark.createDataFrame([(1, text, "a"), (2, text + " end", "b"), (2, other, "c")], SCHEMA)
+    assert sorted((r.doc_id, r.text) for r in drop_near_duplicates(docs).collect()) == [(1, text), (2, other)]
+
+
 def test_sketch_estimates_similarity():
     a, b = mix(np.arange(0, 900, dtype=np.uint64)), mix(np.arange(100, 1000, dtype=np.uint64))
     s = sketches([a, b, a[:1]], 128)
