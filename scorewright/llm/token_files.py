@@ -10,6 +10,7 @@ whole.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import zlib
@@ -30,7 +31,7 @@ STRIPE_BYTES = 64 << 20
 INDEX_ROWS = 1000
 SLICE_ROWS = 500
 # Words that a tokenizer keeps, and the longest of them.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 LONGEST_CACHED = 64
 
 WHITE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -88,10 +89,6 @@ class SpacedTokenizer:
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.spaced) > CACHED_WORDS:
-            self.spaced = {}
-        if len(self.plain) > CACHED_WORDS:
-            self.plain = {}
         lines, plain, spaced = [], {"\n"}, set()
         for text in texts:
             # Runs of white space stay with the words around them.
@@ -100,6 +97,11 @@ class SpacedTokenizer:
             for first, rest in lines[-1]:
                 plain.add(first)
                 spaced.update(rest)
+        # The words of these texts stay known, frequent ones among them.
+        if len(self.spaced) > CACHED_WORDS:
+            self.spaced = {w: self.spaced[w] for w in spaced if w in self.spaced}
+        if len(self.plain) > CACHED_WORDS:
+            self.plain = {w: self.plain[w] for w in plain if w in self.plain}
         self._learn_plain(plain)
         self._learn_spaced(spaced)
         line_break, known = self.plain["\n"], self.spaced.__getitem__
@@ -134,6 +136,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part, start = _tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
+        gc.disable()  # millions of words and no cycles: looking for these takes a fifth of the time
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 rows = batch.slice(at, SLICE_ROWS)
@@ -145,6 +148,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                     [rows.column(0), pa.array(np.full(len(found), part, dtype=np.int64)), pa.array(starts), pa.array(sizes), _arrays(found, pa.int32())],
                     names=["doc_id", "part", "part_start", "n_tokens", "ids"],
                 )
+        gc.enable()
 
     text = F.col("text").cast("string")
     # Many equal doc_ids can still lie in several ranges, by their text.
