@@ -2,10 +2,10 @@
 
 Folds are stratified and seeded (``sample.stratified_folds``); by default
 each training fold is rebalanced on its own, so no resampled row is ever
-scored. Fits of different folds and candidates are independent Spark jobs
-and run concurrently from a thread pool; only (candidate, fold, AUC)
-triples reach the driver. The Bayesian search proposes each candidate from
-those triples with a small Gaussian process.
+scored. Logistic models of all candidates and folds are fitted side by side.
+Fits of trees are independent Spark jobs and run concurrently from a thread
+pool. Only (candidate, fold, AUC) triples reach the driver. The Bayesian search
+proposes each candidate from those triples with a small Gaussian process.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from scorewright.operators import classify
 from scorewright.operators.evaluate import roc_auc
+from scorewright.operators.logistic import Setting, fit_together, scores_together, training_rows
 from scorewright.operators.sample import undersample
 
 KEY = "SK_ID_CURR"
@@ -32,6 +33,10 @@ SCORED_TOGETHER = 50
 # Feature values in a partition of a training fold. Every step of a fit is a
 # job over all partitions, so small folds go into few.
 PARTITION_VALUES = 4_000_000
+# Candidates that a sequential search chooses from.
+POOL = 1000
+# How many candidates it scores together: trees, logistic models.
+AHEAD = (2, 40)
 
 
 def training_folds(data: DataFrame, folds: int, balance: str | None = "undersample", seed: int = 42) -> list[tuple[DataFrame, int]]:
@@ -61,6 +66,55 @@ def fold_aucs(models: Sequence[tuple[int, object]], data: DataFrame) -> list[tup
     return [(found[j]["auc"], found[j]["n_pos"] + found[j]["n_neg"]) if j in found else (None, 0) for j in range(len(models))]
 
 
+def logistic_folds(data: DataFrame, folds: int, balance: str | None = "undersample", seed: int = 42) -> tuple[DataFrame, list[int]]:
+    """The (rebalanced) training rows of all splits in one persisted table, and how many each split has."""
+    if balance not in (None, "undersample"):
+        raise ValueError(f"unknown balance method {balance!r}")
+    keys = []
+    for k in range(folds):
+        train = data.where(F.col("fold") != k).select(KEY, "label")
+        if balance == "undersample":
+            train = undersample(train, "label", KEY, seed)
+        keys.append(train.select(KEY, F.lit(k).alias("part")))
+    keys = reduce(DataFrame.unionAll, keys).persist()
+    sizes = {r["part"]: r["count"] for r in keys.groupBy("part").count().collect()}
+    first = data.select(classify.FEATURES).first()
+    parts = max(1, math.ceil(data.count() * (len(first[0]) if first else 1) / PARTITION_VALUES))
+    rows = training_rows(data, keys, KEY).coalesce(parts).persist()
+    rows.count()
+    keys.unpersist()
+    return rows, [sizes.get(k, 0) for k in range(folds)]
+
+
+def _logistic_results(candidates: Sequence[Mapping], data: DataFrame, folds: int, rows: DataFrame, sizes: list[int]) -> list[tuple]:
+    """(AUC, scored rows, training rows) of each candidate on each fold."""
+    jobs = [(c, k) for c in candidates for k in range(folds)]
+    settings = [Setting(k, float(c.get("C", 1.0)), c.get("class_weight") == "balanced", bool(c.get("fit_intercept", True))) for c, k in jobs]
+    scored = scores_together(data, fit_together(rows, settings), [k for _, k in jobs])
+    found = {r["model"]: r for r in roc_auc(scored, "TARGET", "score", by="model").collect()}
+    return [(found[j]["auc"], found[j]["n_pos"] + found[j]["n_neg"], sizes[k]) if j in found else (None, 0, sizes[k]) for j, (_, k) in enumerate(jobs)]
+
+
+def _tree_results(family: str, candidates: Sequence[Mapping], data: DataFrame, folds: int, splits: list[tuple[DataFrame, int]], parallelism: int) -> list[tuple]:
+    jobs = [(i, k) for i in range(len(candidates)) for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        fit = lambda job: (job[1], classify.fit(family, candidates[job[0]], *splits[job[1]]))
+        aucs = []
+        for at in range(0, len(jobs), SCORED_TOGETHER):
+            aucs += fold_aucs(list(pool.map(fit, jobs[at : at + SCORED_TOGETHER])), data)
+    return [(*a, splits[k][1]) for a, (_, k) in zip(aucs, jobs)]
+
+
+def prepare_folds(family: str, data: DataFrame, folds: int, balance: str | None):
+    """The training rows that ``cross_validate`` reuses; ``release_folds`` frees them."""
+    return (logistic_folds if family == "logistic" else training_folds)(data, folds, balance)
+
+
+def release_folds(family: str, prepared) -> None:
+    for table in [prepared[0]] if family == "logistic" else [train for train, _ in prepared]:
+        table.unpersist()
+
+
 def cross_validate(
     family: str,
     candidates: Sequence[Mapping],
@@ -68,30 +122,25 @@ def cross_validate(
     folds: int = 5,
     balance: str | None = "undersample",
     parallelism: int = 8,
-    prepared: list[tuple[DataFrame, int]] | None = None,
+    prepared=None,
 ) -> list[dict]:
     """Per candidate: the fold results and the mean fold AUC.
 
     Training folds are rebalanced inside each split only, so no resampled row
-    is ever scored; pass ``prepared`` to reuse them across calls.
+    is ever scored; pass ``prepared`` (of ``prepare_folds``) to reuse them across calls.
     """
-    own = prepared is None
-    splits = training_folds(data, folds, balance) if own else prepared
-    jobs = [(i, k) for i in range(len(candidates)) for k in range(folds)]
+    own = prepared or prepare_folds(family, data, folds, balance)
     try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            fit = lambda job: (job[1], classify.fit(family, candidates[job[0]], *splits[job[1]]))
-            aucs = []
-            for at in range(0, len(jobs), SCORED_TOGETHER):
-                aucs += fold_aucs(list(pool.map(fit, jobs[at : at + SCORED_TOGETHER])), data)
-        results = [(*a, splits[k][1]) for a, (_, k) in zip(aucs, jobs)]
+        if family == "logistic":
+            results = _logistic_results(candidates, data, folds, *own)
+        else:
+            results = _tree_results(family, candidates, data, folds, own, parallelism)
     finally:
-        if own:
-            for train, _ in splits:
-                train.unpersist()
+        if prepared is None:
+            release_folds(family, own)
     out = []
     for i, params in enumerate(candidates):
-        mine = [results[j] for j, (ci, _) in enumerate(jobs) if ci == i]
+        mine = results[i * folds : (i + 1) * folds]
         # A fold without both classes has no AUC; the mean is over the others.
         aucs = [a for a, _, _ in mine if a is not None]
         out.append({"params": dict(params), "folds": mine, "mean_auc": float(np.mean(aucs)) if aucs else None})
@@ -151,30 +200,41 @@ def _encode(space: Mapping[str, Dimension], c: Mapping) -> list[float]:
     return x
 
 
-def expected_improvement(space: Mapping[str, Dimension], seen: Sequence[Mapping], scores: Sequence[float], pool: Sequence[Mapping]) -> np.ndarray:
-    """Expected improvement of each pool point under a Gaussian process fitted to ``seen``."""
-    X = np.array([_encode(space, c) for c in seen])
-    y = np.array(scores, dtype=float)
-    mu0, sd0 = y.mean(), y.std() or 1.0
-    yn = (y - mu0) / sd0
-    P = np.array([_encode(space, c) for c in pool])
+def posterior(X: np.ndarray, y: np.ndarray, P: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and deviation at each row of ``P`` of a Gaussian process fitted to scores ``y`` at ``X``."""
 
     def k(a, b):
         d = ((a[:, None, :] - b[None, :, :]) ** 2).sum(-1)
         return np.exp(-0.5 * d / 0.2**2)
 
+    middle, spread = y.mean(), y.std() or 1.0
     K = k(X, X) + 1e-6 * np.eye(len(X))
-    Ks = k(P, X)
-    alpha = np.linalg.solve(K, yn)
-    mu = Ks @ alpha
-    v = np.linalg.solve(K, Ks.T)
-    var = np.clip(1.0 - (Ks * v.T).sum(1), 1e-12, None)
-    sd = np.sqrt(var)
-    best = yn.max()
-    z = (mu - best) / sd
+    across = k(X, P)
+    solved = np.linalg.solve(K, np.column_stack([(y - middle) / spread, across]))
+    var = np.clip(1.0 - (across * solved[:, 1:]).sum(0), 1e-12, None)
+    return middle + spread * (across.T @ solved[:, 0]), spread * np.sqrt(var)
+
+
+def expected_improvement(mean: np.ndarray, deviation: np.ndarray, best: float) -> np.ndarray:
+    z = (mean - best) / deviation
     cdf = 0.5 * (1 + np.vectorize(math.erf)(z / math.sqrt(2)))
-    pdf = np.exp(-0.5 * z**2) / math.sqrt(2 * math.pi)
-    return (mu - best) * cdf + sd * pdf
+    return (mean - best) * cdf + deviation * np.exp(-0.5 * z**2) / math.sqrt(2 * math.pi)
+
+
+def next_candidates(points: np.ndarray, seen: Sequence[int], scores: Sequence[float], n: int) -> list[int]:
+    """The point that promises the greatest improvement, and those that will probably follow it.
+
+    Those that follow are chosen as if each score came out as expected.
+    """
+    seen, scores, out = list(seen), list(scores), []
+    for _ in range(min(n, len(points) - len(seen))):
+        mean, deviation = posterior(points[seen], np.array(scores), points)
+        promise = expected_improvement(mean, deviation, max(scores))
+        promise[seen] = -np.inf
+        out.append(int(np.argmax(promise)))
+        seen.append(out[-1])
+        scores.append(float(mean[out[-1]]))
+    return out
 
 
 def bayes_search(
@@ -188,25 +248,32 @@ def bayes_search(
     balance: str | None = "undersample",
     on_trial: Callable[[int, dict], None] | None = None,
 ) -> list[dict]:
-    """Sequential model-based search: random starts, then expected improvement."""
-    rng = random.Random(seed)
-    trials: list[dict] = []
-    splits = training_folds(data, folds, balance)
+    """Sequential model-based search: random starts, then expected improvement.
+
+    Each candidate is the best of a seeded pool, judged by the scores of all
+    before it. It is scored together with those that will probably follow, whose
+    scores count only once it is their turn.
+    """
+    drawn = random_candidates(space, max(POOL, n), seed)
+    points = np.array([_encode(space, c) for c in drawn])
+    scored: dict[int, dict] = {}
+    order: list[int] = []
+    prepared = prepare_folds(family, data, folds, balance)
+    ahead = AHEAD[family == "logistic"]
     for i in range(n):
-        if i < initial:
-            cand = draw(space, rng)
+        known = [j for j in order if scored[j]["mean_auc"] is not None]
+        if i < initial or not known:
+            coming = list(range(i, max(initial, i + 1)))
         else:
-            scored = [t for t in trials if t["mean_auc"] is not None]
-            pool = [draw(space, rng) for _ in range(256)]
-            if scored:
-                ei = expected_improvement(space, [t["params"] for t in scored], [t["mean_auc"] for t in scored], pool)
-                cand = pool[int(np.argmax(ei))]
-            else:
-                cand = pool[0]
-        trial = cross_validate(family, [cand], data, folds, balance, prepared=splits)[0]
-        trials.append(trial)
+            values = [scored[j]["mean_auc"] for j in known]
+            coming = next_candidates(points, known, values, 1)
+            if coming[0] not in scored:
+                coming = next_candidates(points, known, values, min(ahead, n - i))
+        if coming[0] not in scored:
+            new = [j for j in coming if j not in scored]
+            scored.update(zip(new, cross_validate(family, [drawn[j] for j in new], data, folds, balance, prepared=prepared)))
+        order.append(coming[0])
         if on_trial:
-            on_trial(i, trial)
-    for train, _ in splits:
-        train.unpersist()
-    return trials
+            on_trial(i, scored[coming[0]])
+    release_folds(family, prepared)
+    return [scored[j] for j in order]

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from scorewright.functions.scalar import NAN_LEVEL, indicator, nan_to_null
+from scorewright.functions.scalar import NAN_LEVEL, nan_to_null
 from scorewright.functions import sqltext as sq
 from scorewright.operators.aggregate import drop_null_keys, spec_statistics
 from scorewright.operators.encode import fit_levels, levels_of, string_columns
@@ -15,19 +15,41 @@ from scorewright.plans.common import KEY, load
 
 CARD_STATS = ["min", "max", "mean", "sum", "var"]
 DROPPED = ("SK_ID_PREV", KEY)
+MISSING = NAN_LEVEL.upper()
 
 
 def numeric_columns(cc: DataFrame) -> list[str]:
     return [f.name for f in cc.schema.fields if isinstance(f.dataType, NumericType) and f.name not in DROPPED]
 
 
+def upper_level(column: str) -> Column:
+    """A row's level: the value in upper case, which a missing one has too."""
+    return F.coalesce(F.upper(F.col(f"`{column}`")), F.lit(MISSING))
+
+
+def card_levels(cc: DataFrame, fitted: dict | None = None) -> dict[str, list[str]]:
+    """The levels of each string column, MISSING always among them.
+
+    Levels fitted elsewhere may differ in case only; here they are one.
+    """
+    columns = string_columns(cc)
+    if fitted is None:
+        return {c: sorted({*v, MISSING}) for c, v in fit_levels(cc.select(*[upper_level(c).alias(c) for c in columns]), columns).items()}
+    known = [(c, level) for c, values in levels_of(fitted).items() for level in values]
+    if not known:
+        return {c: [MISSING] for c in columns}
+    # Spark's own upper case, as rows get it: a row per level.
+    rows = cc.sparkSession.createDataFrame(known, "name string, level string").select("name", F.upper("level").alias("level")).collect()
+    return {c: sorted({MISSING, *(r["level"] for r in rows if r["name"] == c)}) for c in columns}
+
+
 def status_statistics(levels: dict[str, list[str]]) -> list[tuple[str, str, object]]:
     """(feature, statistic, expression) for each status indicator."""
     out = []
     for column, values in levels.items():
-        for level in [*values, None]:
-            ind = indicator(column, level).cast("long")
-            feature = f"CC_{column}_{NAN_LEVEL if level is None else level}"
+        for level in values:
+            ind = (upper_level(column) == F.lit(level)).cast("long")
+            feature = f"CC_{column.upper()}_{level}"
             out += [
                 (feature, "MIN", F.min(ind)),
                 (feature, "MAX", F.max(ind)),
@@ -43,7 +65,7 @@ def card_frame(cc: DataFrame, numeric: bool = True, status: bool = True, fitted:
     if numeric:
         named += spec_statistics(cc, {c: CARD_STATS for c in numeric_columns(cc)}, "CC_")
     if status:
-        for feature, stat, expr in status_statistics(levels_of(fitted) if fitted else fit_levels(cc, string_columns(cc))):
+        for feature, stat, expr in status_statistics(card_levels(cc, fitted)):
             named.append((f"{feature}_{stat}", expr))
     if numeric:
         named.append(("CC_COUNT", F.count(F.lit(1))))
@@ -58,7 +80,7 @@ def credit_card_numeric_features(spark: SparkSession, folder: str) -> DataFrame:
 def credit_card_status_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant and contract status: statistics of the status indicator."""
     cc = load(spark, folder, "credit_card_balance")
-    stats = status_statistics(fit_levels(cc, string_columns(cc)))
+    stats = status_statistics(card_levels(cc))
     features = sorted({f for f, _, _ in stats}, key=[f for f, _, _ in stats].index)
     aggs = [expr.alias(f"_s{i}") for i, (_, _, expr) in enumerate(stats)]
     wide = drop_null_keys(cc, KEY).groupBy(KEY).agg(*aggs)
@@ -97,15 +119,13 @@ FROM credit_card_balance WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
 """
 
 CREDIT_CARD_STATUS_STATS_SQL = """
-WITH lv AS (SELECT DISTINCT NAME_CONTRACT_STATUS AS v FROM credit_card_balance WHERE NAME_CONTRACT_STATUS IS NOT NULL
-            UNION ALL SELECT NULL),
+WITH lv AS (SELECT DISTINCT upper(NAME_CONTRACT_STATUS) AS v FROM credit_card_balance WHERE NAME_CONTRACT_STATUS IS NOT NULL
+            UNION SELECT 'NAN'),
 ind AS (
-  SELECT c.SK_ID_CURR, lv.v,
-         CAST(CASE WHEN lv.v IS NULL THEN c.NAME_CONTRACT_STATUS IS NULL
-                   ELSE coalesce(c.NAME_CONTRACT_STATUS = lv.v, false) END AS BIGINT) AS x
+  SELECT c.SK_ID_CURR, lv.v, CAST(coalesce(upper(c.NAME_CONTRACT_STATUS), 'NAN') = lv.v AS BIGINT) AS x
   FROM credit_card_balance c CROSS JOIN lv WHERE c.SK_ID_CURR IS NOT NULL
 )
-SELECT SK_ID_CURR, 'CC_NAME_CONTRACT_STATUS_' || coalesce(v, 'nan') AS feature, min(x) AS "min", max(x) AS "max",
+SELECT SK_ID_CURR, 'CC_NAME_CONTRACT_STATUS_' || v AS feature, min(x) AS "min", max(x) AS "max",
        CAST(avg(x) AS DOUBLE) AS "mean", CAST(sum(x) AS BIGINT) AS "sum",
        CAST(var_samp(x) AS DOUBLE) AS "var"
 FROM ind GROUP BY SK_ID_CURR, v

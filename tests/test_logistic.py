@@ -24,7 +24,7 @@ SETTINGS = [Setting(p, C, b, i) for p in (0, 1) for C, b, i in ((1.0, False, Tru
 def test_coefficients_equal_those_of_single_fits(data):
     sets = [data.where(F.col("fold") != k) for k in (0, 1)]
     keys = sets[0].select("SK_ID_CURR", F.lit(0).alias("part")).union(sets[1].select("SK_ID_CURR", F.lit(1).alias("part")))
-    got = fit_together(training_rows(data, keys, "SK_ID_CURR").persist(), SETTINGS, tolerance=1e-12)
+    got = fit_together(training_rows(data, keys, "SK_ID_CURR").persist(), SETTINGS, tolerance=1e-12, passes=400)
     for s, found in zip(SETTINGS, got):
         rows = sets[s.part].count()
         params = {"C": s.C, "class_weight": "balanced" if s.balanced else None, "fit_intercept": s.intercept}
@@ -39,3 +39,23 @@ def test_each_row_is_scored_by_the_models_of_its_fold(data):
     assert {(r.model, round(r.low, 6), r.n) for r in got.where("model < 2").groupBy("model").agg(F.min("score").alias("low"), F.count("*").alias("n")).collect()} == {(0, 0.731059, 300), (1, 0.268941, 300)}
     want = sorted((r.TARGET, 1 / (1 + np.exp(-r.features[0]))) for r in data.where("fold = 1").collect())
     assert np.allclose(sorted((r.TARGET, r.score) for r in got.where("model = 2").collect()), want)
+
+
+def test_sequential_search_takes_the_most_promising_of_the_pool_each_time(spark, monkeypatch):
+    """Scoring ahead changes nothing: each candidate follows from the scores before it."""
+    from scorewright.operators import search
+
+    space, calls = {"x": ("uniform", 0.0, 1.0), "kind": ("choice", ["a", "b"])}, []
+
+    def scores(family, candidates, *args, **kwargs):
+        calls.append(len(candidates))
+        return [{"params": c, "mean_auc": 0.9 - (c["x"] - 0.3) ** 2 - 0.1 * (c["kind"] == "b")} for c in candidates]
+
+    monkeypatch.setattr(search, "cross_validate", scores)
+    monkeypatch.setattr(search, "prepare_folds", lambda *a: None)
+    monkeypatch.setattr(search, "release_folds", lambda *a: None)
+    ahead = search.bayes_search("logistic", space, None, 30)
+    assert sum(calls) >= 30 and len(calls) < 15
+    monkeypatch.setattr(search, "AHEAD", (1, 1))
+    assert search.bayes_search("logistic", space, None, 30) == ahead
+    assert max(t["mean_auc"] for t in ahead) > 0.899 and len({str(t["params"]) for t in ahead}) == 30
