@@ -26,7 +26,7 @@ from scorewright.operators.impute import apply_fills, fit_median_fills
 from scorewright.operators.encode import fit_many, string_columns
 from scorewright.operators.join import assert_unique
 from scorewright.operators.sample import stratified_split
-from scorewright.plans.application import TABLE_NAMES, application_frame, drop_placeholder_gender
+from scorewright.plans.application import BINARY_COLUMNS, TABLE_NAMES, application_frame, drop_placeholder_gender
 from scorewright.plans.bureau import bureau_frame
 from scorewright.plans.common import KEY, LABEL
 from scorewright.plans.credit_card import card_frame
@@ -81,12 +81,14 @@ def _check_names(frame: FeatureFrame, table: str) -> None:
 
 
 def feature_frames(
-    inputs: dict[str, DataFrame], tables: Sequence[str] = tuple(TABLE_NAMES), materialized: bool = True
+    inputs: dict[str, DataFrame], tables: Sequence[str] = tuple(TABLE_NAMES), materialized: bool = True, labelled_codes: bool = False
 ) -> dict[str, FeatureFrame]:
     """Wide feature tables of the labelled ('train') and unlabelled ('test') applicants.
 
     Only the applicant tables asked for are built; if there are several, the
-    child tables' features are computed once for all.
+    child tables' features are computed once for all. With ``labelled_codes``
+    the labelled table's codes hold for the unlabelled one too, where other
+    values get -1; else each table has codes of its own.
 
     Fails if an applicant table repeats SK_ID_CURR; the child sides are
     grouped by SK_ID_CURR and unique by construction.
@@ -101,6 +103,8 @@ def feature_frames(
     items = [(t, kept[t], string_columns(kept[t]), INDEX) for t in tables]
     items += [(c, inputs[c], string_columns(inputs[c]), None) for c in CHILD_TABLES]
     fitted = fit_many(items)
+    if labelled_codes:
+        fitted["test"] |= {c: fitted["train"][c] for c in BINARY_COLUMNS}
     children = child_frames(inputs, fitted)
     if len(tables) > 1:
         children = [c.with_df(materialize(c.df)) for c in children]
@@ -190,18 +194,21 @@ def run_feature_export(
             export(_stored(te, True), "test_df" + suffix, out_dir)
         return tr.long("train").unionByName(te.long("test"))
 
-    test = frames["test"]
-    common = [n for n in train.names if n != LABEL and n in set(test.names)]
-    tr, te = train.keep(common), test.keep(common)
-    fills = fit_median_fills(tr, [n for n in common])
-    tr = apply_fills(tr, fills)
-    te = apply_fills(te, fills)
+    tr, te = filled_pair(train, frames["test"])
     if write:
         export(_stored(tr, False), "full_train_df" + suffix, out_dir)
         export(_stored(te, False), "full_test_df" + suffix, out_dir)
     return tr.long("train").unionByName(te.long("test"))
 
 
+def filled_pair(train: FeatureFrame, test: FeatureFrame, label: bool = False) -> tuple[FeatureFrame, FeatureFrame]:
+    """The features that both tables have, filled with medians of the labelled one; that keeps TARGET with ``label``."""
+    common = [n for n in train.names if n != LABEL and n in set(test.names)]
+    fills = fit_median_fills(train.keep(common), common)
+    kept = train.keep([LABEL, *common] if label else common)
+    return apply_fills(kept, fills, untouched=(LABEL,)), apply_fills(test.keep(common), fills)
+
+
 def split_parts(train: FeatureFrame) -> tuple[FeatureFrame, FeatureFrame]:
     """Stratified 70/30 split, filled with medians of the training part only.
 

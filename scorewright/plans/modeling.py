@@ -113,24 +113,30 @@ DEFAULT_RUNS = [
 ]
 
 
-def _feature_columns(frame: FeatureFrame) -> list[str]:
+def feature_columns(frame: FeatureFrame) -> list[str]:
     return [c for c, n in frame.features if n not in (INDEX, LABEL)]
 
 
+def assembled(frame: FeatureFrame) -> DataFrame:
+    """Key, label (0 where the table has none) and feature vector of each row; ``frame`` has no gaps."""
+    cols = feature_columns(frame)
+    label = frame.column(LABEL).cast("long") if LABEL in frame.names else F.lit(0).cast("long")
+    rows = classify.assemble(frame.df.select(KEY, label.alias(LABEL), *cols), cols)
+    return rows.select(KEY, LABEL, "label", classify.FEATURES)
+
+
+def fold_rows(frame: FeatureFrame) -> DataFrame:
+    """Assembled rows with stratified folds."""
+    return stratified_folds(assembled(frame), LABEL, KEY, 5, FOLD_SEED)
+
+
 def model_data(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, list[str], FeatureFrame, FeatureFrame]:
     """Assembled training rows (with stratified folds) and held-out rows.
 
     Also returns the feature columns and the two filled parts.
     """
     tr, te = prepared_split(spark, folder)
-    cols = _feature_columns(tr)
-
-    def prep(frame: FeatureFrame) -> DataFrame:
-        df = frame.df.select(KEY, frame.column(LABEL).cast("long").alias(LABEL), *cols)
-        return classify.assemble(df, cols).select(KEY, LABEL, "label", classify.FEATURES)
-
-    train = stratified_folds(prep(tr), LABEL, KEY, 5, FOLD_SEED)
-    return materialize(train), materialize(prep(te)), cols, tr, te
+    return materialize(fold_rows(tr)), materialize(assembled(te)), feature_columns(tr), tr, te
 
 
 def _fit_default(spark: SparkSession, folder: str, family: str) -> DataFrame:
@@ -287,7 +293,7 @@ def tree_bayes_search(
         raise ValueError(f"unknown tree family {family!r}")
     data = model_data(spark, folder)
     train = data[0]
-    trials = _search(family, "bayes", train, debug, seed, out_dir)
+    trials = search_settings(family, "bayes", train, debug, seed, out_dir)
     refit_best(spark, family, trials, data)
     return _tree_trials(spark, family, trials)
 
@@ -337,7 +343,7 @@ def boosted_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     return found[0].unionByName(found[1])
 
 
-def _search(family: str, method: str, train: DataFrame, debug: bool, seed: int = 42, out_dir: str | None = None) -> list[dict]:
+def search_settings(family: str, method: str, train: DataFrame, debug: bool, seed: int = 42, out_dir: str | None = None) -> list[dict]:
     if family not in classify.FAMILIES:
         raise ValueError(f"unknown classifier family {family!r}")
     if method not in SEARCHES:
@@ -390,7 +396,7 @@ def tuning_run(
         balanced = materialize(oversample(train, [cols.index(columns[n]) for n in NEAR_BY]))
     else:
         balanced = materialize(undersample(train, "label", KEY, BALANCE_SEED))
-    trials = _search(family, method, train, debug, out_dir=out_dir)
+    trials = search_settings(family, method, train, debug, out_dir=out_dir)
     best = trials[search.best_index(trials)]
     model = classify.fit(family, best["params"], balanced)
     scored_train = classify.predict(model, balanced).withColumnRenamed("probability", "score")
