@@ -13,8 +13,8 @@ def components(links: DataFrame) -> DataFrame:
 
     Each pass gives a node the smallest root among its neighbours, then the
     root of that root, so long chains shrink by more than half a pass. Tables
-    are written between passes; no node's links ever meet in one task, since
-    minima are aggregated before the shuffle.
+    are written between passes. Minima are aggregated before the shuffle, and
+    Spark splits the join of a node that very many others link to.
     """
     both = saved(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "links")
     roots = saved(both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("root")), "roots")

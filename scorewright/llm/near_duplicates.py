@@ -33,7 +33,11 @@ from scorewright.llm.words import mix, shingle_sets
 
 BANDS = 25
 ROWS_PER_BAND = 5
+# Sets and shingles in a block, about.
 BLOCK = 512
+BLOCK_SHINGLES = 2_000_000
+# A gathering's size meets its members in so many tasks.
+SPREAD = 16
 SLICE_ROWS = 1000
 
 SKETCHED = "doc_id long, text_hash long, n_shingles long, set_id binary, bands array<long>"
@@ -148,13 +152,12 @@ def _linked_within(sets: list[np.ndarray], blocks: np.ndarray, percent: int) ->
     return links, [find(i) for i in range(len(sets))]
 
 
-def _compared(dealt: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _compared(dealt: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Compare the sets dealt to each (head, low, high), which are one or two blocks of a gathering.
 
     Returns links (head, a, b), and with a null b each set that its block
     doesn't connect to the head.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
@@ -178,25 +181,39 @@ def _compared(dealt: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
                 found += [(i, None) for i, c in zip(ids, component) if c != joined]
         return pa.table({"head": pa.array([head] * len(found), pa.binary()), "a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
 
-    return dealt.join(texts, "doc_id").groupBy("head", "low", "high").applyInArrow(run, "head binary, a binary, b binary")
+    return dealt.join(texts, "set_id").groupBy("head", "low", "high").applyInArrow(run, "head binary, a binary, b binary")
+
+
+def _with_size(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``members`` joined with their head's row of ``sizes``, a large gathering's in several tasks."""
+    copies = sizes.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return members.withColumn("_share", F.pmod(F.xxhash64("set_id"), F.lit(SPREAD)).cast("int")).join(copies, ["head", "_share"]).drop("_share")
 
 
 def link_classes(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) between set_ids that span all exactly confirmed similarities.
 
-    ``classes`` has set_id, doc_id of one document that holds the set, and bands.
+    ``classes`` has set_id, doc_id of one document that holds the set, n_shingles and bands.
     """
-    spread = classes.select("set_id", "doc_id", F.explode("bands").alias("band"))
+    spread = classes.select("set_id", "doc_id", "n_shingles", F.explode("bands").alias("band"))
     shared = spread.groupBy("band").agg(F.min("set_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "head")
-    members = saved(spread.join(shared, "band").select("head", "set_id", "doc_id").distinct(), "members")
-    in_blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    place = lambda blocks: F.pmod(F.xxhash64("set_id"), F.col(blocks)).cast("int")
+    members = saved(spread.join(shared, "band").select("head", "set_id", "doc_id", "n_shingles").distinct(), "members")
+    # All comparisons read the texts of members, which move once.
+    held = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = saved(members.select("set_id", "doc_id").distinct().join(held, "doc_id").select("set_id", "text"), "member-texts")
+    members = members.drop("doc_id")
+
+    def in_blocks(chosen=F.lit(True)):
+        rows, shingles = F.count_if(chosen) / BLOCK, F.sum(F.when(chosen, F.col("n_shingles")).otherwise(0)) / BLOCK_SHINGLES
+        return F.ceil(F.greatest(rows, shingles)).cast("int")
+
+    place = lambda blocks: F.pmod(F.xxhash64(F.lit(1), "set_id"), F.col(blocks)).cast("int")
 
     # First each block by itself, with the head.
-    counts = members.groupBy("head").agg(in_blocks(F.count(F.lit(1))).alias("blocks"))
+    counts = members.groupBy("head").agg(in_blocks().alias("blocks"))
     own = F.when(F.col("set_id") == F.col("head"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(place("blocks")))
-    dealt = members.join(counts, "head").select("head", "set_id", "doc_id", "blocks", F.explode(own).alias("block"))
-    first = saved(_compared(dealt.withColumns({"low": F.col("block"), "high": F.col("block")}), docs, width, percent), "block-links")
+    dealt = _with_size(members, counts).select("head", "set_id", F.explode(own).alias("low"))
+    first = saved(_compared(dealt.withColumns({"high": F.col("low"), "block": F.col("low")}), texts, width, percent), "block-links")
     links = first.where("b IS NOT NULL").select("a", "b")
 
     # Then what isn't connected to the head, with all other blocks of its gathering.
@@ -205,21 +222,21 @@ def link_classes(docs: DataFrame, classes: DataFrame, width: int, percent: int)
     if apart.isEmpty():
         return links
     told = members.join(apart, ["head", "set_id"], "left").withColumn("apart", F.col("apart").isNotNull())
-    sizes = told.groupBy("head").agg(in_blocks(F.count_if("apart")).alias("open"), in_blocks(F.count_if(~F.col("apart"))).alias("done")).where("open > 0")
+    sizes = told.groupBy("head").agg(in_blocks(F.col("apart")).alias("open"), in_blocks(~F.col("apart")).alias("done")).where("open > 0")
     others = F.sequence(F.lit(0), F.when(F.col("apart"), F.col("open") + F.col("done")).otherwise(F.col("open")) - 1)
     dealt = (
-        told.join(sizes, "head")
+        _with_size(told, sizes)
         .withColumn("block", F.when(F.col("apart"), place("open")).otherwise(F.col("open") + place("done")))
         .withColumn("other", F.explode(others))
-        .select("doc_id", "set_id", "head", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .select("set_id", "head", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
-    return links.union(_compared(dealt, docs, width, percent).where("b IS NOT NULL").select("a", "b"))
+    return links.union(_compared(dealt, texts, width, percent).where("b IS NOT NULL").select("a", "b"))
 
 
 def _judged(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """What near_duplicates returns, with the hash of each row's text."""
     sketched = saved(sketch_documents(docs, width), "sketches")
-    classes = sketched.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+    classes = sketched.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
     classes = saved(classes, "classes")
     roots = components(link_classes(docs, classes, width, percent))
     joined = classes.select("set_id", "doc_id").join(roots, classes["set_id"] == roots["node"], "left").select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
@@ -250,10 +267,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Of rows that repeat the kept doc_id with the same text, one stays. Rows with
     equal doc_id and other text go or stay by their own text.
     """
-    gone = _judged(docs, width, percent).where("NOT kept").select(F.col("doc_id").alias("_gone"), F.col("text_hash").alias("_text")).distinct()
-    rest = docs.join(gone, (docs["doc_id"] == gone["_gone"]) & (F.xxhash64(docs["text"].cast("string")) == gone["_text"]), "left_anti")
-    known = rest.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id", "text"])
-    return known.unionByName(rest.where(F.col("doc_id").isNull()))
+    judged = saved(_judged(docs, width, percent).where("doc_id IS NOT NULL").groupBy("doc_id", "text_hash").agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("n")), "judged")
+    named = lambda rows: rows.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"))
+    same = lambda rows: (docs["doc_id"] == rows["_id"]) & (F.xxhash64(docs["text"].cast("string")) == rows["_text"])
+    gone, repeated = named(judged.where("NOT kept")), named(judged.where("kept AND n > 1"))
+    rest = docs.join(gone, same(gone), "left_anti")
+    if repeated.isEmpty():
+        return rest
+    # Only rows that are repeated are compared by their whole text.
+    once = rest.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return rest.join(repeated, same(repeated), "left_anti").unionByName(once)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
