@@ -31,6 +31,8 @@ PASSES = 3
 START = "▁"
 LONGEST = 30
 CHUNK_WORDS = 20_000
+# Words that a task remembers the probabilities of.
+KNOWN_WORDS = 400_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 _POWERS = np.cumprod(np.r_[np.uint64(1), np.full(LONGEST + 1, 0x9DDFEA08EB382D69, dtype=np.uint64)], dtype=np.uint64)
@@ -45,6 +47,13 @@ def _prefix_hashes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.array([len(w) for w in words]), sums
 
 
+def word_parts(words: list[str]) -> list[tuple[str, int]]:
+    """Every word behind a start sign, long ones in parts, each with its word's number; the longest first."""
+    parts = [(START + w, k) for k, w in enumerate(words) if len(w) <= LONGEST]
+    parts += [((START if at == 0 else "") + w[at : at + LONGEST], k) for k, w in enumerate(words) if len(w) > LONGEST for at in range(0, len(w), LONGEST)]
+    return sorted(parts, key=lambda p: -len(p[0]))
+
+
 @dataclass
 class PieceModel:
     """Piece probabilities per language, and the forward pass over them.
@@ -83,9 +92,7 @@ class PieceModel:
 
     def log_probabilities(self, words: list[str]) -> np.ndarray:
         """One row per word, one column per language. Long words count in parts."""
-        units = [(START + w, k) for k, w in enumerate(words) if len(w) <= LONGEST]
-        units += [((START if at == 0 else "") + w[at : at + LONGEST], k) for k, w in enumerate(words) if len(w) > LONGEST for at in range(0, len(w), LONGEST)]
-        units.sort(key=lambda u: -len(u[0]))
+        units = word_parts(words)
         out = np.zeros((len(words), len(self.languages)))
         for at in range(0, len(units), CHUNK_WORDS):
             part = units[at : at + CHUNK_WORDS]
@@ -97,10 +104,10 @@ class PieceModel:
     def expected_counts(self, words: list[str], counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, over all segmentations; counts[word, language]."""
         used = np.zeros_like(self.probabilities)
-        order = sorted(range(len(words)), key=lambda k: -len(words[k]))
-        for at in range(0, len(order), CHUNK_WORDS):
-            part = order[at : at + CHUNK_WORDS]
-            lengths, sums = _prefix_hashes([START + words[k][:LONGEST] for k in part])
+        units = word_parts(words)
+        for at in range(0, len(units), CHUNK_WORDS):
+            part = [k for _, k in units[at : at + CHUNK_WORDS]]
+            lengths, sums = _prefix_hashes([w for w, _ in units[at : at + CHUNK_WORDS]])
             edges: list = []
             alpha = self._forward(lengths, sums, edges)
             beta = np.zeros_like(alpha)
@@ -145,9 +152,13 @@ def train(labelled: DataFrame, vocabulary_path: str, sample: int = SAMPLE_DOCUME
 
     vocabulary = SentencePieceProcessor(model_file=vocabulary_path)
     labelled = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().withColumnRenamed("count", "n")
+    # A number per language: texts are chosen where they are.
+    shares = {r["lang"]: sample / r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not shares:
+        return None
     draw = F.shiftrightunsigned(F.xxhash64("text"), 1) / F.lit(float(1 << 63))
-    chosen = labelled.join(sizes, "lang").where(draw * F.col("n") < sample).select("lang", "text")
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
+    chosen = labelled.where(draw < share[F.col("lang")]).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,7 +192,7 @@ def identify(docs: DataFrame, model: PieceModel | None) -> DataFrame:
             found, scores = [], []
             for at in range(0, len(texts), 1000):
                 tokens = [letter_words(t) if model else [] for t in texts[at : at + 1000].to_pylist()]
-                if len(index) > 1_000_000:
+                if len(index) > KNOWN_WORDS:
                     index, known = {}, known[:0]
                 codes = [[index.setdefault(w, len(index)) for w in doc] for doc in tokens]
                 new = list(index)[len(known) :] if len(index) > len(known) else []

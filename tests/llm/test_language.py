@@ -39,3 +39,10 @@ def test_odd_rows(spark, odd):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {*range(40), 103, None, 105}
     assert drop_unknown_languages(docs.limit(0)).count() == 0
+
+
+def test_long_words_are_learned_whole():
+    word = "x" * 30 + "y" * 30
+    model = learn_pieces(["▁", "x", "y"], ["a", "b"], [word, "x"], np.array([[9.0, 0], [0, 9]]))
+    y = sorted(["▁", "x", "y"]).index("y")
+    assert model.probabilities[y, 0] > 20 * model.probabilities[y, 1]
