@@ -193,10 +193,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
             yield _packed(group, capacity, first, checksums)[0]
 
     ids = "ids_crc32 long" if checksums else "ids array<int>"
-    chance = F.xxhash64(F.lit(seed), F.col("doc_id"), F.length("text"))
-    dealt = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).repartition(chance)
+    # The row's place in the table tells copies of a document apart, so they rarely share a sequence.
+    chance = F.xxhash64(F.lit(seed), F.col("doc_id"), F.monotonically_increasing_id())
+    dealt = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), chance.alias("chance")).repartition("chance")
     # A fixed order makes a repeated task pack its documents as before.
-    return dealt.sortWithinPartitions(chance, "doc_id").mapInArrow(
+    return dealt.sortWithinPartitions("chance", "doc_id").select("doc_id", "text").mapInArrow(
         run, f"doc_id long, start long, length long, {ids}, doc_tokens long, sequence_id long, offset long, padded_length long"
     )
 

@@ -66,3 +66,11 @@ def test_first_fit_decreasing_takes_the_first_bin_with_room():
         room[at] -= lengths[i]
         want[i] = at
     assert first_fit_decreasing(lengths, 4096)[0] == want
+
+
+def test_copies_of_a_document_rarely_share_a_sequence(spark):
+    docs = spark.createDataFrame([(i // 2, f"word{i // 2} " * 600) for i in range(6000)], "doc_id long, text string")
+    places = defaultdict(set)
+    for r in pack_documents(docs, PATH, checksums=True).where("start = 0").collect():
+        places[r.doc_id].add(r.sequence_id)
+    assert sum(len(p) == 1 for p in places.values()) < 60
