@@ -32,8 +32,11 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 BEFORE, AFTER = 24, 8
 
-# Findings to learn from, of each label at most.
+# Findings to learn from, of each label at most, and the longest of them. All are judged, however long.
 SAMPLE_FINDINGS = 2000
+LONGEST_LEARNED = 1000
+# Characters that the network reads at once.
+WINDOW = 512
 # Examples of each form that join them.
 EXAMPLES = 30
 RECALL = 0.98
@@ -93,30 +96,40 @@ class Network:
     scale: tuple[float, float] = (1.0, 0.0)
     threshold: float = 1.0
 
-    def _pooled(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _pooled(self, codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         steps = codes.shape[1] - WIDTH + 1
         sums = self.bias + sum(self.kernel[k][codes[:, k : k + steps]] for k in range(WIDTH))
+        # What fills up short findings doesn't count.
+        sums[np.arange(steps) > np.maximum(lengths - WIDTH, 0)[:, None]] = -np.inf
         at = sums.argmax(axis=1)
         return np.maximum(np.take_along_axis(sums, at[:, None], axis=1)[:, 0], 0), at
 
     def raw(self, findings: list[bytes]) -> np.ndarray:
-        """Scores of findings, similar lengths together."""
-        out, order = np.zeros(len(findings)), sorted(range(len(findings)), key=lambda i: len(findings[i]))
-        for at in range(0, len(order), BATCH):
-            part = order[at : at + BATCH]
-            out[part] = self._pooled(padded([findings[i] for i in part]))[0] @ self.output[:-1] + self.output[-1]
-        return out
+        """Scores of findings.
+
+        Long ones pass in windows that overlap, so that no step of the
+        convolution is missed; the maximum over these is the whole's.
+        """
+        step = WINDOW - WIDTH + 1
+        windows = [(f[at : at + WINDOW], i) for i, f in enumerate(findings) for at in range(0, max(1, len(f) - WIDTH + 1), step)]
+        windows.sort(key=lambda w: len(w[0]))
+        pooled = np.zeros((len(findings), len(self.bias)))
+        for at in range(0, len(windows), BATCH):
+            part = windows[at : at + BATCH]
+            np.maximum.at(pooled, [i for _, i in part], self._pooled(*padded([w for w, _ in part]))[0])
+        return pooled @ self.output[:-1] + self.output[-1]
 
     def probabilities(self, findings: list[bytes]) -> np.ndarray:
         a, b = self.scale
         return 1 / (1 + np.exp(-np.clip(a * self.raw(findings) + b, -30, 30)))
 
 
-def padded(findings: list[bytes]) -> np.ndarray:
+def padded(findings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of findings, filled up to the longest, and their lengths."""
     codes = np.zeros((len(findings), max(WIDTH, *map(len, findings))), dtype=np.int64)
     for row, f in zip(codes, findings):
         row[: len(f)] = np.frombuffer(f, dtype=np.uint8)
-    return codes
+    return codes, np.array([len(f) for f in findings])
 
 
 def _split(finding: bytes) -> tuple[bytes, bytes, bytes]:
@@ -132,8 +145,8 @@ def _fit(findings: list[bytes], secret: np.ndarray, rng: np.random.Generator) ->
     sides = [np.flatnonzero(secret == s) for s in (False, True)]
     for step in range(1, STEPS + 1):
         rows = np.concatenate([rng.choice(side, BATCH // 2) for side in sides])
-        codes = padded([findings[i] for i in rows])
-        pooled, at = Network(*weights)._pooled(codes)
+        codes, lengths = padded([findings[i] for i in rows])
+        pooled, at = Network(*weights)._pooled(codes, lengths)
         error = (1 / (1 + np.exp(-(pooled @ weights[2][:-1] + weights[2][-1]))) - secret[rows]) / len(rows)
         back = error[:, None] * weights[2][:-1] * (pooled > 0)
         kernel = np.zeros_like(weights[0])
@@ -214,7 +227,7 @@ def _labelled_sample(scanned: DataFrame, most: int) -> tuple[list[bytes], np.nda
     found = scanned.select(F.explode("candidates").alias("c")).select("c.codes", "c.secret").distinct()
     sizes = {r["secret"]: r["count"] for r in found.groupBy("secret").count().collect()}
     share = F.when(F.col("secret"), most / sizes.get(True, 1)).otherwise(most / sizes.get(False, 1))
-    rows = found.where(F.shiftrightunsigned(F.xxhash64("codes"), 1) / float(1 << 63) < share).where(F.length("codes") <= 1000).collect()
+    rows = found.where(F.shiftrightunsigned(F.xxhash64("codes"), 1) / float(1 << 63) < share).where(F.length("codes") <= LONGEST_LEARNED).collect()
     labelled = [*example_findings().items(), *((bytes(r["codes"]), r["secret"]) for r in rows)]
     labelled.sort(key=lambda f: hashlib.sha256(f[0]).digest())
     return [f for f, _ in labelled], np.array([s for _, s in labelled], dtype=bool)

@@ -72,3 +72,25 @@ def test_small_tables_have_a_network(spark):
     rows = [(i, f"use {k} here") for i, k in enumerate(keys)] + [(10, "read chapter-12-section-3-overview first"), (11, "open /home/reports/summer_2024/index now")]
     got = {r.doc_id: [(f.kind, f.start, f.stop) for f in r.findings] for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {0: [("model", 4, 28)], 1: [("model", 4, 28)], 2: [("model", 4, 28)], 10: [], 11: []}
+
+
+def test_scores_equal_a_direct_convolution_at_any_length():
+    from scorewright.llm.secrets import BATCH, CODES, FILTERS, WIDTH, Network
+
+    rng = np.random.default_rng(2)
+    net = Network(rng.normal(size=(WIDTH, CODES, FILTERS)), rng.normal(size=FILTERS) - 3, rng.normal(size=FILTERS + 1))
+    # Made-up codes: shorter than the kernel, around a window's length, and a very long one.
+    findings = [rng.integers(1, CODES, n).astype(np.uint8).tobytes() for n in (1, 4, 5, 6, 511, 512, 513, 1020, 1021, 3000, 40_000)] + [b"ab"] * BATCH
+
+    def direct(finding):
+        codes = np.frombuffer(finding, dtype=np.uint8).tolist() + [0] * max(0, WIDTH - len(finding))
+        best = np.max([net.bias + sum(net.kernel[k][codes[i + k]] for k in range(WIDTH)) for i in range(len(codes) - WIDTH + 1)], axis=0)
+        return np.maximum(best, 0) @ net.output[:-1] + net.output[-1]
+
+    assert np.allclose(net.raw(findings), [direct(f) for f in findings])
+
+
+def test_a_very_long_candidate_is_judged(spark):
+    # Made-up text: a million letters and digits in one word, as in an embedded image.
+    docs = spark.createDataFrame([(1, "image " + "aB3x" * 250_000), (2, "plain words")], "doc_id long, text string")
+    assert {r.doc_id for r in find_secrets(docs).collect()} == {1, 2}
