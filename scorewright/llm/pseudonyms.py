@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+import secrets
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 
 from scorewright.llm.storage import table
 
+# Spark hides settings with "secret" in their name in its logs.
+KEY_SETTING = "spark.scorewright.pseudonyms.secret"
+
 ROUNDS = 8
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
@@ -234,9 +238,16 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     return docs.withColumn("text", replaced(F.col("text").cast("string")))
 
 
-def document_pseudonyms(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
-    """The documents of a corpus with pseudonyms for personal data.
+def session_key(spark: SparkSession) -> str:
+    """The secret key that the session's configuration names, else a random one that lasts as long as the session.
 
-    ``key`` must be secret where the result leaves the house.
+    Set KEY_SETTING to get the same pseudonyms again in another session.
     """
-    return pseudonymise(table(spark, folder, "documents"), key)
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
+
+
+def document_pseudonyms(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """The documents of a corpus with pseudonyms for personal data, by default under the session's key."""
+    return pseudonymise(table(spark, folder, "documents"), key or session_key(spark))

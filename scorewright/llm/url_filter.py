@@ -162,12 +162,13 @@ def learn_verdicts(names: DataFrame, rows: dict[str, int]) -> np.ndarray:
     counted = names.where("allow + block > 0").select(F.explode("places").alias("place"), *CLASSES)
     # At most one row per place reaches the driver.
     found = counted.groupBy("place").agg(*[F.sum(c).alias(c) for c in CLASSES]).toPandas()
-    sums = np.ones((PLACES + 1, 2))
-    sums[found["place"].astype(int)] += found[list(CLASSES)].to_numpy(dtype=float)
-    sums[-1] += [rows.get(c, 0) for c in CLASSES]
-    weights = np.log(sums)
-    weights[:-1] -= np.log(sums[:-1].sum(axis=0))
-    return weights[:, 1] - weights[:, 0]
+    # Smoothed over the places that occur; a word that no judged address has says nothing.
+    sums = found[list(CLASSES)].to_numpy(dtype=float) + 1
+    seen = np.log(sums) - np.log(np.maximum(sums.sum(axis=0), 1))
+    weights = np.zeros(PLACES + 1)
+    weights[found["place"].astype(int)] = seen[:, 1] - seen[:, 0]
+    weights[-1] = math.log(rows.get("block", 0) + 1) - math.log(rows.get("allow", 0) + 1)
+    return weights
 
 
 def judge_addresses(pages: DataFrame, names: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

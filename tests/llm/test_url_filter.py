@@ -75,3 +75,19 @@ def test_words_come_from_whole_pages(spark, tmp_path):
     pages.write.parquet(f"{tmp_path}/pages.parquet")
     got = {r.page_id: r.block_probability for r in page_verdicts(spark, str(tmp_path)).collect()}
     assert got[100] > 0.6 and got[101] < 0.4
+
+
+def test_most_allowed_pages_would_be_allowed_without_their_rule(spark):
+    """The model tells pages apart at any size of input."""
+    import numpy as np
+
+    # Made-up addresses: cookery is allowed, gambling blocked, by rules on the top domain.
+    good, bad = ["cook", "bread", "soup", "garden"], ["casino", "bets", "pills", "jackpot"]
+    rng = np.random.default_rng(3)
+    rows = [(f"http://{''.join(rng.choice(w, 2))}.{d}/{rng.choice(w)}", " ".join(good + bad)) for w, d in ((good, "com"), (bad, "net"), (good, "org"), (bad, "info")) for _ in range(40)]
+    rules = [Rule("com", "/", "allow"), Rule("net", "/", "block")]
+    for times in (1, 5):
+        pages = spark.createDataFrame([(i, u, t) for i, (u, t) in enumerate(rows * times)], "page_id long, url string, text string")
+        got = judge_addresses(pages, pages, rules).where("rule IS NULL").collect()
+        right = [(r.verdict == "allow") == r.host.endswith("org") for r in got]
+        assert np.mean(right) > 0.95
