@@ -13,7 +13,7 @@ from scorewright.llm.language import drop_unknown_languages
 from scorewright.llm.mixture import mix_documents
 from scorewright.llm.near_duplicates import drop_near_duplicates
 from scorewright.llm.packing import pack_corpus
-from scorewright.llm.pseudonyms import pseudonymise
+from scorewright.llm.pseudonyms import pseudonymise, session_key
 from scorewright.llm.storage import saved, table
 
 
@@ -29,7 +29,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by pseudonyms."""
-    return pseudonymise(docs, "corpus")
+    return pseudonymise(docs, session_key(spark))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
