@@ -40,6 +40,14 @@ def with_balanced_weights(df: DataFrame, label: str = "label") -> DataFrame:
     return df.withColumn(WEIGHT, expr)
 
 
+def tree_depth(params: Mapping) -> int:
+    """The depth limit of a setting; a leaf budget caps it at floor(log2(budget))."""
+    depth = params.get("max_depth")
+    depth = MAX_DEPTH if depth is None else min(int(depth), MAX_DEPTH)
+    budget = params.get("max_leaf_nodes") or params.get("num_leaves")
+    return min(depth, max(1, int(math.floor(math.log2(int(budget)))))) if budget else depth
+
+
 def estimator(family: str, params: Mapping, rows: int):
     """An MLlib estimator for one family and one parameter set.
 
@@ -59,11 +67,7 @@ def estimator(family: str, params: Mapping, rows: int):
         if p.get("class_weight") == "balanced":
             lr.setWeightCol(WEIGHT)
         return lr
-    depth = p.get("max_depth")
-    depth = MAX_DEPTH if depth is None else min(int(depth), MAX_DEPTH)
-    budget = p.get("max_leaf_nodes") or p.get("num_leaves")
-    if budget:
-        depth = min(depth, max(1, int(math.floor(math.log2(int(budget))))))
+    depth = tree_depth(p)
     seed = int(p.get("random_state", 42))
     if family == "forest":
         strategy = str(int(p["max_features"])) if p.get("max_features") else "sqrt"

@@ -2,8 +2,8 @@
 
 Folds are stratified and seeded (``sample.stratified_folds``); by default
 each training fold is rebalanced on its own, so no resampled row is ever
-scored. Logistic models of all candidates and folds are fitted side by side.
-Fits of trees are independent Spark jobs and run concurrently from a thread
+scored. Logistic models of all candidates and folds are fitted side by side, and
+forests of several sizes and depths come out of one. Fits of trees are independent Spark jobs and run concurrently from a thread
 pool. Only (candidate, fold, AUC) triples reach the driver. The Bayesian search
 proposes each candidate from those triples with a small Gaussian process.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from scorewright.operators import classify
 from scorewright.operators.evaluate import roc_auc
+from scorewright.operators.forest import forest_scores, stored_nodes
 from scorewright.operators.logistic import Setting, fit_together, scores_together, training_rows
 from scorewright.operators.sample import undersample
 
@@ -33,6 +34,8 @@ SCORED_TOGETHER = 50
 # Feature values in a partition of a training fold. Every step of a fit is a
 # job over all partitions, so small folds go into few.
 PARTITION_VALUES = 4_000_000
+# Settings that change how a forest grows.
+SHARED_BY_FORESTS = ("bootstrap", "min_samples_leaf", "max_features")
 # Candidates that a sequential search chooses from.
 POOL = 1000
 # How many candidates it scores together: trees, logistic models.
@@ -105,6 +108,26 @@ def _tree_results(family: str, candidates: Sequence[Mapping], data: DataFrame, f
     return [(*a, splits[k][1]) for a, (_, k) in zip(aucs, jobs)]
 
 
+def _forest_results(candidates: Sequence[Mapping], data: DataFrame, folds: int, splits: list[tuple[DataFrame, int]], parallelism: int) -> list[tuple]:
+    """Results of forests; candidates that differ in size and depth only share one forest per fold."""
+    groups: dict[tuple, list[int]] = {}
+    for i, c in enumerate(candidates):
+        groups.setdefault(tuple((k, c.get(k)) for k in SHARED_BY_FORESTS), []).append(i)
+    largest = lambda members: {
+        **candidates[members[0]], "max_leaf_nodes": None,
+        "n_estimators": max(int(candidates[i].get("n_estimators", 100)) for i in members), "max_depth": max(classify.tree_depth(candidates[i]) for i in members),
+    }
+    jobs = [(members, k) for members in groups.values() for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        grown = list(pool.map(lambda job: stored_nodes(data.sparkSession, classify.fit("forest", largest(job[0]), *splits[job[1]])), jobs))
+    scored = []
+    for at in range(0, len(jobs), folds):
+        parts = [(i * folds + k, k, int(candidates[i].get("n_estimators", 100)), classify.tree_depth(candidates[i])) for i in jobs[at][0] for k in range(folds)]
+        scored.append(forest_scores(data, list(enumerate(grown[at : at + folds])), parts))
+    found = {r["model"]: r for r in roc_auc(reduce(DataFrame.unionAll, scored), "TARGET", "score", by="model").collect()}
+    return [(found[j]["auc"], found[j]["n_pos"] + found[j]["n_neg"], splits[j % folds][1]) if j in found else (None, 0, splits[j % folds][1]) for j in range(len(candidates) * folds)]
+
+
 def prepare_folds(family: str, data: DataFrame, folds: int, balance: str | None):
     """The training rows that ``cross_validate`` reuses; ``release_folds`` frees them."""
     return (logistic_folds if family == "logistic" else training_folds)(data, folds, balance)
@@ -133,6 +156,8 @@ def cross_validate(
     try:
         if family == "logistic":
             results = _logistic_results(candidates, data, folds, *own)
+        elif family == "forest":
+            results = _forest_results(candidates, data, folds, own, parallelism)
         else:
             results = _tree_results(family, candidates, data, folds, own, parallelism)
     finally:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import os
+import uuid
 from collections.abc import Iterator
 
 from pyspark import StorageLevel
@@ -74,13 +75,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A folder for intermediate tables under the session's checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder to write intermediate tables"
-        )
-    return os.path.join(base, name)
+    """A new folder for intermediate files, in the session's checkpoint folder or else beside its tables."""
+    base = checkpoint_dir(spark) or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "scratch")
+    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
 
 
 @contextlib.contextmanager
