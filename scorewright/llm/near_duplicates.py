@@ -38,6 +38,8 @@ BLOCK = 512
 BLOCK_SHINGLES = 2_000_000
 # A gathering's size meets its members in so many tasks.
 SPREAD = 16
+# Bits of the filter that keeps other texts from moving with the members'; 8 MB at any size of corpus.
+FILTER_BITS = 1 << 26
 SLICE_ROWS = 1000
 
 SKETCHED = "doc_id long, text_hash long, n_shingles long, set_id binary, bands array<long>"
@@ -165,12 +167,13 @@ def _compared(dealt: DataFrame, texts: DataFrame, width: int, percent: int) -> D
         sets, ids, blocks, seen = [], [], [], set()
         for at in range(0, rows.num_rows, SLICE_ROWS):
             part = rows.slice(at, SLICE_ROWS)
-            for s, wanted, b in zip(shingle_sets(part["text"].combine_chunks(), width), part["set_id"].to_pylist(), part["block"].to_pylist()):
+            columns = [part[c].to_pylist() for c in ("node", "set_id", "block")]
+            for s, node, wanted, b in zip(shingle_sets(part["text"].combine_chunks(), width), *columns):
                 # Another text under the same doc_id has another set.
-                if wanted not in seen and _set_id(s) == wanted:
-                    seen.add(wanted)
+                if node not in seen and _set_id(s) == wanted:
+                    seen.add(node)
                     sets.append(s)
-                    ids.append(wanted)
+                    ids.append(node)
                     blocks.append(b)
         found = []
         if len(sets) > 1:
@@ -179,56 +182,72 @@ def _compared(dealt: DataFrame, texts: DataFrame, width: int, percent: int) -> D
             if head in seen:
                 joined = component[ids.index(head)]
                 found += [(i, None) for i, c in zip(ids, component) if c != joined]
-        return pa.table({"head": pa.array([head] * len(found), pa.binary()), "a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+        return pa.table({"head": pa.array([head] * len(found), pa.int64()), "a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return dealt.join(texts, "set_id").groupBy("head", "low", "high").applyInArrow(run, "head binary, a binary, b binary")
+    return dealt.join(texts, "node").groupBy("head", "low", "high").applyInArrow(run, "head long, a long, b long")
+
+
+def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``wanted``, and some others, without moving any row.
+
+    Each wanted doc_id sets a bit of a bitmap of fixed size. On corpora that
+    fill the bitmap, more of the others stay.
+    """
+    bit = (F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1).alias("bit")
+    place = lambda rows: rows.withColumn("bucket", F.bitmap_bucket_number("bit")).withColumn("position", F.bitmap_bit_position("bit"))
+    maps = place(wanted.select(bit)).groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits"))
+    byte = F.conv(F.hex(F.substring(F.col("bits"), (F.col("position") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.expr("shiftright(byte, cast(position % 8 as int)) & 1") == 1
+    return place(docs.select("*", bit)).join(F.broadcast(maps), "bucket").withColumn("byte", byte).where(is_set).select(*docs.columns)
 
 
 def _with_size(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """``members`` joined with their head's row of ``sizes``, a large gathering's in several tasks."""
     copies = sizes.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    return members.withColumn("_share", F.pmod(F.xxhash64("set_id"), F.lit(SPREAD)).cast("int")).join(copies, ["head", "_share"]).drop("_share")
+    return members.withColumn("_share", F.pmod(F.xxhash64("node"), F.lit(SPREAD)).cast("int")).join(copies, ["head", "_share"]).drop("_share")
 
 
 def link_classes(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between set_ids that span all exactly confirmed similarities.
+    """Links (a, b) between nodes that span all exactly confirmed similarities.
 
-    ``classes`` has set_id, doc_id of one document that holds the set, n_shingles and bands.
+    ``classes`` has a number (node) for each set, its set_id, the doc_id of one
+    document that holds it, n_shingles and bands.
     """
-    spread = classes.select("set_id", "doc_id", "n_shingles", F.explode("bands").alias("band"))
-    shared = spread.groupBy("band").agg(F.min("set_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "head")
-    members = saved(spread.join(shared, "band").select("head", "set_id", "doc_id", "n_shingles").distinct(), "members")
+    spread = classes.select("node", F.explode("bands").alias("band"))
+    shared = spread.groupBy("band").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "head")
+    gathered = saved(spread.join(shared, "band").select("head", "node").distinct(), "gathered")
+    named = saved(gathered.select("node").distinct().join(classes.select("node", "set_id", "doc_id", "n_shingles"), "node"), "members")
+    members = gathered.join(named.select("node", "n_shingles"), "node")
     # All comparisons read the texts of members, which move once.
     held = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts = saved(members.select("set_id", "doc_id").distinct().join(held, "doc_id").select("set_id", "text"), "member-texts")
-    members = members.drop("doc_id")
+    texts = saved(named.join(_likely(held, named), "doc_id").select("node", "set_id", "text"), "member-texts")
 
     def in_blocks(chosen=F.lit(True)):
         rows, shingles = F.count_if(chosen) / BLOCK, F.sum(F.when(chosen, F.col("n_shingles")).otherwise(0)) / BLOCK_SHINGLES
         return F.ceil(F.greatest(rows, shingles)).cast("int")
 
-    place = lambda blocks: F.pmod(F.xxhash64(F.lit(1), "set_id"), F.col(blocks)).cast("int")
+    place = lambda blocks: F.pmod(F.xxhash64(F.lit(1), "node"), F.col(blocks)).cast("int")
 
     # First each block by itself, with the head.
     counts = members.groupBy("head").agg(in_blocks().alias("blocks"))
-    own = F.when(F.col("set_id") == F.col("head"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(place("blocks")))
-    dealt = _with_size(members, counts).select("head", "set_id", F.explode(own).alias("low"))
+    own = F.when(F.col("node") == F.col("head"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(place("blocks")))
+    dealt = _with_size(members, counts).select("head", "node", F.explode(own).alias("low"))
     first = saved(_compared(dealt.withColumns({"high": F.col("low"), "block": F.col("low")}), texts, width, percent), "block-links")
     links = first.where("b IS NOT NULL").select("a", "b")
 
     # Then what isn't connected to the head, with all other blocks of its gathering.
     parted = counts.where("blocks > 1").select("head")
-    apart = saved(first.where("b IS NULL").join(parted, "head", "left_semi").select("head", F.col("a").alias("set_id"), F.lit(True).alias("apart")), "apart")
+    apart = saved(first.where("b IS NULL").join(parted, "head", "left_semi").select("head", F.col("a").alias("node"), F.lit(True).alias("apart")), "apart")
     if apart.isEmpty():
         return links
-    told = members.join(apart, ["head", "set_id"], "left").withColumn("apart", F.col("apart").isNotNull())
+    told = members.join(apart, ["head", "node"], "left").withColumn("apart", F.col("apart").isNotNull())
     sizes = told.groupBy("head").agg(in_blocks(F.col("apart")).alias("open"), in_blocks(~F.col("apart")).alias("done")).where("open > 0")
     others = F.sequence(F.lit(0), F.when(F.col("apart"), F.col("open") + F.col("done")).otherwise(F.col("open")) - 1)
     dealt = (
         _with_size(told, sizes)
         .withColumn("block", F.when(F.col("apart"), place("open")).otherwise(F.col("open") + place("done")))
         .withColumn("other", F.explode(others))
-        .select("set_id", "head", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .select("node", "head", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
     return links.union(_compared(dealt, texts, width, percent).where("b IS NOT NULL").select("a", "b"))
 
@@ -237,9 +256,9 @@ def _judged(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """What near_duplicates returns, with the hash of each row's text."""
     sketched = saved(sketch_documents(docs, width), "sketches")
     classes = sketched.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
-    classes = saved(classes, "classes")
+    classes = saved(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
     roots = components(link_classes(docs, classes, width, percent))
-    joined = classes.select("set_id", "doc_id").join(roots, classes["set_id"] == roots["node"], "left").select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
+    joined = classes.select("node", "set_id", "doc_id").join(roots, "node", "left").select("set_id", "doc_id", F.coalesce("root", "node").alias("root"))
     joined = saved(joined, "class-roots")
     smallest = joined.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
     found = joined.join(smallest, "root").select("set_id", "component_id")

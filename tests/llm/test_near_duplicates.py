@@ -92,3 +92,12 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100)], "a long, b long")
     got = {r.node: r.root for r in components(links).collect()}
     assert got == {i: 0 for i in range(61)} | {100: 100, 101: 100}
+
+
+def test_filter_keeps_wanted_rows_and_few_others(spark):
+    from scorewright.llm.near_duplicates import _likely
+
+    docs = spark.range(20_000).selectExpr("id - 5 as doc_id", "'x' as text")
+    kept = {r.doc_id for r in _likely(docs, docs.where("doc_id % 7 = 0")).collect()}
+    wanted = {i for i in range(-5, 19_995) if i % 7 == 0}
+    assert wanted <= kept and len(kept - wanted) < 50
