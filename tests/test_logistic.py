@@ -21,10 +21,11 @@ def data(spark):
 SETTINGS = [Setting(p, C, b, i) for p in (0, 1) for C, b, i in ((1.0, False, True), (0.01, True, True), (5.0, True, False), (0.1, False, False))]
 
 
-def test_coefficients_equal_those_of_single_fits(data):
+@pytest.mark.parametrize("partitions", [1, 12])
+def test_coefficients_equal_those_of_single_fits(data, partitions):
     sets = [data.where(F.col("fold") != k) for k in (0, 1)]
     keys = sets[0].select("SK_ID_CURR", F.lit(0).alias("part")).union(sets[1].select("SK_ID_CURR", F.lit(1).alias("part")))
-    got = fit_together(training_rows(data, keys, "SK_ID_CURR").persist(), SETTINGS, tolerance=1e-12, passes=400)
+    got = fit_together(training_rows(data, keys, "SK_ID_CURR").repartition(partitions).persist(), SETTINGS, tolerance=1e-12, passes=400)
     for s, found in zip(SETTINGS, got):
         rows = sets[s.part].count()
         params = {"C": s.C, "class_weight": "balanced" if s.balanced else None, "fit_intercept": s.intercept}
