@@ -23,14 +23,6 @@ def clean_name(name: str) -> str:
     return name.replace("__", "_")
 
 
-def collisions(names: list[str]) -> set[str]:
-    """Names that equal another name when case is ignored."""
-    seen: dict[str, int] = {}
-    for n in names:
-        seen[n.lower()] = seen.get(n.lower(), 0) + 1
-    return {n for n in names if seen[n.lower()] > 1}
-
-
 def stored_order(names: list[str], key: str = "SK_ID_CURR", pinned: tuple[str, ...] = ("index", "TARGET")) -> list[str]:
     """Column order of exported feature tables.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.operators.frame import FeatureFrame
 from scorewright.sources.tables import read_table
 
 KEY = "SK_ID_CURR"
@@ -26,12 +25,3 @@ def stand_in_scores(spark: SparkSession, folder: str) -> DataFrame:
     return app.where(F.col("EXT_SOURCE_2").isNotNull()).select(
         KEY, F.col(LABEL), (F.lit(1.0) - F.col("EXT_SOURCE_2")).alias("score")
     )
-
-
-def wide_named(frame: FeatureFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Wide output with real names, for frames whose names are plain."""
-    return frame.wide(extra)
-
-
-def shares_long(frame: FeatureFrame, value: str = "share") -> DataFrame:
-    return frame.long().withColumnRenamed("value", value)
