@@ -1,6 +1,6 @@
-"""MLlib classifiers for default prediction, batch scoring and persistence.
+"""Classifiers for default prediction, batch scoring and persistence.
 
-Every fit and every score is a distributed MLlib job; only parameters and
+Linear models and forests are MLlib's; boosted trees come from ``boosting``. Every fit and every score is a distributed job; only parameters and
 metrics reach the driver.
 """
 
@@ -11,17 +11,22 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-FEATURES = "features"
+from scorewright.operators.boosting import FEATURES, Growth, fit_boosted
+
 WEIGHT = "_weight"
 MAX_DEPTH = 30  # deepest tree MLlib accepts; stands for "unlimited"
-FAMILIES = ("logistic", "forest", "boosted", "leaf_budget")
+BOOSTERS = ("boosted", "leaf_budget")
+FAMILIES = ("logistic", "forest", *BOOSTERS)
+# Feature values in a partition of training rows. Every step of a fit is a job
+# over all partitions, so small tables go into few.
+PARTITION_VALUES = 4_000_000
 
 
 def assemble(df: DataFrame, columns: Sequence[str], label: str = "TARGET") -> DataFrame:
@@ -53,9 +58,8 @@ def estimator(family: str, params: Mapping, rows: int):
 
     Logistic: ``C`` maps to an L2 penalty of 1 / (C * rows) on unscaled
     features (MLlib optimises on standardised features internally either
-    way). Forest: ``max_depth`` None means the deepest tree MLlib allows.
-    Boosting: a leaf budget ``num_leaves`` or ``max_leaf_nodes`` caps the
-    depth at floor(log2(budget)).
+    way). Forest: ``max_depth`` None means the deepest tree MLlib allows; a leaf
+    budget ``max_leaf_nodes`` caps the depth at floor(log2(budget)).
     """
     p = dict(params)
     if family == "logistic":
@@ -76,24 +80,33 @@ def estimator(family: str, params: Mapping, rows: int):
             minInstancesPerNode=int(p.get("min_samples_leaf", 1)), bootstrap=bool(p.get("bootstrap", True)),
             featureSubsetStrategy=strategy, seed=seed,
         )
-    if family in ("boosted", "leaf_budget"):
-        leaf = p.get("min_child_samples", 20 if family == "leaf_budget" else 1)
-        colsample = p.get("colsample_bytree")
-        return GBTClassifier(
-            featuresCol=FEATURES, labelCol="label", maxIter=int(p.get("n_estimators", 100)), maxDepth=depth,
-            stepSize=float(p.get("learning_rate", 0.3 if family == "boosted" else 0.1)),
-            subsamplingRate=float(p.get("subsample", 1.0)), minInstancesPerNode=int(leaf),
-            minInfoGain=float(p.get("gamma", 0.0)),
-            featureSubsetStrategy=str(float(colsample)) if colsample and float(colsample) < 1 else "all",
-            seed=seed,
-        )
     raise ValueError(f"unknown classifier family {family!r}")
 
 
+def growth(family: str, params: Mapping) -> Growth:
+    """How the trees of a boosted setting grow: bounded by depth, or by a budget of leaves."""
+    p = {k: v for k, v in params.items() if v is not None}
+    budget = family == "leaf_budget"
+    return Growth(
+        rounds=int(p.get("n_estimators", 100)), rate=float(p.get("learning_rate", 0.1 if budget else 0.3)),
+        leaves=int(p.get("num_leaves", 31)) if budget else None, depth=int(p["max_depth"]) if "max_depth" in p else None,
+        leaf_rows=int(p.get("min_child_samples", 20 if budget else 1)), leaf_curvature=1e-3 if budget else 1.0,
+        least_gain=float(p.get("gamma", 0.0)), l1=float(p.get("reg_alpha", 0.0)), l2=float(p.get("reg_lambda", 0.0 if budget else 1.0)),
+        row_share=float(p.get("subsample", 1.0)), column_share=float(p.get("colsample_bytree", 1.0)), seed=int(p.get("random_state", 42)),
+    )
+
+
+def partitions_for(rows: int, width: int) -> int:
+    return max(1, math.ceil(rows * width / PARTITION_VALUES))
+
+
 def fit(family: str, params: Mapping, train: DataFrame, rows: int | None = None):
     """Fit one classifier on assembled rows."""
     if rows is None:
         rows = train.count()
+    if family in BOOSTERS:
+        first = train.select(FEATURES).first()
+        return fit_boosted(train.coalesce(partitions_for(rows, len(first[0]) if first else 1)), growth(family, params))
     if family == "logistic" and params.get("class_weight") == "balanced":
         train = with_balanced_weights(train)
     return estimator(family, params, rows).fit(train)

@@ -1,9 +1,10 @@
-"""Cross-validated hyper-parameter search over MLlib classifiers.
+"""Cross-validated hyper-parameter search over classifiers.
 
 Folds are stratified and seeded (``sample.stratified_folds``); by default
 each training fold is rebalanced on its own, so no resampled row is ever
 scored. Logistic models of all candidates and folds are fitted side by side, and
-forests of several sizes and depths come out of one. Fits of trees are independent Spark jobs and run concurrently from a thread
+forests of several sizes and depths come out of one, as do boosters of several
+lengths. Fits of trees are independent Spark jobs and run concurrently from a thread
 pool. Only (candidate, fold, AUC) triples reach the driver. The Bayesian search
 proposes each candidate from those triples with a small Gaussian process.
 """
@@ -14,6 +15,7 @@ import math
 import random
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.operators import classify
+from scorewright.operators.boosting import boosted_scores
 from scorewright.operators.evaluate import roc_auc
 from scorewright.operators.forest import forest_scores, stored_nodes
 from scorewright.operators.logistic import Setting, fit_together, scores_together, training_rows
@@ -29,11 +32,8 @@ from scorewright.operators.sample import undersample
 KEY = "SK_ID_CURR"
 
 
-# Models whose held-out scores are ranked in one job.
+# Boosters whose held-out scores are ranked in one job.
 SCORED_TOGETHER = 50
-# Feature values in a partition of a training fold. Every step of a fit is a
-# job over all partitions, so small folds go into few.
-PARTITION_VALUES = 4_000_000
 # Settings that change how a forest grows.
 SHARED_BY_FORESTS = ("bootstrap", "min_samples_leaf", "max_features")
 # Candidates that a sequential search chooses from.
@@ -54,21 +54,10 @@ def training_folds(data: DataFrame, folds: int, balance: str | None = "undersamp
         if balance == "undersample":
             train = undersample(train, "label", KEY, seed)
         rows = train.count()
-        parts = max(1, math.ceil(rows * width / PARTITION_VALUES))
-        out.append((train.coalesce(parts).persist(), rows))
+        out.append((train.coalesce(classify.partitions_for(rows, width)).persist(), rows))
     return out
 
 
-def fold_aucs(models: Sequence[tuple[int, object]], data: DataFrame) -> list[tuple[float | None, int]]:
-    """(AUC, scored rows) of each (fold, model) on its fold's rows, all in one ranking."""
-    scored = [
-        classify.predict(model, data.where(F.col("fold") == fold)).select(F.lit(j).alias("_model"), "TARGET", F.col("probability").alias("score"))
-        for j, (fold, model) in enumerate(models)
-    ]
-    found = {r["_model"]: r for r in roc_auc(reduce(DataFrame.unionAll, scored), "TARGET", "score", by="_model").collect()}
-    return [(found[j]["auc"], found[j]["n_pos"] + found[j]["n_neg"]) if j in found else (None, 0) for j in range(len(models))]
-
-
 def logistic_folds(data: DataFrame, folds: int, balance: str | None = "undersample", seed: int = 42) -> tuple[DataFrame, list[int]]:
     """The (rebalanced) training rows of all splits in one persisted table, and how many each split has."""
     if balance not in (None, "undersample"):
@@ -82,7 +71,7 @@ def logistic_folds(data: DataFrame, folds: int, balance: str | None = "undersamp
     keys = reduce(DataFrame.unionAll, keys).persist()
     sizes = {r["part"]: r["count"] for r in keys.groupBy("part").count().collect()}
     first = data.select(classify.FEATURES).first()
-    parts = max(1, math.ceil(data.count() * (len(first[0]) if first else 1) / PARTITION_VALUES))
+    parts = classify.partitions_for(data.count(), len(first[0]) if first else 1)
     rows = training_rows(data, keys, KEY).coalesce(parts).persist()
     rows.count()
     keys.unpersist()
@@ -98,14 +87,22 @@ def _logistic_results(candidates: Sequence[Mapping], data: DataFrame, folds: int
     return [(found[j]["auc"], found[j]["n_pos"] + found[j]["n_neg"], sizes[k]) if j in found else (None, 0, sizes[k]) for j, (_, k) in enumerate(jobs)]
 
 
-def _tree_results(family: str, candidates: Sequence[Mapping], data: DataFrame, folds: int, splits: list[tuple[DataFrame, int]], parallelism: int) -> list[tuple]:
-    jobs = [(i, k) for i in range(len(candidates)) for k in range(folds)]
+def _boosted_results(family: str, candidates: Sequence[Mapping], data: DataFrame, folds: int, splits: list[tuple[DataFrame, int]], parallelism: int) -> list[tuple]:
+    """Results of boosted trees; candidates that differ in the number of rounds only share one booster per fold."""
+    groups: dict[object, list[int]] = {}
+    for i, c in enumerate(candidates):
+        groups.setdefault(replace(classify.growth(family, c), rounds=0), []).append(i)
+    rounds = [classify.growth(family, c).rounds for c in candidates]
+    jobs = [(members, k) for members in groups.values() for k in range(folds)]
+    fit = lambda job: classify.fit(family, {**candidates[job[0][0]], "n_estimators": max(rounds[i] for i in job[0])}, *splits[job[1]]).fitted()
+    found = {}
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        fit = lambda job: (job[1], classify.fit(family, candidates[job[0]], *splits[job[1]]))
-        aucs = []
         for at in range(0, len(jobs), SCORED_TOGETHER):
-            aucs += fold_aucs(list(pool.map(fit, jobs[at : at + SCORED_TOGETHER])), data)
-    return [(*a, splits[k][1]) for a, (_, k) in zip(aucs, jobs)]
+            now = jobs[at : at + SCORED_TOGETHER]
+            boosters = list(zip([k for _, k in now], pool.map(fit, now)))
+            scored = boosted_scores(data, boosters, [(i * folds + k, j, rounds[i]) for j, (members, k) in enumerate(now) for i in members])
+            found.update({r["model"]: r for r in roc_auc(scored, "TARGET", "score", by="model").collect()})
+    return [(found[j]["auc"], found[j]["n_pos"] + found[j]["n_neg"], splits[j % folds][1]) if j in found else (None, 0, splits[j % folds][1]) for j in range(len(candidates) * folds)]
 
 
 def _forest_results(candidates: Sequence[Mapping], data: DataFrame, folds: int, splits: list[tuple[DataFrame, int]], parallelism: int) -> list[tuple]:
@@ -159,7 +156,7 @@ def cross_validate(
         elif family == "forest":
             results = _forest_results(candidates, data, folds, own, parallelism)
         else:
-            results = _tree_results(family, candidates, data, folds, own, parallelism)
+            results = _boosted_results(family, candidates, data, folds, own, parallelism)
     finally:
         if prepared is None:
             release_folds(family, own)

@@ -161,7 +161,7 @@ def boosted_default_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leaf_budget_boosted_model(spark: SparkSession, folder: str) -> DataFrame:
-    """100 rounds of leaf-budget boosting (31 leaves as depth 4, 20 rows per leaf)."""
+    """100 rounds of leaf-budget boosting (31 leaves, at least 20 rows in each), scored on held-out rows."""
     return _fit_default(spark, folder, "leaf_budget")
 
 
