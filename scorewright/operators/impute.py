@@ -1,7 +1,8 @@
 """Fill statistics and imputation fitted on one table, applied to others.
 
-Statistics are computed over a long (group, value) table, so hundreds of
-features are handled by one distributed job instead of one pass each.
+Statistics are computed over a long (group, value) table, so many features are
+handled by one distributed job instead of one pass each. Medians of a wide matrix
+come from its rows as they are (``medians``).
 
 Exact medians never hold a large group in one task: only values near the
 middle are ranked, the others are counted.
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.scalar import finite_or_null, is_infinite
 from scorewright.operators.frame import FeatureFrame, chunked_unpivot
+from scorewright.operators.medians import wide_medians
 
 
 def long_values(df: DataFrame, columns: Sequence[str], by: str = "column_name", value: str = "value") -> DataFrame:
@@ -138,9 +140,7 @@ def fit_median_fills(frame: FeatureFrame, features: Sequence[str]) -> dict[str,
     Only one value per feature reaches the driver.
     """
     cols = {n: c for c, n in frame.features}
-    vals = chunked_unpivot(frame.df, [], [finite_or_null(F.col(cols[n])).alias(cols[n]) for n in features], "_feature", "value")
-    rows = exact_medians(vals, "_feature", "value").collect()
-    by_col = {r["_feature"]: r["median"] for r in rows}
+    by_col = wide_medians(frame.df, [cols[n] for n in features])
     return {n: by_col[cols[n]] for n in features if cols[n] in by_col}
 
 
