@@ -122,39 +122,55 @@ def drawn(draw: np.ndarray, share: float, seed: int) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(31))) < np.uint64(int(share * 2**63) * 2)
 
 
-def leaf_sums(rows: Rows, tree: Trees, wanted: Sequence[int], columns: np.ndarray, inside: np.ndarray) -> np.ndarray:
-    """Slopes, curvatures and numbers of the rows of each wanted leaf, by feature and bin."""
+@dataclass(frozen=True)
+class Cells:
+    """The bins of the features that a tree may use, one after the other."""
+
+    columns: np.ndarray
+    starts: np.ndarray
+    feature: np.ndarray  # of each cell, as a place in ``columns``
+
+    @classmethod
+    def of(cls, columns: np.ndarray, limits: np.ndarray) -> Cells:
+        sizes = np.isfinite(limits[columns]).sum(axis=1) + 1
+        return cls(columns, sizes.cumsum() - sizes, np.repeat(np.arange(len(columns)), sizes))
+
+
+def leaf_sums(rows: Rows, tree: Trees, wanted: Sequence[int], cells: Cells, inside: np.ndarray) -> np.ndarray:
+    """Slopes, curvatures and numbers of the rows of each wanted leaf, by cell."""
     p = chance(rows.margin)
     at = np.where(inside, tree.leaf(rows.bins)[:, 0], -1)
-    out = np.zeros((len(wanted), 3, len(columns) * BINS))
-    offsets = np.arange(len(columns)) * BINS
+    out = np.zeros((len(wanted), 3, len(cells.feature)))
     for i, leaf in enumerate(wanted):
         own = np.flatnonzero(at == leaf)
-        cells = (rows.bins[own][:, columns] + offsets).ravel()
+        places = (rows.bins[own][:, cells.columns] + cells.starts).ravel()
         for j, amount in enumerate((p - rows.label, p * (1 - p))):
-            out[i, j] = np.bincount(cells, np.repeat(amount[own], len(columns)), out.shape[2])
-        out[i, 2] = np.bincount(cells, minlength=out.shape[2])
+            out[i, j] = np.bincount(places, np.repeat(amount[own], len(cells.columns)), out.shape[2])
+        out[i, 2] = np.bincount(places, minlength=out.shape[2])
     return out.ravel()
 
 
-def best_splits(sums: np.ndarray, growth: Growth) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def best_splits(sums: np.ndarray, growth: Growth, cells: Cells) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each leaf: its value, and the gain, feature and last left bin of its best split."""
-    soft = lambda g: np.sign(g) * np.maximum(np.abs(g) - growth.l1, 0)
+    soft = lambda g: np.sign(g) * np.maximum(np.abs(g) - growth.l1, 0) if growth.l1 else g
     worth = lambda g, h: soft(g) ** 2 / np.maximum(h + growth.l2, 1e-12)
-    slope, curvature, _ = whole = sums[:, :, 0].sum(axis=2).T
-    lower = sums.cumsum(axis=3)[..., :-1]
-    upper = whole.T[:, :, None, None] - lower
-    gain = worth(lower[:, 0], lower[:, 1]) + worth(upper[:, 0], upper[:, 1]) - worth(slope, curvature)[:, None, None]
+    whole = sums[:, :, cells.feature == 0].sum(axis=2)
+    before = np.concatenate([np.zeros((*whole.shape, 1)), sums.cumsum(axis=2)], axis=2)
+    lower = before[:, :, 1:] - before[:, :, cells.starts][:, :, cells.feature]
+    upper = whole[:, :, None] - lower
+    gain = worth(lower[:, 0], lower[:, 1]) + worth(upper[:, 0], upper[:, 1]) - worth(whole[:, 0], whole[:, 1])[:, None]
     for side in (lower, upper):
-        # Half a row less, as upper sums are rounded differences.
+        # Half a row less, as these sums are rounded differences.
         gain[(side[:, 2] < max(growth.leaf_rows, 1) - 0.5) | (side[:, 1] < growth.leaf_curvature)] = -np.inf
-    flat = gain.reshape(len(gain), -1)
-    best = flat.argmax(axis=1)
-    value = -growth.rate * soft(slope) / np.maximum(curvature + growth.l2, 1e-12)
-    return value, flat[np.arange(len(flat)), best] - growth.least_gain, best // (BINS - 1), best % (BINS - 1)
+    # Rounded, so that the first of equally good splits wins.
+    gain = gain.round(9)
+    best = gain.argmax(axis=1)
+    value = -growth.rate * soft(whole[:, 0]) / np.maximum(whole[:, 1] + growth.l2, 1e-12)
+    feature = cells.feature[best]
+    return value, gain[np.arange(len(gain)), best] - growth.least_gain, cells.columns[feature], best - cells.starts[feature]
 
 
-def grown(measure: Callable[[Trees, Sequence[int]], np.ndarray], growth: Growth, columns: np.ndarray) -> Trees:
+def grown(measure: Callable[[Trees, Sequence[int]], np.ndarray], growth: Growth, cells: Cells) -> Trees:
     """One tree over binned features, split best leaf first.
 
     Leaves that the budget can still reach are measured together, before it is
@@ -165,8 +181,8 @@ def grown(measure: Callable[[Trees, Sequence[int]], np.ndarray], growth: Growth,
     snapshot = lambda: Trees(0.0, np.zeros(1, dtype=int), *[np.array(a) for a in (left, right, feature, threshold, value)])
     limit, budget = growth.depth or math.inf, growth.leaves or math.inf
     while new:
-        for node, v, g, f, b in zip(new, *best_splits(measure(snapshot(), new), growth)):
-            value[node], gain[node], feature[node], threshold[node] = float(v), float(g) if depth[node] < limit else -math.inf, int(columns[f]), int(b)
+        for node, v, g, f, b in zip(new, *best_splits(measure(snapshot(), new), growth, cells)):
+            value[node], gain[node], feature[node], threshold[node] = float(v), float(g) if depth[node] < limit else -math.inf, int(f), int(b)
         new = []
         while len(front) < budget:
             best = max(front, key=gain.__getitem__)
@@ -273,12 +289,12 @@ def boosted_trees(table: Held | Spread, limits: np.ndarray, growth: Growth) -> T
     for k in range(growth.rounds if len(varied) else 0):
         rng = np.random.default_rng([growth.seed, k])
         columns = np.sort(rng.choice(varied, max(1, round(growth.column_share * len(varied))), replace=False)) if growth.column_share < 1 else varied
-        shape = (-1, 3, len(columns), BINS)
+        cells = Cells.of(columns, limits)
 
         def measure(tree: Trees, wanted: Sequence[int]) -> np.ndarray:
-            return table.total(lambda rows: leaf_sums(rows, tree, wanted, columns, drawn(rows.draw, growth.row_share, growth.seed + k))).reshape(shape)
+            return table.total(lambda rows: leaf_sums(rows, tree, wanted, cells, drawn(rows.draw, growth.row_share, growth.seed + k))).reshape(len(wanted), 3, -1)
 
-        tree = grown(measure, growth, columns)
+        tree = grown(measure, growth, cells)
         trees.append(replace(tree, threshold=limits[tree.feature, tree.threshold]))
         table.advance(tree)
     return joined(trees, base)
