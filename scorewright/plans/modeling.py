@@ -56,7 +56,7 @@ FOREST_GRID = {
 }
 FOREST_GRID_UNMAPPED = ["min_samples_split"]
 
-# Boosting grid; the two regularisation terms have no MLlib counterpart.
+# Boosting grid; the two regularisation terms keep their defaults.
 BOOSTED_GRID = {
     "colsample_bytree": [0.8, 1.0], "gamma": [0.0, 0.1, 0.2], "learning_rate": [0.1, 0.2, 0.3],
     "max_depth": [None, 5, 10, 20], "n_estimators": [100, 200, 300], "subsample": [0.7, 1.0],
@@ -332,7 +332,7 @@ def boosted_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     are 2,880 fits of up to 300 rounds: a job for a cluster.
     """
     logging.getLogger(__name__).warning(
-        "grid parameters without an MLlib counterpart, not searched: %s", ", ".join(BOOSTED_GRID_UNMAPPED)
+        "grid parameters that keep their defaults, not searched: %s", ", ".join(BOOSTED_GRID_UNMAPPED)
     )
     data = model_data(spark, folder)
     found = []
