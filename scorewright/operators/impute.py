@@ -150,13 +150,14 @@ def apply_fills(frame: FeatureFrame, fills: Mapping[str, float], untouched: Sequ
     ``untouched`` features pass through unchanged.
     """
     keep = set(untouched)
-    out, cols = [], [c for c in frame.df.columns if not c.startswith("_f")]
+    # SQL text: hundreds of features take one call each to build, not a dozen.
+    out, cols = [], [f"`{c}`" for c in frame.df.columns if not c.startswith("_f")]
     for c, n in frame.features:
         if n in keep:
             out.append((c, n))
-            cols.append(F.col(c))
+            cols.append(c)
         elif n in fills:
-            x = F.col(c).cast("double")
-            cols.append(F.when(x.isNull() | is_infinite(x) | F.isnan(x), F.lit(fills[n])).otherwise(x).alias(c))
+            # NaN is greater than infinity.
+            cols.append(f"if(abs(double({c})) < double('Infinity'), double({c}), {float(fills[n])!r}D) AS {c}")
             out.append((c, n))
-    return FeatureFrame(frame.df.select(*cols), frame.key, out)
+    return FeatureFrame(frame.df.selectExpr(*cols), frame.key, out)

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scorewright.operators.sums import summed
 
@@ -64,7 +63,7 @@ def wide_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """
     if not columns:
         return {}
-    rows = df.select(*[F.col(f"`{c}`").cast("double") for c in columns])
+    rows = df.selectExpr(*[f"double(`{c}`)" for c in columns])
     partitions = rows.rdd.getNumPartitions()
     low, high = np.full(len(columns), -np.finfo(float).max), np.full(len(columns), np.finfo(float).max)
     for _ in range(MAX_PASSES):
