@@ -24,24 +24,29 @@ def summary(first: np.ndarray, last: np.ndarray, count: np.ndarray) -> np.ndarra
     """Intervals (column, place, [first, last, count]), joined until INTERVALS are left per column.
 
     Those at -inf and inf stand for values outside the range that is looked at,
-    and keep places of their own.
+    and keep places of their own. So do the least and the greatest value: each pass
+    settles the ends of its range, however often they occur.
     """
     order = np.argsort(first, axis=1, kind="stable")
     first, last, count = (np.take_along_axis(a, order, axis=1) for a in (first, last, count))
-    inner = np.where(np.isfinite(first), count, 0)
+    finite = np.isfinite(first)
+    least = last == np.where(finite, first, np.inf).min(axis=1, keepdims=True)
+    greatest = first == np.where(finite, last, -np.inf).max(axis=1, keepdims=True)
+    inner = np.where(finite & ~least & ~greatest, count, 0)
     middle = (inner.cumsum(axis=1) - inner / 2) / np.maximum(inner.sum(axis=1, keepdims=True), 1)
-    place = 1 + np.minimum((middle * INTERVALS).astype(int), INTERVALS - 1)
-    place[first == -np.inf], place[first == np.inf] = 0, INTERVALS + 1
-    cell = (place + np.arange(len(first))[:, None] * (INTERVALS + 2)).ravel()
+    place = 2 + np.minimum((middle * INTERVALS).astype(int), INTERVALS - 1)
+    place[greatest], place[least] = INTERVALS + 2, 1
+    place[first == -np.inf], place[first == np.inf] = 0, INTERVALS + 3
+    cell = (place + np.arange(len(first))[:, None] * (INTERVALS + 4)).ravel()
     starts = np.flatnonzero(np.diff(cell, prepend=-1))
-    out = np.zeros((len(first) * (INTERVALS + 2), 3))
+    out = np.zeros((len(first) * (INTERVALS + 4), 3))
     out[:, :2] = np.inf
     out[cell[starts]] = np.stack([np.minimum.reduceat(first.ravel(), starts), np.maximum.reduceat(last.ravel(), starts), np.add.reduceat(count.ravel(), starts)], axis=1)
-    return out.reshape(len(first), INTERVALS + 2, 3)
+    return out.reshape(len(first), INTERVALS + 4, 3)
 
 
 def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    both = np.concatenate([x.reshape(-1, INTERVALS + 2, 3) for x in (a, b)], axis=1)
+    both = np.concatenate([x.reshape(-1, INTERVALS + 4, 3) for x in (a, b)], axis=1)
     return summary(*np.moveaxis(both, 2, 0)).ravel()
 
 

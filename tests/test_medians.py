@@ -19,6 +19,9 @@ def columns():
         "ties": rng.integers(0, 3, 3000).astype(float).tolist(),
         "sorted": [float(i) for i in range(3000)],
         "two": [0.0] * 1500 + [1.0] * 1500,
+        "nearly_half": [0.0] * 1499 + [1.0] * 1501,
+        "just_over_half": [0.0] * 1501 + [1.0] * 1499,
+        "rare_between": [0.0] * 1499 + [0.5] * 3 + [1.0] * 1498,
         "gaps": [odd[i % 4] if i % 3 else -float(i) for i in range(3000)],
         "empty": [odd[i % 4] for i in range(3000)],
         "one": [5.0] + [None] * 2999,
