@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ PASSES = 3
 START = "▁"
 LONGEST = 30
 CHUNK_WORDS = 20_000
+# Texts and words that a task judges at once: its memory, beside that of other tasks.
+SLICE_ROWS = 250
+JUDGED_WORDS = 5000
 # Words that a task remembers the probabilities of.
 KNOWN_WORDS = 400_000
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -94,8 +98,8 @@ class PieceModel:
         """One row per word, one column per language. Long words count in parts."""
         units = word_parts(words)
         out = np.zeros((len(words), len(self.languages)))
-        for at in range(0, len(units), CHUNK_WORDS):
-            part = units[at : at + CHUNK_WORDS]
+        for at in range(0, len(units), JUDGED_WORDS):
+            part = units[at : at + JUDGED_WORDS]
             lengths, sums = _prefix_hashes([w for w, _ in part])
             alpha = self._forward(lengths, sums)
             np.add.at(out, [k for _, k in part], np.log(alpha[np.arange(len(part)), lengths]))
@@ -190,12 +194,12 @@ def identify(docs: DataFrame, model: PieceModel | None) -> DataFrame:
         known = np.zeros((0, len(model.languages) if model else 0))
         for texts in batches:
             found, scores = [], []
-            for at in range(0, len(texts), 1000):
-                tokens = [letter_words(t) if model else [] for t in texts[at : at + 1000].to_pylist()]
+            for at in range(0, len(texts), SLICE_ROWS):
+                tokens = [letter_words(t) if model else [] for t in texts[at : at + SLICE_ROWS].to_pylist()]
                 if len(index) > KNOWN_WORDS:
                     index, known = {}, known[:0]
                 codes = [[index.setdefault(w, len(index)) for w in doc] for doc in tokens]
-                new = list(index)[len(known) :] if len(index) > len(known) else []
+                new = list(islice(reversed(index), len(index) - len(known)))[::-1]
                 if new:
                     known = np.concatenate([known, model.log_probabilities(new)])
                 for doc in codes:

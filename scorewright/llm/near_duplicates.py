@@ -40,7 +40,7 @@ BLOCK_SHINGLES = 2_000_000
 SPREAD = 16
 # Bits of the filter that keeps other texts from moving with the members'; 8 MB at any size of corpus.
 FILTER_BITS = 1 << 26
-SLICE_ROWS = 1000
+SLICE_ROWS = 250
 
 SKETCHED = "doc_id long, text_hash long, n_shingles long, set_id binary, bands array<long>"
 

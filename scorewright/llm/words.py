@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = b" \t\n\x0b\x0c\r"
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 17
 
 
 def mix(x: np.ndarray) -> np.ndarray:

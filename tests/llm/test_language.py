@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -46,3 +48,13 @@ def test_long_words_are_learned_whole():
     model = learn_pieces(["▁", "x", "y"], ["a", "b"], [word, "x"], np.array([[9.0, 0], [0, 9]]))
     y = sorted(["▁", "x", "y"]).index("y")
     assert model.probabilities[y, 0] > 20 * model.probabilities[y, 1]
+
+
+def test_judging_many_words_takes_little_memory():
+    model = learn_pieces(["▁", "x", "y"], ["a", "b"], ["xy", "x"], np.array([[9.0, 0], [0, 9]]))
+    words = [f"{'xy' * 12}{i}" for i in range(20_000)]
+    tracemalloc.start()
+    model.log_probabilities(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 15_000_000
