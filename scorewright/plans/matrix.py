@@ -33,7 +33,7 @@ from scorewright.plans.credit_card import card_frame
 from scorewright.plans.installments import installment_frame
 from scorewright.plans.pos_cash import pos_frame
 from scorewright.plans.previous import previous_frame
-from scorewright.session import materialize
+from scorewright.session import stored
 from scorewright.sources.schemas import TABLES
 from scorewright.sources.sinks import export
 from scorewright.sources.tables import INDEX, head_rows, read_indexed, read_table
@@ -98,7 +98,7 @@ def feature_frames(
         name = TABLE_NAMES[t]
         # The applicant tables are read by several fit jobs; compute their
         # stored positions once.
-        kept[t] = materialize(drop_placeholder_gender(inputs[name]))
+        kept[t] = stored(drop_placeholder_gender(inputs[name]))
         assert_unique(kept[t], KEY, name)
     items = [(t, kept[t], string_columns(kept[t]), INDEX) for t in tables]
     items += [(c, inputs[c], string_columns(inputs[c]), None) for c in CHILD_TABLES]
@@ -107,7 +107,7 @@ def feature_frames(
         fitted["test"] |= {c: fitted["train"][c] for c in BINARY_COLUMNS}
     children = child_frames(inputs, fitted)
     if len(tables) > 1:
-        children = [c.with_df(materialize(c.df)) for c in children]
+        children = [c.with_df(stored(c.df)) for c in children]
     frames = {}
     for t in tables:
         frame = application_frame(kept[t], fitted=fitted[t])
@@ -116,7 +116,7 @@ def feature_frames(
         frame = frame.rename(clean_name)
         _check_names(frame, t)
         if materialized:
-            frame = frame.with_df(materialize(frame.df))
+            frame = frame.with_df(stored(frame.df))
         frames[t] = frame
     return frames
 
@@ -179,7 +179,7 @@ def run_feature_export(
 
     if mode == "full":
         filled, fills, _ = impute_full(train)
-        filled = filled.with_df(materialize(filled.df))
+        filled = filled.with_df(stored(filled.df))
         if write:
             export(_stored(filled, True), "features_df" + suffix, out_dir)
             size = [("rows", filled.df.count()), ("columns", len(filled.names) + 1)]
@@ -217,12 +217,12 @@ def split_parts(train: FeatureFrame) -> tuple[FeatureFrame, FeatureFrame]:
     label = train.df.select(KEY, train.column(LABEL).alias(LABEL))
     parts = stratified_split(label, LABEL, KEY).select(KEY, F.col("part").alias("_part"))
     # Joined and written once; after that the parts differ by a filter only.
-    rows = materialize(train.df.join(parts, KEY))
+    rows = stored(train.df.join(parts, KEY))
     tr, te = (train.with_df(rows.where(F.col("_part") == part).drop("_part")) for part in ("train", "test"))
     fills = fit_median_fills(tr, _features(tr))
     tr = apply_fills(tr, fills, untouched=INDEX_AND_LABEL)
     te = apply_fills(te, fills, untouched=INDEX_AND_LABEL)
-    return tr.with_df(materialize(tr.df)), te.with_df(materialize(te.df))
+    return tr.with_df(stored(tr.df)), te.with_df(stored(te.df))
 
 
 def prepared_split(spark: SparkSession, folder: str, debug: bool = False) -> tuple[FeatureFrame, FeatureFrame]:

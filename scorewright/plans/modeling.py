@@ -26,7 +26,7 @@ from scorewright.operators.sample import class_counts, stratified_folds, undersa
 from scorewright.plans.common import KEY, LABEL
 from scorewright.plans.matrix import prepared_split
 from scorewright.plans.sampling import NEAR_BY
-from scorewright.session import case_sensitive, materialize
+from scorewright.session import case_sensitive, materialize, stored
 from scorewright.sources.sinks import default_output_dir
 from scorewright.sources.tables import INDEX
 
@@ -136,7 +136,7 @@ def model_data(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame,
     Also returns the feature columns and the two filled parts.
     """
     tr, te = prepared_split(spark, folder)
-    return materialize(fold_rows(tr)), materialize(assembled(te)), feature_columns(tr), tr, te
+    return stored(fold_rows(tr)), stored(assembled(te)), feature_columns(tr), tr, te
 
 
 def _fit_default(spark: SparkSession, folder: str, family: str) -> DataFrame:

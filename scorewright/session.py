@@ -80,6 +80,17 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Compute a wide table once, write it to a new scratch folder and read it from there.
+
+    Later jobs read the columns they need only, and small partitions are put
+    together on the way. ``materialize`` keeps partitions and whole rows as they are.
+    """
+    path = scratch_dir(df.sparkSession, "wide")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextlib.contextmanager
 def case_sensitive(spark: SparkSession) -> Iterator[None]:
     """Resolve column names case-sensitively inside the block.
