@@ -28,6 +28,7 @@ from scorewright.operators.evaluate import roc_auc
 from scorewright.operators.forest import forest_scores, stored_nodes
 from scorewright.operators.logistic import Setting, fit_together, scores_together, training_rows
 from scorewright.operators.sample import undersample
+from scorewright.session import stored
 
 KEY = "SK_ID_CURR"
 
@@ -68,13 +69,12 @@ def logistic_folds(data: DataFrame, folds: int, balance: str | None = "undersamp
         if balance == "undersample":
             train = undersample(train, "label", KEY, seed)
         keys.append(train.select(KEY, F.lit(k).alias("part")))
-    keys = reduce(DataFrame.unionAll, keys).persist()
+    keys = stored(reduce(DataFrame.unionAll, keys))
     sizes = {r["part"]: r["count"] for r in keys.groupBy("part").count().collect()}
     first = data.select(classify.FEATURES).first()
     parts = classify.partitions_for(data.count(), len(first[0]) if first else 1)
     rows = training_rows(data, keys, KEY).coalesce(parts).persist()
     rows.count()
-    keys.unpersist()
     return rows, [sizes.get(k, 0) for k in range(folds)]
 
 

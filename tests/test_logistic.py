@@ -60,3 +60,18 @@ def test_sequential_search_takes_the_most_promising_of_the_pool_each_time(spark,
     monkeypatch.setattr(search, "AHEAD", (1, 1))
     assert search.bayes_search("logistic", space, None, 30) == ahead
     assert max(t["mean_auc"] for t in ahead) > 0.899 and len({str(t["params"]) for t in ahead}) == 30
+
+
+def test_small_training_sets_take_few_tasks(spark, data):
+    from scorewright.operators.search import logistic_folds
+
+    spark.sparkContext.setJobGroup("folds", "training sets of a small table")
+    try:
+        rows, sizes = logistic_folds(data.coalesce(4), 5)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("folds") for s in status.getJobInfo(job).stageIds]
+    assert rows.count() and all(sizes)
+    # A shuffle has 8 partitions here; five training sets would have 40.
+    assert 0 < max(s.numTasks for s in stages if s) <= 20
