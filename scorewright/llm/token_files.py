@@ -16,9 +16,11 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +31,17 @@ VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 STRIPE_BYTES = 64 << 20
 INDEX_ROWS = 1000
-SLICE_ROWS = 500
+# Texts that are tokenised together, and rows in a batch of ids.
+SLICE_ROWS = 2000
+BATCH_ROWS = 500
 # Words that a tokenizer keeps, and the longest of them.
 CACHED_WORDS = 600_000
 LONGEST_CACHED = 64
 
-WHITE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-DOUBLE_WHITE = re.compile(f"[{WHITE}]{{2}}")
+WHITE = "\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+DOUBLE_WHITE = f"[{WHITE}]{{2}}"
 INNER_SPACE = re.compile(f"(?<=[^{WHITE}])\x20(?=[^{WHITE}])")
+SPACED_LETTERS = re.compile("\x20[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
 # How the vocabulary writes a space.
 SPACE_BYTE = "Ġ"
 
@@ -53,64 +58,65 @@ class SpacedTokenizer:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        # For words of letters only, which need no other cuts than those at spaces.
+        self.merges = Tokenizer.from_file(path)
+        self.merges.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False), pre_tokenizers.Split(SPACE_BYTE, "merged_with_next")])
         vocabulary = self.tokenizer.get_vocab()
         self.opening = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opening[[i for piece, i in vocabulary.items() if piece.startswith(SPACE_BYTE)]] = True
-        self.spaced: dict[str, bytes] = {}  # words behind a space
-        self.plain: dict[str, bytes] = {}  # other pieces of text
-        self.long: list[str] = []  # what is too long to keep
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn_plain(self, pieces: set[str]) -> None:
-        new = list(pieces.difference(self.plain))
-        self.long += [w for w in new if len(w) > LONGEST_CACHED]
-        self.plain.update(zip(new, self._encode(new)))
-
-    def _learn_spaced(self, words: set[str]) -> None:
-        new = words.difference(self.spaced)
-        self.long += [w for w in new if len(w) > LONGEST_CACHED]
-        whole = [w for w in new if not w or " " in w]
-        self.spaced.update(zip(whole, self._encode([" " + w for w in whole])))
+        self.known: dict[str, bytes] = {}  # words, with the space or line break before them
+
+    def _learn(self, words: list[str]) -> None:
         # Full stops and commas behind a letter or digit are pieces of their own.
-        split = [(w, s if (s := w.rstrip(".,")) and s[-1].isalnum() else w) for w in new.difference(whole)]
-        stems = list({s for _, s in split}.difference(self.spaced))
-        if stems:
-            # One call for all: a piece that begins with a space begins a word.
-            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(stems)], add_special_tokens=False)[0].ids, dtype="<u4")
-            raw, at = ids.tobytes(), [*(4 * np.flatnonzero(self.opening[ids])).tolist(), 4 * len(ids)]
-            self.spaced.update((s, raw[a:b]) for s, a, b in zip(stems, at, at[1:]))
-        self._learn_plain({w[len(s) :] for w, s in split if w != s})
-        self.spaced.update((w, self.spaced[s] + self.plain[w[len(s) :]]) for w, s in split if w != s)
-
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        stems = {w: s for w in words if w.endswith((".", ",")) and (s := w.rstrip(".,")) and s[-1].isalnum()}
+        new = {w for w in words if w not in stems}.union(stems.values(), {w[len(s) :] for w, s in stems.items()}).difference(self.known)
+        letters = set(filter(SPACED_LETTERS.fullmatch, new))
+        spaced = {w for w in new.difference(letters) if len(w) > 1 and w[0] == " " and " " not in w[1:]}
+        for tokenizer, group in ((self.merges, letters), (self.tokenizer, spaced)):
+            if group:
+                # One call for all: a piece that begins with a space begins a word.
+                ids = np.array(tokenizer.encode_batch_fast(["".join(group)], add_special_tokens=False)[0].ids, dtype="<u4")
+                raw, at = ids.tobytes(), [*(4 * np.flatnonzero(self.opening[ids])).tolist(), 4 * len(ids)]
+                self.known.update(zip(group, [raw[a:b] for a, b in zip(at, at[1:])]))
+        rest = list(new.difference(letters, spaced))
+        self.known.update(zip(rest, [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]))
+        self.known.update((w, self.known[s] + self.known[w[len(s) :]]) for w, s in stems.items())
+
+    def ids(self, texts: pa.Array | list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        lines, plain, spaced = [], {"\n"}, set()
-        for text in texts:
-            # Runs of white space stay with the words around them.
-            split = [INNER_SPACE.split(text)] if DOUBLE_WHITE.search(text) else [line.split(" ") for line in text.split("\n")]
-            lines.append([(words[0], words[1:]) for words in split])
-            for first, rest in lines[-1]:
-                plain.add(first)
-                spaced.update(rest)
-        # The words of these texts stay known, frequent ones among them.
-        if len(self.spaced) > CACHED_WORDS:
-            self.spaced = {w: self.spaced[w] for w in spaced if w in self.spaced}
-        if len(self.plain) > CACHED_WORDS:
-            self.plain = {w: self.plain[w] for w in plain if w in self.plain}
-        self._learn_plain(plain)
-        self._learn_spaced(spaced)
-        line_break, known = self.plain["\n"], self.spaced.__getitem__
-        out = [np.frombuffer(line_break.join([self.plain[first] + b"".join(map(known, rest)) for first, rest in text]), dtype="<u4") for text in lines]
-        for w in self.long:
-            self.spaced.pop(w, None)
-            self.plain.pop(w, None)
-        self.long = []
-        return out
+        texts = pa.array(texts, pa.string())
+        if not len(texts):
+            return []
+        # Texts are cut at a character that none of them has.
+        cut = next(c for c in map(chr, chain(range(9), range(0xE000, 0x110000))) if not pc.any(pc.match_substring(texts, c)).as_py())
+        # Runs of white space stay with the words around them.
+        runs = pc.match_substring_regex(texts, DOUBLE_WHITE)
+        marked = pc.replace_substring(pc.replace_substring(texts, " ", cut + " "), "\n", cut + "\n")
+        if pc.any(runs).as_py():
+            marked = pc.replace_with_mask(marked, runs, pa.array([INNER_SPACE.sub(cut + " ", t) for t in texts.filter(runs).to_pylist()], pa.string()))
+        cuts = pc.split_pattern(marked, cut)
+        # Each distinct word is looked up once.
+        found = cuts.flatten().dictionary_encode()
+        words, at = found.dictionary.to_numpy(zero_copy_only=False).tolist(), found.indices.to_numpy()
+        if len(self.known) > CACHED_WORDS:
+            # The words of these texts stay known, frequent ones among them.
+            self.known = {w: self.known[w] for w in words if w in self.known}
+        held = list(map(self.known.get, words))
+        new = [w for w, h in zip(words, held) if h is None]
+        self._learn(new)
+        learned = map(self.known.__getitem__, new)
+        held = [next(learned) if h is None else h for h in held]
+        sizes = np.fromiter(map(len, held), np.int32, len(held)) // 4
+        pool, starts, counts = np.frombuffer(b"".join(held), dtype="<u4"), np.cumsum(sizes, dtype=np.int32) - sizes, sizes[at]
+        ends = np.cumsum(counts, dtype=np.int32)
+        ids = pool[np.repeat(starts[at] - ends + counts, counts) + np.arange(ends[-1], dtype=np.int32)]
+        for w in words:
+            if len(w) > LONGEST_CACHED:
+                del self.known[w]
+        return np.split(ids, ends[cuts.offsets.to_numpy()[1:-1] - 1])
 
 
 @lru_cache(maxsize=1)
@@ -140,14 +146,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 rows = batch.slice(at, SLICE_ROWS)
-                found = [np.append(ids, np.uint32(end_id)).astype("<u4") for ids in tokenizer.ids([t or "" for t in rows.column(1).to_pylist()])]
-                sizes = np.array([len(f) for f in found], dtype=np.int64)
-                starts = start + np.cumsum(sizes) - sizes
-                start += int(sizes.sum())
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(np.full(len(found), part, dtype=np.int64)), pa.array(starts), pa.array(sizes), _arrays(found, pa.int32())],
-                    names=["doc_id", "part", "part_start", "n_tokens", "ids"],
-                )
+                whole = tokenizer.ids(rows.column(1).fill_null(""))
+                for k in range(0, len(whole), BATCH_ROWS):
+                    found = [np.append(ids, np.uint32(end_id)) for ids in whole[k : k + BATCH_ROWS]]
+                    sizes = np.array([len(f) for f in found], dtype=np.int64)
+                    starts = start + np.cumsum(sizes) - sizes
+                    start += int(sizes.sum())
+                    yield pa.RecordBatch.from_arrays(
+                        [rows.column(0).slice(k, BATCH_ROWS), pa.array(np.full(len(found), part, dtype=np.int64)), pa.array(starts), pa.array(sizes), _arrays(found, pa.int32())],
+                        names=["doc_id", "part", "part_start", "n_tokens", "ids"],
+                    )
         gc.enable()
 
     text = F.col("text").cast("string")

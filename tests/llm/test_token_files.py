@@ -30,6 +30,24 @@ def test_word_by_word_ids_equal_whole_text_ids(whole, monkeypatch):
         monkeypatch.setattr(token_files, "CACHED_WORDS", 10)
 
 
+def test_each_distinct_word_is_encoded_once():
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.characters = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.characters += sum(map(len, texts))
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer = SpacedTokenizer(PATH)
+    tokenizer.tokenizer, tokenizer.merges = Counting(tokenizer.tokenizer), Counting(tokenizer.merges)
+    text = "a word, twice\nand a word." + " a word, a word." * 50
+    first, again = tokenizer.ids([text]), tokenizer.ids([text] * 3)
+    assert [i.tolist() for i in again] == [first[0].tolist()] * 3
+    assert tokenizer.merges.characters == len(" word twice a")
+    assert tokenizer.tokenizer.characters == len("a" + "\nand" + ".,")
+
+
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
 def test_documents_come_back_in_order(spark, request, whole, which):
     folder = request.getfixturevalue(which)
