@@ -113,9 +113,11 @@ class SpacedTokenizer:
         pool, starts, counts = np.frombuffer(b"".join(held), dtype="<u4"), np.cumsum(sizes, dtype=np.int32) - sizes, sizes[at]
         ends = np.cumsum(counts, dtype=np.int32)
         ids = pool[np.repeat(starts[at] - ends + counts, counts) + np.arange(ends[-1], dtype=np.int32)]
-        for w in words:
+        for w in new:
             if len(w) > LONGEST_CACHED:
-                del self.known[w]
+                stem = w.rstrip(".,")
+                for part in (w, stem, w[len(stem) :]):
+                    self.known.pop(part, None)
         return np.split(ids, ends[cuts.offsets.to_numpy()[1:-1] - 1])
 
 
