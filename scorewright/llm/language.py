@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from scorewright.llm.storage import saved, table
 from scorewright.llm.words import mix
+from scorewright.llm.workers import forget
 
 VOCABULARY = "piece_bpe_32k.model"
 UNKNOWN = "und"
@@ -190,6 +191,7 @@ def identify(docs: DataFrame, model: PieceModel | None) -> DataFrame:
 
     @F.arrow_udf("struct<lang_pred:string,lang_score:double>")
     def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        forget()
         index: dict[str, int] = {}
         known = np.zeros((0, len(model.languages) if model else 0))
         for texts in batches:

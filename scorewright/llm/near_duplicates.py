@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from scorewright.llm.components import components
 from scorewright.llm.storage import saved, table
 from scorewright.llm.words import mix, shingle_sets
+from scorewright.llm.workers import forget
 
 BANDS = 25
 ROWS_PER_BAND = 5
@@ -86,6 +87,7 @@ def sketch_documents(docs: DataFrame, width: int, bands: int = BANDS, rows: int
     """(doc_id, text_hash, n_shingles, set_id, bands) per row; set_id is null without shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)
@@ -162,6 +164,7 @@ def _compared(dealt: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     """
 
     def run(rows: pa.Table) -> pa.Table:
+        forget()
         rows = rows.combine_chunks()
         head = rows["head"][0].as_py()
         sets, ids, blocks, seen = [], [], [], set()

@@ -14,7 +14,6 @@ import os
 import unicodedata
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.llm.storage import table
+from scorewright.llm.workers import kept
 
 CAPACITY = 4096
 END_ID = 2
@@ -115,12 +115,6 @@ class WordTokenizer:
         return np.frombuffer(b"".join(found), dtype="<u4")
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks that a Python worker runs, with the words it knows."""
-    return WordTokenizer(path)
-
-
 def first_fit_decreasing(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     """For each item its bin and its offset there, placing the longest first.
 
@@ -178,7 +172,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_path)
+        # With the words that earlier tasks have met.
+        tokenizer = kept(WordTokenizer, tokenizer_path)
         group, tokens, first = [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             for doc, text in zip(batch.column(0), batch.column(1)):

@@ -15,7 +15,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.llm.storage import shared_folder, table
+from scorewright.llm.workers import kept
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
@@ -121,12 +121,6 @@ class SpacedTokenizer:
         return np.split(ids, ends[cuts.offsets.to_numpy()[1:-1] - 1])
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> SpacedTokenizer:
-    """One tokenizer for all tasks that a Python worker runs, with the words it knows."""
-    return SpacedTokenizer(path)
-
-
 def _arrays(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     """A list column from one array per row."""
     bounds = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
@@ -143,7 +137,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, start = _tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
+        tokenizer, part, start = kept(SpacedTokenizer, tokenizer_path), TaskContext.get().partitionId(), 0
         gc.disable()  # millions of words and no cycles: looking for these takes a fifth of the time
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
